@@ -102,13 +102,15 @@ def _unpack(columns, struct_sources: dict) -> list[Column]:
 def _collapse_delta(delta: DataFrame, keys, tracked, extra_group=()) -> DataFrame:
     """One row per key and tracked values (and ``extra_group``), keeping the earliest creation.
 
-    The audit columns of the kept row travel as the struct ``_a``; taking the
-    minimum of (creation, expiry, flag) is a partial aggregate, so repeated rows
-    are combined before the shuffle.
+    The audit columns of the kept row travel as the struct ``_a``.  Ties on the
+    creation time go to the earlier expiry time, then the lower flag; NULLs sort
+    last.  ``min_by`` is a partial aggregate, so repeated rows are combined
+    before the shuffle.
     """
-    audit = [c for c in AUDIT_COLUMNS]
+    audit = F.struct(*[F.col(c) for c in AUDIT_COLUMNS])
+    order = F.struct(*[e for c in AUDIT_COLUMNS for e in (F.col(c).isNull(), F.col(c))])
     return delta.groupBy(*keys, _tracked_struct(tracked).alias("_t"), *extra_group).agg(
-        F.min(F.struct(*[F.col(c) for c in audit])).alias("_a")
+        F.min_by(audit, order).alias("_a")
     )
 
 
