@@ -90,7 +90,7 @@ def latest_per_city(history: DataFrame) -> DataFrame:
     """
     live = history.where((F.col(FLAG) == 0) & _key_present()).select(*OBSERVATION_COLUMNS)
     newest = live.groupBy("City_Id").agg(F.max("Source_Date_Time").alias("Source_Date_Time"))
-    return live.join(newest, ["City_Id", "Source_Date_Time"], "left_semi")
+    return live.join(newest, ["City_Id", "Source_Date_Time"], "left_semi").select(*OBSERVATION_COLUMNS)
 
 
 def daily_station_summary(history: DataFrame) -> DataFrame:

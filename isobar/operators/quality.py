@@ -18,6 +18,10 @@ def dedup_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.dropDuplicates(["fetch_id"])
 
 
+def _has_conditions(response):
+    return F.coalesce(F.size(response["weather"]) > 0, F.lit(False))
+
+
 def fetch_rejects(fetches: DataFrame, keep_body: bool = False) -> DataFrame:
     """Fetches that yield no observation row, with the first reason that applies.
 
@@ -26,7 +30,7 @@ def fetch_rejects(fetches: DataFrame, keep_body: bool = False) -> DataFrame:
     error are kept, for a quarantine table.
     """
     classified = parse_weather_payloads(fetches).withColumn(
-        "_usable", F.exists(F.coalesce(F.col("responses"), F.array()), lambda r: F.size(r["weather"]) > 0)
+        "_usable", F.exists(F.coalesce(F.col("responses"), F.array()), _has_conditions)
     )
     reason = F.coalesce(F.col("reject"), F.when(~F.col("_usable"), F.lit("no_conditions")))
     extra = ["status", "body", "error"] if keep_body else []

@@ -24,6 +24,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -47,7 +49,7 @@ def spark_rows(df: DataFrame) -> list[tuple]:
             cols.append(F.col(f.name))
     out = []
     for r in df.select(*cols).collect():
-        out.append(tuple(_norm(r[i].asDict(recursive=True) if hasattr(r[i], "asDict") else r[i]) for i in range(len(cols))))
+        out.append(tuple(_norm(r[i]) for i in range(len(cols))))
     return out
 
 
