@@ -27,17 +27,21 @@ def fetch_rejects(fetches: DataFrame, keep_body: bool = False) -> DataFrame:
 
     Reasons: timeout, http_error, bad_json, no_conditions (parsed, but no
     response has a non-empty weather array).  With ``keep_body`` the raw body and
-    error are kept, for a quarantine table.
+    error are kept, for a quarantine table.  Repeated landings count once.
     """
+    return classify_rejects(fetches, keep_body).dropDuplicates(["fetch_id"])
+
+
+def classify_rejects(fetches: DataFrame, keep_body: bool = False) -> DataFrame:
+    """Row-wise part of :func:`fetch_rejects`: each rejected fetch row with its reason."""
     classified = parse_weather_payloads(fetches).withColumn(
         "_usable", F.exists(F.coalesce(F.col("responses"), F.array()), _has_conditions)
     )
     reason = F.coalesce(F.col("reject"), F.when(~F.col("_usable"), F.lit("no_conditions")))
     extra = ["status", "body", "error"] if keep_body else []
-    out = classified.select("fetch_id", "run_ts", "city_id", reason.alias("reason"), *extra).where(
+    return classified.select("fetch_id", "run_ts", "city_id", reason.alias("reason"), *extra).where(
         F.col("reason").isNotNull()
     )
-    return out.dropDuplicates(["fetch_id"])
 
 
 def delta_line_problems(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Readers and parsers: every input is read with a declared schema."""
 
-from isobar.sources.catalogue import corrupt_records, read_city_catalogue
+from isobar.sources.catalogue import corrupt_records, fail_on_corrupt, read_city_catalogue
 from isobar.sources.observation_text import (
     NUMERIC_TEXT_COLUMNS,
     read_delta_csv,
@@ -19,6 +19,7 @@ from isobar.sources.run_log import parse_run_log, read_run_log_text
 __all__ = [
     "NUMERIC_TEXT_COLUMNS",
     "corrupt_records",
+    "fail_on_corrupt",
     "parse_airport_payloads",
     "parse_run_log",
     "parse_weather_payloads",

@@ -33,6 +33,21 @@ def read_city_catalogue(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def fail_on_corrupt(catalogue: DataFrame) -> DataFrame:
+    """The catalogue rows, failing the job at the first record that is not valid JSON.
+
+    The check is part of the same scan (a filter that raises), so it costs no
+    extra pass over the files; the corrupt-record column is dropped.
+    """
+    corrupt = F.col(CORRUPT_COLUMN)
+    # The message also names a parsed column: Spark refuses a scan that reads the
+    # corrupt-record column alone.
+    where = F.concat_ws(" ", F.input_file_name(), F.col("id").cast("string"))
+    message = F.concat(F.lit("corrupt catalogue record in "), where, F.lit(": "), F.substring(corrupt, 1, 200))
+    ok = F.when(corrupt.isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return catalogue.where(ok).drop(CORRUPT_COLUMN)
+
+
 def corrupt_records(catalogue: DataFrame) -> DataFrame:
     """The rows of a catalogue read that were not valid JSON, with their file name."""
     return catalogue.where(F.col(CORRUPT_COLUMN).isNotNull()).select(

@@ -60,7 +60,7 @@ def _whole_id(x: Column) -> Column:
     return F.when(x == F.floor(x), x.try_cast("long"))
 
 
-def weather_responses(fetches: DataFrame, metrics: str | None = None) -> DataFrame:
+def weather_responses(fetches: DataFrame, metrics: str | None = None, dedup: bool = True) -> DataFrame:
     """One typed row per response object of each parsed fetch.
 
     Input: the fetch log.  Repeated landings of a fetch are removed *after*
@@ -99,4 +99,4 @@ def weather_responses(fetches: DataFrame, metrics: str | None = None) -> DataFra
         F.col("r.wind.speed").alias("wind_speed"),
         F.col("r.wind.deg").alias("wind_deg"),
     )
-    return rows.dropDuplicates(["fetch_id", "element"])
+    return rows.dropDuplicates(["fetch_id", "element"]) if dedup else rows
