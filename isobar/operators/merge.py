@@ -33,6 +33,7 @@ combining before any shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +41,7 @@ from pyspark.sql import functions as F
 
 from isobar.operators.joins import join_small
 from isobar.schemas import AUDIT_COLUMNS, KEY_COLUMNS, OBSERVATION_COLUMNS, TRACKED_COLUMNS
+from isobar.storage import work_root
 
 ACTION = "action"
 # Merge actions, in the order reports list them.
@@ -261,7 +263,15 @@ def merge_pairwise(
     return paired.unionByName(unpaired_null)
 
 
-def merge_sequence(
+@dataclass(frozen=True)
+class SequenceMerge:
+    """Result of :func:`fold_deltas`: the final history, and rows added per delta."""
+
+    history: DataFrame
+    added: DataFrame
+
+
+def fold_deltas(
     history: DataFrame,
     deltas: DataFrame,
     order: str,
@@ -270,14 +280,15 @@ def merge_sequence(
     tracked=TRACKED_COLUMNS,
     columns=OBSERVATION_COLUMNS,
     max_broadcast_keys: int | None = None,
-) -> DataFrame:
-    """The history after merging many deltas one after another (``current`` mode).
+    materialize: bool = False,
+) -> SequenceMerge:
+    """Merge many deltas one after another (``current`` mode), in one job.
 
     ``deltas`` holds the rows of every delta, with ``order`` (a sortable column
     that names the delta: a run time, a run id, a landing position) and
     ``run_ts`` (the run time to stamp on rows that delta expires).  The result
-    equals merging the deltas one at a time in ``order``, but is computed in one
-    job, whatever the number of deltas:
+    equals merging the deltas one at a time in ``order``, whatever their number,
+    without a loop on the driver:
 
     after a delta touches a key, the live rows of that key hold exactly that
     delta's distinct tuples.  So, per key and tuple, consecutive deltas of the
@@ -288,7 +299,11 @@ def merge_sequence(
 
     The windows run over distinct (key, delta) and (key, tuple, delta) rows, so a
     window partition never holds more rows than there are deltas, however many
-    rows a key has.
+    rows a key has.  With ``materialize`` the islands, which every output branch
+    reads, are checkpointed once to the session's checkpoint folder.
+
+    ``added`` has one row per delta with rows: ``order``, ``delta_rows`` and
+    ``rows_added`` (a merge never removes rows, so the history grows by these).
     """
     key_ok = _key_present(keys)
     tracked = list(tracked)
@@ -297,7 +312,7 @@ def merge_sequence(
     h = history.select(*columns)
     live = (F.col(FLAG) == 0) & key_ok
 
-    d_null = d.where(~key_ok).select(*columns)
+    d_null = d.where(~key_ok)
     dt = _collapse_delta(d.where(key_ok), keys, tracked, extra_group=("_seq", "_ts"))
 
     key_runs = dt.select(*keys, "_seq", "_ts").distinct()
@@ -309,7 +324,7 @@ def merge_sequence(
         F.row_number().over(by_key).alias("_rank"),
         F.lead("_ts").over(by_key).alias("_next_ts"),
     )
-    ranked = dt.join(key_runs, [*keys, "_seq", "_ts"], "inner")
+    ranked = dt.join(key_runs.drop("_ts"), [*keys, "_seq"], "inner")
     by_tuple = Window.partitionBy(*keys, "_t").orderBy("_rank")
     ranked = ranked.withColumn("_island", F.col("_rank") - F.row_number().over(by_tuple))
     islands = ranked.groupBy(*keys, "_t", "_island").agg(
@@ -323,15 +338,21 @@ def merge_sequence(
         F.col("_start._a").alias("_a"),
         F.col("_end._next_ts").alias("_expire_ts"),
     )
-
     first_runs = key_runs.where(F.col("_rank") == 1).select(*keys, F.col("_ts").alias("_first_ts"))
+    if materialize:
+        work_root(islands.sparkSession)
+        islands = islands.checkpoint(eager=True)
+        first_runs = first_runs.checkpoint(eager=True)
+
     marked = join_small(h, first_runs, keys, "left", max_broadcast_keys)
     untouched = marked.where(~live | F.col("_first_ts").isNull()).select(*columns)
 
     touched = marked.where(live & F.col("_first_ts").isNotNull()).select(
         *columns, "_first_ts", _tracked_struct(tracked).alias("_t"), F.lit(True).alias("_h")
     )
-    opening = islands.where(F.col("_start_rank") == 1).select(*keys, "_t", "_a", "_expire_ts", F.lit(True).alias("_i"))
+    opening = islands.where(F.col("_start_rank") == 1).select(
+        *keys, "_t", "_a", "_expire_ts", "_start_seq", F.lit(True).alias("_i")
+    )
     joined = touched.join(opening, [*keys, "_t"], "full_outer")
 
     # History rows of touched keys: kept while their tuple stays in consecutive
@@ -344,8 +365,8 @@ def merge_sequence(
     ).select(*columns)
 
     # New rows: islands that do not continue a live history row.
-    new_islands = joined.where(F.col("_h").isNull()).select(*keys, "_t", "_a", "_expire_ts").unionByName(
-        islands.where(F.col("_start_rank") > 1).select(*keys, "_t", "_a", "_expire_ts")
+    new_islands = joined.where(F.col("_h").isNull()).select(*keys, "_t", "_a", "_expire_ts", "_start_seq").unionByName(
+        islands.where(F.col("_start_rank") > 1).select(*keys, "_t", "_a", "_expire_ts", "_start_seq")
     )
     sources = {**{c: "_t" for c in tracked}, **{c: "_a" for c in AUDIT_COLUMNS}}
     new_rows = new_islands.select(
@@ -353,61 +374,44 @@ def merge_sequence(
         F.when(F.col("_expire_ts").isNull(), F.col(f"_a.{UPDATED}")).otherwise(F.col("_expire_ts")).alias(UPDATED),
         F.when(F.col("_expire_ts").isNull(), F.col(f"_a.{FLAG}")).otherwise(F.lit(1)).cast("int").alias(FLAG),
     ).select(*columns)
-    return untouched.unionByName(h_rows).unionByName(new_rows).unionByName(d_null)
+    merged = untouched.unionByName(h_rows).unionByName(new_rows).unionByName(d_null.select(*columns))
 
+    totals = d.groupBy("_seq").agg(
+        F.count(F.lit(1)).alias("delta_rows"), F.count(F.when(~key_ok, 1)).alias("_null_rows")
+    )
+    opened = new_islands.groupBy(F.col("_start_seq").alias("_seq")).agg(F.count(F.lit(1)).alias("_opened"))
+    added = totals.join(opened, "_seq", "left").select(
+        F.col("_seq").alias(order),
+        "delta_rows",
+        (F.col("_null_rows") + F.coalesce(F.col("_opened"), F.lit(0))).alias("rows_added"),
+    )
+    return SequenceMerge(history=merged, added=added)
 
-def rows_added_per_delta(
+
+def merge_sequence(
     history: DataFrame,
     deltas: DataFrame,
     order: str,
+    run_ts: str,
     keys=KEY_COLUMNS,
     tracked=TRACKED_COLUMNS,
     columns=OBSERVATION_COLUMNS,
+    max_broadcast_keys: int | None = None,
 ) -> DataFrame:
-    """Per delta (``order`` value): ``delta_rows`` and ``rows_added`` by :func:`merge_sequence`.
+    """The history after merging many deltas one after another; see :func:`fold_deltas`."""
+    return fold_deltas(history, deltas, order, run_ts, keys, tracked, columns, max_broadcast_keys).history
 
-    A merge never removes rows, so the history grows by the rows a delta adds:
-    its NULL-key rows plus the tuples that open a new island.  Deltas with no
-    rows do not appear.
-    """
-    key_ok = _key_present(keys)
-    keys = list(keys)
-    tracked = list(tracked)
-    d = deltas.select(*columns, F.col(order).alias("_seq"))
-    totals = d.groupBy("_seq").agg(
-        F.count(F.lit(1)).alias("delta_rows"), F.count(F.when(~key_ok, 1)).alias("_null_rows")
-    )
-    tuples = d.where(key_ok).select(*keys, _tracked_struct(tracked).alias("_t"), "_seq").distinct()
-    by_key = Window.partitionBy(*keys).orderBy("_seq")
-    key_runs = tuples.select(*keys, "_seq").distinct().select(
-        *keys, "_seq", F.lag("_seq").over(by_key).alias("_prev_seq")
-    )
-    with_prev = tuples.join(key_runs, [*keys, "_seq"], "inner")
-    earlier = tuples.select(*keys, "_t", F.col("_seq").alias("_prev_seq"), F.lit(True).alias("_was"))
-    delta_keys = tuples.select(*keys).distinct()
-    live_tuples = (
-        join_small(history.where((F.col(FLAG) == 0) & key_ok), delta_keys, keys, "left_semi")
-        .select(*keys, _tracked_struct(tracked).alias("_t"))
-        .distinct()
-        .withColumn("_live", F.lit(True))
-    )
-    opened = (
-        with_prev.join(earlier, [*keys, "_t", "_prev_seq"], "left")
-        .join(live_tuples, [*keys, "_t"], "left")
-        .where(
-            F.when(F.col("_prev_seq").isNull(), F.col("_live").isNull()).otherwise(F.col("_was").isNull())
-        )
-        .groupBy("_seq")
-        .agg(F.count(F.lit(1)).alias("_opened"))
-    )
-    return (
-        totals.join(opened, "_seq", "left")
-        .select(
-            F.col("_seq").alias(order),
-            "delta_rows",
-            (F.col("_null_rows") + F.coalesce(F.col("_opened"), F.lit(0))).alias("rows_added"),
-        )
-    )
+
+def rows_added_per_delta(
+    history: DataFrame,
+    deltas: DataFrame,
+    order: str,
+    keys=KEY_COLUMNS,
+    tracked=TRACKED_COLUMNS,
+    columns=OBSERVATION_COLUMNS,
+) -> DataFrame:
+    """Per delta (``order`` value): ``delta_rows`` and the rows the fold adds; see :func:`fold_deltas`."""
+    return fold_deltas(history, deltas.withColumn("_rt", F.col(order)), order, "_rt", keys, tracked, columns).added
 
 
 def tracked_comparison(history: DataFrame, delta_lines: DataFrame, keys=KEY_COLUMNS, tracked=TRACKED_COLUMNS) -> DataFrame:

@@ -7,7 +7,7 @@ and the merge reads it back from the archive, so the fetch bodies are parsed
 once and a retried run merges exactly what was archived.
 
 Many runs are folded into the history in one job by
-:func:`isobar.operators.merge.merge_sequence`, which equals merging them one at a
+:func:`isobar.operators.merge.fold_deltas`, which equals merging them one at a
 time but does not loop over runs on the driver.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar.functions import parse_run_id, run_id
-from isobar.operators.merge import as_timestamp, merge_history, merge_sequence, rows_added_per_delta
+from isobar.operators.merge import as_timestamp, fold_deltas, merge_history
 from isobar.operators.observations import build_delta
 from isobar.operators.quality import fetch_rejects
 from isobar.operators.stations import request_table, station_list
@@ -163,19 +163,18 @@ def fold_runs(
     per run and publishes the final history as the version of the last run.
     """
     started = _now()
-    merged = merge_sequence(history, deltas, order, "run_ts")
-    last = runs.agg(F.max(order).alias("o"), F.max_by("run_ts", order).alias("t")).first()
+    fold = fold_deltas(history, deltas, order, "run_ts", materialize=True)
+    last = runs.agg(F.max_by("run_ts", order).alias("t")).first()
     final_run = _run_text(last["t"]) if last and last["t"] is not None else "00000000T000000Z"
-    _publish_counted(merged, paths, final_run)
+    _publish_counted(fold.history, paths, final_run)
     ended = _now()
-    log = run_records(history, deltas, runs, order, started, ended)
-    append_run_log(log, paths.log)
+    append_run_log(run_records(history.count(), fold.added, runs, order, started, ended), paths.log)
     return read_history(spark, paths.history, final_run)
 
 
 def run_records(
-    history: DataFrame,
-    deltas: DataFrame,
+    base: int,
+    added: DataFrame,
     runs: DataFrame,
     order: str,
     started: _dt.datetime,
@@ -183,12 +182,11 @@ def run_records(
 ) -> DataFrame:
     """Run-log records of a fold: delta size and history sizes before and after each run.
 
-    A merge only adds rows, so the size after a run is the starting size plus
-    the rows added by every run up to it: a running sum over the runs, which are
-    few (they grow with time, not with data volume).
+    ``base`` is the history size before the first run and ``added`` the rows each
+    run adds.  A merge only adds rows, so the size after a run is ``base`` plus
+    a running sum over the runs, which are few: they grow with time, not with
+    data volume, so the running window over all runs is small.
     """
-    base = history.count()
-    added = rows_added_per_delta(history, deltas, order)
     per_run = runs.select(order, "run_ts").distinct().join(added, order, "left").select(
         order,
         "run_ts",

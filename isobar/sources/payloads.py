@@ -28,10 +28,11 @@ def parse_airport_payloads(pages: DataFrame, body: str = "body") -> DataFrame:
     JSON, which is how truncation is detected without a second parse.
     """
     parsed = F.from_json(F.col(body), T.ArrayType(AIRPORT_PAGE_SCHEMA))
-    ok = parsed.isNotNull() & _starts_with_brace(F.col(body))
-    return pages.withColumn("_page", F.when(ok, parsed[0])).select(
+    once = pages.select("*", F.explode(F.array(parsed)).alias("_pages"))
+    ok = F.col("_pages").isNotNull() & _starts_with_brace(F.col(body))
+    return once.select(
         *[c for c in pages.columns],
-        F.col("_page.response").alias("response"),
+        F.when(ok, F.col("_pages")[0]["response"]).alias("response"),
         F.coalesce(ok, F.lit(False)).alias("accepted"),
     )
 
@@ -47,7 +48,10 @@ def parse_weather_payloads(fetches: DataFrame) -> DataFrame:
     """
     status = F.col("status")
     parsed = F.when(status == 200, F.from_json(F.col("body"), WEATHER_BODY_SCHEMA))
-    return fetches.withColumn("responses", parsed).withColumn(
+    # The parser runs inside a one-element generator: filters on its result can
+    # then not be pushed below it, where they would run the parser again.
+    once = fetches.select("*", F.explode(F.array(parsed)).alias("responses"))
+    return once.withColumn(
         "reject",
         F.when(status.isNull(), F.lit("timeout"))
         .when(status != 200, F.lit("http_error"))
