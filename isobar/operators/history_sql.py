@@ -167,3 +167,7 @@ SELECT delta_name, line_no, 'null_key', 'Source_Date_Time' FROM d WHERE Source_D
 """
     + "".join(f"UNION ALL\n{_fails(c, k)}\n" for c, k in _NUMERIC)
 )
+
+DELTA_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT delta_name, line_no, \"column\" FROM ({_fails(c, k)})" for c, k in _NUMERIC
+)

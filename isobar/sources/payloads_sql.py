@@ -193,3 +193,8 @@ SELECT req.run_ts, req.requested, coalesce(ans.answered, 0) AS answered,
        coalesce(del.delta_rows, 0) AS delta_rows
 FROM req LEFT JOIN ans USING (run_ts) LEFT JOIN del USING (run_ts)
 """
+
+WEATHER_REJECTS_PER_RUN_SQL = f"""
+SELECT run_ts, reason AS reject, count(*) AS rejects FROM ({FETCH_REJECTS_SQL})
+WHERE reason <> 'no_conditions' GROUP BY run_ts, reason
+"""

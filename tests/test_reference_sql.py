@@ -68,6 +68,8 @@ CHECKS = {
     "station_list": (jobs.station_list, stations_sql.STATION_LIST_SQL),
     "request_urls": (jobs.request_urls, stations_sql.REQUEST_URLS_SQL),
     "delta_build": (jobs.delta_build, payloads_sql.DELTA_BUILD_SQL),
+    "weather_rejects_per_run": (jobs.weather_rejects_per_run, payloads_sql.WEATHER_REJECTS_PER_RUN_SQL),
+    "delta_parse_failures": (jobs.delta_parse_failures, history_sql.DELTA_PARSE_FAILURES_SQL),
 }
 
 
