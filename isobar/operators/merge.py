@@ -217,6 +217,7 @@ def merge_pairwise(
     keys=KEY_COLUMNS,
     tracked=TRACKED_COLUMNS,
     columns=OBSERVATION_COLUMNS,
+    max_broadcast_keys: int | None = None,
 ) -> DataFrame:
     """Merge with the original pairwise semantics.
 
@@ -226,12 +227,17 @@ def merge_pairwise(
     difference gives the history row expired at ``run_ts`` plus the delta row;
     otherwise nothing.  The output of a key with m history and n delta rows
     grows with m times n by definition; identical rows are first counted rather
-    than paired, so repeats cost one comparison, not m times n.
+    than paired, so repeats cost one comparison, not m times n.  History rows
+    of keys the delta does not hold pass through without a shuffle, as in the
+    ``current`` mode.
     """
     ts = as_timestamp(run_ts)
     key_ok = _key_present(keys)
-    h = history.select(*columns)
     d = delta.select(*columns)
+    dkeys = d.where(key_ok).select(*keys).distinct().withColumn("_touched", F.lit(True))
+    marked = join_small(history.select(*columns), dkeys, list(keys), "left", max_broadcast_keys)
+    untouched = marked.where(F.col("_touched").isNull()).select(*columns)
+    h = marked.where(F.col("_touched")).select(*columns)
 
     def grouped(df: DataFrame, tag: str) -> DataFrame:
         return df.where(key_ok).groupBy(*columns).agg(F.count(F.lit(1)).alias(f"_n{tag}")).select(
@@ -259,8 +265,7 @@ def merge_pairwise(
         "_r", F.explode(F.array_repeat(F.lit(0), F.col("_times").cast("int"))).alias("_copy")
     )
     paired = expanded.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
-    unpaired_null = h.where(~key_ok).unionByName(d.where(~key_ok))
-    return paired.unionByName(unpaired_null)
+    return paired.unionByName(untouched).unionByName(d.where(~key_ok))
 
 
 @dataclass(frozen=True)
@@ -424,12 +429,14 @@ def tracked_comparison(history: DataFrame, delta_lines: DataFrame, keys=KEY_COLU
     lines yields m times n rows.
     """
     keys = list(keys)
-    h = history.where(_key_present(keys)).select(
-        *keys, *[F.col(c).alias(f"h_{c}") for c in tracked], *[F.col(c).alias(f"h_{c}") for c in AUDIT_COLUMNS]
-    )
     d = delta_lines.where(_key_present(keys)).select(
         "delta_name", "line_no", *keys, *[F.col(c).alias(f"d_{c}") for c in tracked]
     )
+    # Only history rows of keys the lines hold can pair; they are picked map-side
+    # when the key set is small enough to broadcast.
+    h = join_small(history, d.select(*keys).distinct(), keys, "left_semi").select(
+        *keys, *[F.col(c).alias(f"h_{c}") for c in tracked], *[F.col(c).alias(f"h_{c}") for c in AUDIT_COLUMNS]
+    )
     pairs = d.join(h, keys, "inner")
     hv = {c: F.col(f"h_{c}") for c in tracked}
     dv = {c: F.col(f"d_{c}") for c in tracked}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isobar.operators.joins import join_small
 from isobar.schemas import KEY_COLUMNS, TRACKED_COLUMNS
 from isobar.sources.observation_text import type_delta_lines, unparsed_fields
 from isobar.sources.payloads import parse_weather_payloads, weather_responses
@@ -102,11 +103,13 @@ def delta_file_status(delta_lines: DataFrame, history: DataFrame) -> DataFrame:
 
     Each line is compared with the live history rows of its key (NULL equal to
     NULL): already merged (an equal live row exists), a correction (its key has
-    live rows, none equal) or new.  Live keys and tuples are reduced to distinct
-    values before the joins.
+    live rows, none equal) or new.  Only history rows of keys the lines hold
+    are read into the joins (picked map-side when the key set can be
+    broadcast), and live keys and tuples are reduced to distinct values first.
     """
     key_ok = F.col("City_Id").isNotNull() & F.col("Source_Date_Time").isNotNull()
-    live = history.where((F.col("Record_Delete_Flag") == 0) & key_ok)
+    line_keys = delta_lines.where(key_ok).select(*KEY_COLUMNS).distinct()
+    live = join_small(history.where((F.col("Record_Delete_Flag") == 0) & key_ok), line_keys, list(KEY_COLUMNS), "left_semi")
     live_tuples = live.select(*KEY_COLUMNS, F.struct(*TRACKED_COLUMNS).alias("_t")).distinct().withColumn(
         "_same", F.lit(True)
     )
