@@ -407,22 +407,16 @@ def history_partition_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """The merged history stored by observation date, rewriting only the delta's dates.
 
     The history is stored partitioned once; the merge then reads only the
-    partitions of the delta's dates, stages their merged rows, and overwrites
+    partitions of the delta's dates, stages their merged rows and overwrites
     those partitions from the staged copy.  Other dates are neither read nor
     written.
     """
     hist, delta = _merge_inputs(spark, root)
-    base = scratch_dir(spark, "partitioned")
-    store = f"{base}/history"
-    partitioned.write_partitioned_history(hist, store, dynamic=False)
+    store = f"{scratch_dir(spark, 'partitioned')}/history"
+    partitioned.ensure_store(spark, store, hist)
     dates = partitioned.with_partition(delta).select(partitioned.PARTITION).distinct()
-    touched = partitioned.read_partitioned_history(spark, store, dates).select(*OBSERVATION_COLUMNS)
-    merged = merge.merge_history(touched, delta, REPLAY_RUN_TS)
-    staged = f"{base}/staged"
-    partitioned.write_partitioned_history(merged, staged, dynamic=False)
-    partitioned.write_partitioned_history(
-        partitioned.read_partitioned_history(spark, staged).select(*OBSERVATION_COLUMNS), store, dynamic=True
-    )
+    run = fx_run_id(REPLAY_RUN_TS)
+    partitioned.merge_into_dates(spark, store, run, dates, lambda rows: merge.merge_history(rows, delta, REPLAY_RUN_TS))
     return partitioned.read_partitioned_history(spark, store).select(*OBSERVATION_COLUMNS)
 
 

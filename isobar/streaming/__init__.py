@@ -3,8 +3,9 @@
 from isobar.streaming.ingest import (
     ingest_fetches,
     latest_readings,
+    read_ingested,
     read_landing,
     reject_counts,
 )
 
-__all__ = ["ingest_fetches", "latest_readings", "read_landing", "reject_counts"]
+__all__ = ["ingest_fetches", "latest_readings", "read_ingested", "read_landing", "reject_counts"]
