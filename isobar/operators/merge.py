@@ -304,8 +304,10 @@ def fold_deltas(
 
     The windows run over distinct (key, delta) and (key, tuple, delta) rows, so a
     window partition never holds more rows than there are deltas, however many
-    rows a key has.  With ``materialize`` the islands, which every output branch
-    reads, are checkpointed once to the session's checkpoint folder.
+    rows a key has.  With ``materialize`` the collapsed deltas, the per-key run
+    ranks and the islands, each read by several branches, are checkpointed once
+    to the session's checkpoint folder (reliable storage, so a lost executor
+    does not lose them), which also keeps the final plan short.
 
     ``added`` has one row per delta with rows: ``order``, ``delta_rows`` and
     ``rows_added`` (a merge never removes rows, so the history grows by these).
@@ -319,6 +321,9 @@ def fold_deltas(
 
     d_null = d.where(~key_ok)
     dt = _collapse_delta(d.where(key_ok), keys, tracked, extra_group=("_seq", "_ts"))
+    if materialize:
+        work_root(dt.sparkSession)
+        dt = dt.checkpoint(eager=True)
 
     key_runs = dt.select(*keys, "_seq", "_ts").distinct()
     by_key = Window.partitionBy(*keys).orderBy("_seq")
@@ -329,6 +334,8 @@ def fold_deltas(
         F.row_number().over(by_key).alias("_rank"),
         F.lead("_ts").over(by_key).alias("_next_ts"),
     )
+    if materialize:
+        key_runs = key_runs.checkpoint(eager=True)
     ranked = dt.join(key_runs.drop("_ts"), [*keys, "_seq"], "inner")
     by_tuple = Window.partitionBy(*keys, "_t").orderBy("_rank")
     ranked = ranked.withColumn("_island", F.col("_rank") - F.row_number().over(by_tuple))
@@ -345,9 +352,7 @@ def fold_deltas(
     )
     first_runs = key_runs.where(F.col("_rank") == 1).select(*keys, F.col("_ts").alias("_first_ts"))
     if materialize:
-        work_root(islands.sparkSession)
         islands = islands.checkpoint(eager=True)
-        first_runs = first_runs.checkpoint(eager=True)
 
     marked = join_small(h, first_runs, keys, "left", max_broadcast_keys)
     untouched = marked.where(~live | F.col("_first_ts").isNull()).select(*columns)
