@@ -124,6 +124,7 @@ def merge_actions(
     tracked=TRACKED_COLUMNS,
     columns=OBSERVATION_COLUMNS,
     max_broadcast_keys: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """The merged history in ``current`` mode, each row labelled with its ``action``.
 
@@ -133,6 +134,11 @@ def merge_actions(
     delta row), ``expired`` (live row replaced by a correction, stamped with
     ``run_ts``) and ``new_version`` (delta row correcting a live reading).  The
     five sets are disjoint and together are the merged history.
+
+    With ``materialize`` (the default) the collapsed delta and the touched live
+    rows, both the size of the delta rather than of the history, are
+    checkpointed to the session's checkpoint folder: the history is then read
+    exactly twice (untouched rows, touched rows) however many branches use them.
     """
     ts = as_timestamp(run_ts)
     key_ok = _key_present(keys)
@@ -146,6 +152,9 @@ def merge_actions(
 
     # Other delta rows: one per key and tracked values, earliest creation kept.
     dt = _collapse_delta(d.where(key_ok), keys, tracked).withColumn("_d", F.lit(True))
+    if materialize:
+        work_root(dt.sparkSession)
+        dt = dt.checkpoint(eager=True)
     dkeys = dt.select(*keys).distinct().withColumn("_touched", F.lit(True))
 
     marked = join_small(h, dkeys, list(keys), "left", max_broadcast_keys)
@@ -154,6 +163,8 @@ def merge_actions(
     touched = marked.where(live & F.col("_touched")).select(
         *columns, _tracked_struct(tracked).alias("_t"), F.lit(True).alias("_h")
     )
+    if materialize:
+        touched = touched.checkpoint(eager=True)
     joined = touched.join(dt, [*keys, "_t"], "full_outer")
 
     h_rows = joined.where(F.col("_h")).select(
@@ -163,7 +174,7 @@ def merge_actions(
         F.when(F.col("_d"), F.lit("unchanged")).otherwise(F.lit("expired")).alias(ACTION),
     ).select(*columns, ACTION)
 
-    live_keys = joined.where(F.col("_h")).select(*keys).distinct().withColumn("_kh", F.lit(True))
+    live_keys = touched.select(*keys).distinct().withColumn("_kh", F.lit(True))
     d_only = joined.where(F.col("_h").isNull()).select(*keys, "_t", "_a")
     d_rows = d_only.join(live_keys, list(keys), "left").select(
         *_unpack(columns, {**{c: "_t" for c in tracked}, **{c: "_a" for c in AUDIT_COLUMNS}}),
