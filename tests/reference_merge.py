@@ -70,3 +70,25 @@ def as_bag(rows) -> Counter:
         return v
 
     return Counter(tuple(norm(r[c]) for c in OBSERVATION_COLUMNS) for r in rows)
+
+
+def merge_pairwise(history: list[dict], delta: list[dict], run_ts) -> list[dict]:
+    """The pairwise merge, pair by pair, with SQL three-valued comparisons."""
+    from isobar.schemas import TRACKED_COLUMNS as tracked
+
+    def paired(a, b):
+        return _ok(a) and _ok(b) and _key(a) == _key(b)
+
+    out = [h for h in history if not any(paired(h, d) for d in delta)]
+    out += [d for d in delta if not any(paired(h, d) for h in history)]
+    for h in history:
+        for d in delta:
+            if not paired(h, d):
+                continue
+            values = [(h[c], d[c]) for c in tracked]
+            if any(a is not None and b is not None and a != b for a, b in values):
+                out.append({**h, "Record_Delete_Flag": 1, "Update_Timestamp": run_ts})
+                out.append(d)
+            elif all(a is not None and b is not None for a, b in values):
+                out.append(h)
+    return out
