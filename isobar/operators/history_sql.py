@@ -165,7 +165,7 @@ SELECT delta_name, line_no, 'null_key' AS reason, 'City_Id' AS "column" FROM d W
 UNION ALL
 SELECT delta_name, line_no, 'null_key', 'Source_Date_Time' FROM d WHERE Source_Date_Time IS NULL
 """
-    + "".join(f"UNION ALL\n{_fails(c, k)}\n" for c, k in _NUMERIC)
+    + "".join(f"UNION ALL\n{_fails(c, k)}\n" for c, k in _NUMERIC if k != "time")
 )
 
 DELTA_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(

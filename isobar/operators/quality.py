@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isobar.operators.joins import join_small
 from isobar.schemas import KEY_COLUMNS, TRACKED_COLUMNS
-from isobar.sources.observation_text import type_delta_lines, unparsed_fields
+from isobar.sources.observation_text import NUMERIC_TEXT_COLUMNS, type_delta_lines, unparsed_fields
 from isobar.sources.payloads import parse_weather_payloads, weather_responses
 
 # Reject reasons of a fetch, in the order they are tested.
@@ -48,8 +48,8 @@ def classify_rejects(fetches: DataFrame, keep_body: bool = False) -> DataFrame:
 def delta_line_problems(lines: DataFrame) -> DataFrame:
     """Saved delta lines that cannot enter the history cleanly: (line, reason, column).
 
-    ``null_key``: a key column is NULL after typing; ``bad_number``: a numeric or
-    time column holds text that does not parse.  Clean lines give no row.
+    ``null_key``: a key column is NULL after typing; ``bad_number``: a numeric
+    column holds text that does not parse.  Clean lines give no row.
     """
     typed = type_delta_lines(lines)
     null_keys = typed.select(
@@ -57,7 +57,7 @@ def delta_line_problems(lines: DataFrame) -> DataFrame:
         "line_no",
         F.explode(F.array(*[F.when(F.col(k).isNull(), F.lit(k)) for k in KEY_COLUMNS])).alias("column"),
     ).where(F.col("column").isNotNull())
-    bad = unparsed_fields(lines)
+    bad = unparsed_fields(lines, NUMERIC_TEXT_COLUMNS)
     return null_keys.select("delta_name", "line_no", F.lit("null_key").alias("reason"), "column").unionByName(
         bad.select("delta_name", "line_no", F.lit("bad_number").alias("reason"), "column")
     )

@@ -4,6 +4,7 @@ from isobar.sources.catalogue import corrupt_records, fail_on_corrupt, read_city
 from isobar.sources.fetch import fetch_payloads, http_fetcher
 from isobar.sources.observation_text import (
     NUMERIC_TEXT_COLUMNS,
+    TYPED_TEXT_COLUMNS,
     read_delta_csv,
     read_observations_csv,
     type_delta_lines,
@@ -20,6 +21,7 @@ from isobar.sources.views import register_views
 
 __all__ = [
     "NUMERIC_TEXT_COLUMNS",
+    "TYPED_TEXT_COLUMNS",
     "corrupt_records",
     "fail_on_corrupt",
     "fetch_payloads",

@@ -23,9 +23,13 @@ from isobar.schemas import OBSERVATION_COLUMNS, TEMPERATURE_COLUMNS, observation
 CSV_OPTIONS = {"sep": "|", "header": "true", "quote": '"', "escape": '"'}
 
 # Columns that must parse as numbers or times; text that fails is reported.
-NUMERIC_TEXT_COLUMNS: tuple[str, ...] = tuple(
+TYPED_TEXT_COLUMNS: tuple[str, ...] = tuple(
     c for c in OBSERVATION_COLUMNS if not isinstance(observation_type(c), T.StringType)
 )
+# The numeric ones among them.
+NUMERIC_TEXT_COLUMNS: tuple[str, ...] = tuple(
+    c for c in TYPED_TEXT_COLUMNS if not isinstance(observation_type(c), T.TimestampType)
+)
 
 
 def _blank_to_null(c: Column) -> Column:
@@ -60,17 +64,17 @@ def _failed(c: str) -> Column:
 
 def unparsed_count() -> Column:
     """Per row of raw text columns: how many numeric or time fields fail to parse."""
-    return reduce(lambda a, b: a + b, [F.when(_failed(c), 1).otherwise(0) for c in NUMERIC_TEXT_COLUMNS])
+    return reduce(lambda a, b: a + b, [F.when(_failed(c), 1).otherwise(0) for c in TYPED_TEXT_COLUMNS])
 
 
-def unparsed_fields(lines: DataFrame) -> DataFrame:
-    """One row per (line, column) whose text is present but does not parse.
+def unparsed_fields(lines: DataFrame, columns: tuple[str, ...] = TYPED_TEXT_COLUMNS) -> DataFrame:
+    """One row per (line, column of ``columns``) whose text is present but does not parse.
 
     ``lines`` holds the raw text columns plus ``delta_name`` and ``line_no``.
     The per-column checks are unpivoted with ``stack`` so that one pass over the
     lines yields every failure.
     """
-    checks = [F.struct(F.lit(c).alias("column"), _failed(c).alias("failed")) for c in NUMERIC_TEXT_COLUMNS]
+    checks = [F.struct(F.lit(c).alias("column"), _failed(c).alias("failed")) for c in columns]
     return (
         lines.select("delta_name", "line_no", F.explode(F.array(*checks)).alias("_c"))
         .where(F.col("_c.failed"))

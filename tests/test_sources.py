@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isobar.operators.observations import build_delta, explode_conditions, flatten_weather
-from isobar.operators.quality import fetch_rejects
+from isobar.operators.quality import delta_line_problems, fetch_rejects
 from isobar.operators.stations import flatten_airports, match_stations, request_table, station_list
 from isobar.schemas import FETCH_LOG_SCHEMA, OBSERVATION_COLUMNS
 from isobar.sinks.csv_export import write_observations_csv
@@ -182,6 +182,11 @@ def test_delta_lines_typing_and_failures(spark):
     assert typed[2]["Station"] is None and typed[2]["Coordinates"] is None and typed[2]["City"] == " x "
     failed = sorted(r["column"] for r in unparsed_fields(lines).collect())
     assert failed == ["Create_Timestamp", "Humidity", "Pressure", "Temperature"]
+    problems = sorted((r["reason"], r["column"]) for r in delta_line_problems(lines).collect())
+    assert problems == [
+        ("bad_number", "Humidity"), ("bad_number", "Pressure"), ("bad_number", "Temperature"),
+        ("null_key", "Source_Date_Time"),
+    ]
 
 
 def test_run_log_lines(spark):
