@@ -20,7 +20,7 @@ from isobar.operators.merge import (
 )
 from isobar.schemas import OBSERVATION_COLUMNS
 from tests.builders import NEVER, T_EARLIER_EXPIRY, T_OLD, T_RUN, UTC, frame, label_of, row
-from tests.reference_merge import as_bag, fold, merge_current
+from tests.plain_merge import as_bag, fold, merge_current
 
 T_DELTA = dt.datetime(2024, 3, 1, 23, 50, tzinfo=UTC)
 

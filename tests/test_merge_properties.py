@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from isobar.operators.merge import fold_deltas, merge_history
 from isobar.schemas import OBSERVATION_COLUMNS
 from tests.builders import NEVER, T_EARLIER_EXPIRY, T_OLD, UTC, frame, row
-from tests.reference_merge import as_bag, fold, merge_current, merge_pairwise
+from tests.plain_merge import as_bag, fold, merge_current, merge_pairwise
 
 RUN_TIMES = [dt.datetime(2024, 3, 1, h, tzinfo=UTC) for h in range(1, 5)]
 

@@ -17,7 +17,7 @@ from isobar.sinks.partitioned import read_partitioned_history, write_partitioned
 from isobar.sinks.run_log import read_run_log
 from isobar.sinks.versions import latest_version, publish_history, read_history
 from tests.builders import T_RUN, frame, row
-from tests.reference_merge import as_bag, fold
+from tests.plain_merge import as_bag, fold
 
 UTC = dt.timezone.utc
 
