@@ -269,11 +269,14 @@ def merge_pairwise(
         .when(F.col("_h").isNotNull(), F.array(F.col("_h")))
         .otherwise(F.array(F.col("_d")))
     )
-    times = (
-        F.when(both, F.col("_nh") * F.col("_nd")).when(F.col("_h").isNotNull(), F.col("_nh")).otherwise(F.col("_nd"))
-    )
-    expanded = pairs.select(F.explode(out).alias("_r"), times.alias("_times")).select(
-        "_r", F.explode(F.array_repeat(F.lit(0), F.col("_times").cast("int"))).alias("_copy")
+    # Copies: history count times delta count for a pair, else the one side's
+    # count.  Two generators, one per side, so no single array holds the product.
+    h_times = F.when(F.col("_h").isNotNull(), F.col("_nh")).otherwise(F.lit(1))
+    d_times = F.when(F.col("_d").isNotNull(), F.col("_nd")).otherwise(F.lit(1))
+    expanded = (
+        pairs.select(F.explode(out).alias("_r"), h_times.alias("_ht"), d_times.alias("_dt"))
+        .select("_r", "_dt", F.explode(F.array_repeat(F.lit(0), F.col("_ht").cast("int"))).alias("_hc"))
+        .select("_r", F.explode(F.array_repeat(F.lit(0), F.col("_dt").cast("int"))).alias("_dc"))
     )
     paired = expanded.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
     return paired.unionByName(untouched).unionByName(d.where(~key_ok))

@@ -48,3 +48,15 @@ def test_views_prune_columns_and_push_filters(spark, sf_small):
 def test_fetch_reports_read_only_needed_columns(spark, sf_small):
     plan = _plan(jobs.landing_delay_quantiles(spark, sf_small))
     assert "body" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_dated_store_reads_only_the_touched_dates(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from isobar.sinks.partitioned import read_partitioned_history, write_partitioned_history
+
+    store = str(tmp_path / "store")
+    write_partitioned_history(jobs.table(spark, sf_small, "observation_history"), store, dynamic=False)
+    dates = spark.range(1).select(F.to_date(F.lit("2024-02-27")).alias("obs_date"))
+    plan = _plan(read_partitioned_history(spark, store, dates))
+    assert "PartitionFilters: [isnotnull(obs_date" in plan
