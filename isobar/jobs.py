@@ -504,8 +504,15 @@ def temperature_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Fetches that yield no observation, with the first reason; the quarantine keeps the body."""
-    return quality.fetch_rejects(table(spark, root, "weather_fetches"))
+    """Fetches that yield no observation, with the first reason.
+
+    The rejected fetches are first written to a quarantine table with their raw
+    status, body and error, partitioned by reason; the report is read from it.
+    """
+    path = scratch_dir(spark, "fetch-quarantine")
+    quarantined = quality.fetch_rejects(table(spark, root, "weather_fetches"), keep_body=True)
+    quarantined.write.mode("overwrite").partitionBy("reason").parquet(path)
+    return spark.read.parquet(path).select("fetch_id", "run_ts", "city_id", "reason")
 
 
 def fetch_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -514,8 +521,16 @@ def fetch_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delta_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Saved delta lines with missing keys or unparseable numbers."""
-    return quality.delta_line_problems(table(spark, root, "delta_files"))
+    """Saved delta lines with missing keys or unparseable numbers.
+
+    The flagged lines, as written, are also set aside in a quarantine table
+    (one row per line, with its reasons) so they can be fixed and replayed.
+    """
+    lines = table(spark, root, "delta_files")
+    problems = quality.delta_line_problems(lines)
+    path = scratch_dir(spark, "delta-quarantine")
+    quality.quarantine_lines(lines, problems).write.mode("overwrite").parquet(path)
+    return problems
 
 
 def city_catalog_validate(spark: SparkSession, root: str) -> DataFrame:

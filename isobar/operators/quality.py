@@ -63,6 +63,18 @@ def delta_line_problems(lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_lines(lines: DataFrame, problems: DataFrame) -> DataFrame:
+    """The flagged delta lines as written, one row each, with their (reason, column) list.
+
+    Problems are few per line, so they are gathered per line; the lines table
+    is joined on its key (file name, line number).
+    """
+    per_line = problems.groupBy("delta_name", "line_no").agg(
+        F.collect_list(F.struct("reason", "column")).alias("problems")
+    )
+    return lines.join(per_line, ["delta_name", "line_no"], "inner")
+
+
 def catalogue_checks(catalogue: DataFrame) -> DataFrame:
     """Six quality counts of the city catalogue (0 when none), as (check, row_count).
 

@@ -163,12 +163,16 @@ def fold_runs(
     per run and publishes the final history as the version of the last run.
     """
     started = _now()
-    fold = fold_deltas(history, deltas, order, "run_ts", materialize=True)
     last = runs.agg(F.max_by("run_ts", order).alias("t")).first()
     final_run = _run_text(last["t"]) if last and last["t"] is not None else "00000000T000000Z"
-    _publish_counted(fold.history, paths, final_run)
-    ended = _now()
-    append_run_log(run_records(history.count(), fold.added, runs, order, started, ended), paths.log)
+    base = history.count()
+    try:
+        fold = fold_deltas(history, deltas, order, "run_ts", materialize=True)
+        _publish_counted(fold.history, paths, final_run)
+        append_run_log(run_records(base, fold.added, runs, order, started, _now()), paths.log)
+    except Exception:
+        append_run_log(run_log_row(spark, final_run, started, _now(), 0, base, base, "FAILED"), paths.log)
+        raise
     return read_history(spark, paths.history, final_run)
 
 
