@@ -61,9 +61,14 @@ def airport_payload_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_payload_parse(spark: SparkSession, root: str) -> DataFrame:
-    """One typed row per weather response object; rejected fetches are counted per run."""
+    """One typed row per weather response object.
+
+    Rejected fetch rows are counted as the observed metric ``weather_fetches``
+    while the bodies are parsed; :func:`weather_rejects_per_run` breaks them
+    down by run and reason.
+    """
     fetches = table(spark, root, "weather_fetches")
-    responses = payloads.weather_responses(fetches)
+    responses = payloads.weather_responses(fetches, metrics="weather_fetches")
     return responses.select(
         "fetch_id",
         "element",
@@ -415,7 +420,7 @@ def history_partition_overwrite(spark: SparkSession, root: str) -> DataFrame:
     store = f"{scratch_dir(spark, 'partitioned')}/history"
     partitioned.ensure_store(spark, store, hist)
     dates = partitioned.with_partition(delta).select(partitioned.PARTITION).distinct()
-    run = fx_run_id(REPLAY_RUN_TS)
+    run = _compact_run_id(REPLAY_RUN_TS)
     partitioned.merge_into_dates(spark, store, run, dates, lambda rows: merge.merge_history(rows, delta, REPLAY_RUN_TS))
     return partitioned.read_partitioned_history(spark, store).select(*OBSERVATION_COLUMNS)
 
@@ -440,11 +445,11 @@ def delta_archive(spark: SparkSession, root: str) -> DataFrame:
 def history_publish(spark: SparkSession, root: str) -> DataFrame:
     """The history published as a new version and the newest complete version read back."""
     path = scratch_dir(spark, "versions")
-    versions.publish_history(table(spark, root, "observation_history"), path, fx_run_id(REPLAY_RUN_TS))
+    versions.publish_history(table(spark, root, "observation_history"), path, _compact_run_id(REPLAY_RUN_TS))
     return versions.read_history(spark, path)
 
 
-def fx_run_id(iso: str) -> str:
+def _compact_run_id(iso: str) -> str:
     """Compact run id of an ISO UTC time text."""
     return iso.replace("-", "").replace(":", "")
 
@@ -476,7 +481,7 @@ def history_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The history without exact repeated rows, published as a new version and read back."""
     path = scratch_dir(spark, "dedup")
     repaired = history.deduplicate(table(spark, root, "observation_history"))
-    versions.publish_history(repaired, path, fx_run_id(REPLAY_RUN_TS))
+    versions.publish_history(repaired, path, _compact_run_id(REPLAY_RUN_TS))
     return versions.read_history(spark, path)
 
 

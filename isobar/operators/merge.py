@@ -165,9 +165,9 @@ def merge_actions(
     )
     if materialize:
         touched = touched.checkpoint(eager=True)
-    joined = touched.join(dt, [*keys, "_t"], "full_outer")
-
-    h_rows = joined.where(F.col("_h")).select(
+    # Outer and anti joins rather than one full outer join: adaptive execution
+    # can split a skewed partition of these, not of a full outer join.
+    h_rows = touched.join(dt.select(*keys, "_t", "_d"), [*keys, "_t"], "left").select(
         *[c for c in columns if c not in (FLAG, UPDATED)],
         F.when(F.col("_d"), F.col(UPDATED)).otherwise(ts).alias(UPDATED),
         F.when(F.col("_d"), F.col(FLAG)).otherwise(F.lit(1)).cast("int").alias(FLAG),
@@ -175,7 +175,7 @@ def merge_actions(
     ).select(*columns, ACTION)
 
     live_keys = touched.select(*keys).distinct().withColumn("_kh", F.lit(True))
-    d_only = joined.where(F.col("_h").isNull()).select(*keys, "_t", "_a")
+    d_only = dt.join(touched.select(*keys, "_t"), [*keys, "_t"], "left_anti").select(*keys, "_t", "_a")
     d_rows = d_only.join(live_keys, list(keys), "left").select(
         *_unpack(columns, {**{c: "_t" for c in tracked}, **{c: "_a" for c in AUDIT_COLUMNS}}),
         F.when(F.col("_kh"), F.lit("new_version")).otherwise(F.lit("inserted")).alias(ACTION),
@@ -255,7 +255,14 @@ def merge_pairwise(
             *keys, F.struct(*[F.col(c) for c in columns]).alias(f"_{tag}"), f"_n{tag}"
         )
 
-    pairs = grouped(h, "h").join(grouped(d, "d"), list(keys), "full_outer")
+    hg, dg = grouped(h, "h"), grouped(d, "d")
+    # Pairs by an inner join, unpaired rows by anti joins: adaptive execution can
+    # split a skewed partition of these, not of a full outer join.
+    no_d = [F.lit(None).cast(dg.schema["_d"].dataType).alias("_d"), F.lit(None).cast("long").alias("_nd")]
+    no_h = [F.lit(None).cast(hg.schema["_h"].dataType).alias("_h"), F.lit(None).cast("long").alias("_nh")]
+    h_only = hg.join(dg.select(*keys), list(keys), "left_anti").select(*keys, "_h", "_nh", *no_d)
+    d_only = dg.join(hg.select(*keys), list(keys), "left_anti").select(*keys, *no_h, "_d", "_nd")
+    pairs = hg.join(dg, list(keys), "inner").unionByName(h_only).unionByName(d_only)
     hv = {c: F.col(f"_h.{c}") for c in columns}
     dv = {c: F.col(f"_d.{c}") for c in columns}
     equal = all_equal(hv, dv, tracked, null_safe=False)
@@ -377,19 +384,20 @@ def fold_deltas(
     opening = islands.where(F.col("_start_rank") == 1).select(
         *keys, "_t", "_a", "_expire_ts", "_start_seq", F.lit(True).alias("_i")
     )
-    joined = touched.join(opening, [*keys, "_t"], "full_outer")
 
     # History rows of touched keys: kept while their tuple stays in consecutive
     # deltas from the first one, expired when it leaves, at once if never there.
     expiry = F.when(F.col("_i"), F.col("_expire_ts")).otherwise(F.col("_first_ts"))
-    h_rows = joined.where(F.col("_h")).select(
+    h_rows = touched.join(opening.select(*keys, "_t", "_expire_ts", "_i"), [*keys, "_t"], "left").select(
         *[c for c in columns if c not in (FLAG, UPDATED)],
         F.when(expiry.isNull(), F.col(UPDATED)).otherwise(expiry).alias(UPDATED),
         F.when(expiry.isNull(), F.col(FLAG)).otherwise(F.lit(1)).cast("int").alias(FLAG),
     ).select(*columns)
 
     # New rows: islands that do not continue a live history row.
-    new_islands = joined.where(F.col("_h").isNull()).select(*keys, "_t", "_a", "_expire_ts", "_start_seq").unionByName(
+    new_islands = opening.join(touched.select(*keys, "_t"), [*keys, "_t"], "left_anti").select(
+        *keys, "_t", "_a", "_expire_ts", "_start_seq"
+    ).unionByName(
         islands.where(F.col("_start_rank") > 1).select(*keys, "_t", "_a", "_expire_ts", "_start_seq")
     )
     sources = {**{c: "_t" for c in tracked}, **{c: "_a" for c in AUDIT_COLUMNS}}
