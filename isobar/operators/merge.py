@@ -23,11 +23,11 @@ Scale notes.  The history is the large side and a delta touches few of its
 keys, so the history is first split against the delta's distinct keys: rows of
 untouched keys (and expired or NULL-key rows) pass through without any shuffle
 when the key set is small enough to broadcast, which is checked by counting it.
-Only the touched rows meet the delta, in one full outer join on key and tracked
-values; tracked values travel as one struct, whose equality is NULL-safe field by
-field, so the join is a plain equi-join that adaptive execution can split when a
-key is skewed.  Repeated rows are collapsed by aggregation with map-side
-combining before any shuffle.
+Only the touched rows meet the delta, in outer and anti joins on key and
+tracked values; tracked values travel as one struct, whose equality is NULL-safe
+field by field, so the joins are plain equi-joins that adaptive execution can
+split when a key is skewed.  Repeated rows are collapsed by aggregation with
+map-side combining before any shuffle.
 """
 
 from __future__ import annotations

@@ -26,6 +26,13 @@ from isobar.operators.quality import fetch_rejects
 from isobar.operators.stations import request_table, station_list
 from isobar.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RUN_LOG_SCHEMA
 from isobar.sinks.archive import archive_deltas, read_archive
+from isobar.sinks.partitioned import (
+    PARTITION,
+    ensure_store,
+    merge_into_dates,
+    read_partitioned_history,
+    with_partition,
+)
 from isobar.sinks.run_log import append_run_log, run_log_row
 from isobar.sinks.versions import is_published, publish_history, read_history
 from isobar.sources.observation_text import read_delta_csv
@@ -70,26 +77,45 @@ def merge_and_publish(
     run_ts,
     paths: RunPaths,
     mode: str = "current",
+    layout: str = "versions",
 ) -> DataFrame:
-    """Merge a delta into ``history``, publish the result as the run's version and log the run.
-
-    The run id is derived from ``run_ts``.  A failure logs a FAILED record and
-    is raised again.  Returns the published version, read back.
+    """Merge a delta into the history, store the result and log the run.
+
+    ``layout="versions"`` publishes the whole merged history as the run's new
+    version (``history`` is the version being read).  ``layout="by_date"`` keeps
+    the history at ``paths.history`` partitioned by observation date, seeded
+    from ``history`` on first use, and rewrites only the dates the delta holds,
+    through a staged, committed copy; use it when the history is large.  The
+    run id is derived from ``run_ts``.  A failure logs a FAILED record and is
+    raised again.  Returns the stored history.
     """
     run = _run_text(run_ts)
     started = _now()
     delta_rows = rows_before = 0
     try:
         delta_rows = delta.count()
-        rows_before = history.count()
-        merged = merge_history(history, delta, run_ts, mode=mode)
-        rows_after = _publish_counted(merged, paths, run)
+        if layout == "by_date":
+            ensure_store(spark, paths.history, history)
+            rows_before = read_partitioned_history(spark, paths.history).count()
+            dates = with_partition(delta).select(PARTITION).distinct()
+            merge_into_dates(
+                spark, paths.history, run, dates, lambda rows: merge_history(rows, delta, run_ts, mode=mode)
+            )
+            rows_after = read_partitioned_history(spark, paths.history).count()
+        elif layout == "versions":
+            rows_before = history.count()
+            merged = merge_history(history, delta, run_ts, mode=mode)
+            rows_after = _publish_counted(merged, paths, run)
+        else:
+            raise ValueError(f"unknown layout: {layout!r}")
         append_run_log(run_log_row(spark, run, started, _now(), delta_rows, rows_before, rows_after), paths.log)
     except Exception:
         append_run_log(
             run_log_row(spark, run, started, _now(), delta_rows, rows_before, rows_before, "FAILED"), paths.log
         )
         raise
+    if layout == "by_date":
+        return read_partitioned_history(spark, paths.history).select(*OBSERVATION_COLUMNS)
     return read_history(spark, paths.history, run)
 
 
@@ -102,8 +128,9 @@ def poll_run(
     run_ts,
     paths: RunPaths,
     country: str = "AU",
+    layout: str = "versions",
 ) -> DataFrame:
-    """One whole poll run; returns the new history version.
+    """One whole poll run; returns the new history.
 
     ``fetch_log`` holds the fetch results (the fetcher's output table); the rows
     of this run are those with ``run_ts``.  The station list and request table
@@ -121,7 +148,7 @@ def poll_run(
     delta = build_delta(fetches, airport_pages, country)
     archive_deltas(delta, paths.archive, run)
     archived = read_archive(spark, paths.archive, run).select(*OBSERVATION_COLUMNS)
-    return merge_and_publish(spark, history, archived, run_ts, paths)
+    return merge_and_publish(spark, history, archived, run_ts, paths, layout=layout)
 
 
 def write_by_run(df: DataFrame, root: str, run: str) -> None:

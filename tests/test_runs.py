@@ -155,3 +155,17 @@ def test_partitioned_overwrite_leaves_other_dates_alone(spark):
     assert changed == ["obs_date=2023-11-14"]
     temps = sorted(r["Temperature"] for r in read_partitioned_history(spark, store).collect())
     assert temps == [11.0, 12.0]
+
+
+def test_poll_run_by_date_equals_a_new_version(spark, sf_small):
+    inputs = [
+        jobs.table(spark, sf_small, name)
+        for name in ("city_catalogue", "airport_code_payloads", "weather_fetches", "observation_history")
+    ]
+    run = "2024-03-02T18:40:00Z"
+    whole = runs.poll_run(spark, *inputs, run, _paths("poll-versions"))
+    dated_paths = _paths("poll-dated")
+    dated = runs.poll_run(spark, *inputs, run, dated_paths, layout="by_date")
+    assert as_bag([r.asDict() for r in whole.collect()]) == as_bag([r.asDict() for r in dated.collect()])
+    log = read_run_log(spark, dated_paths.log).first()
+    assert log["delta_rows"] > 0 and log["rows_after"] == dated.count()
