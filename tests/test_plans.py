@@ -33,9 +33,16 @@ def test_merge_broadcasts_the_delta_keys_and_never_crosses(spark, sf_small):
 def test_merge_without_broadcast_when_the_key_set_is_large(spark, sf_small):
     history = jobs.table(spark, sf_small, "observation_history")
     delta = type_delta_lines(jobs.table(spark, sf_small, "delta_files"))
-    plan = _plan(merge_history(history, delta, "2024-03-02T00:00:00Z", max_broadcast_keys=1))
+    # Past the row bound the merge does not ask for a broadcast; with Spark's own
+    # size-based broadcast also off, the joins shuffle.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(merge_history(history, delta, "2024-03-02T00:00:00Z", max_broadcast_keys=1))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     _no_python_no_cartesian(plan)
     assert "SortMergeJoin" in plan
+    assert "BroadcastHashJoin" not in plan
 
 
 def test_views_prune_columns_and_push_filters(spark, sf_small):
