@@ -53,12 +53,12 @@ def work_root(spark: SparkSession) -> str:
     (a local session, as in tests) is a fresh local folder created and set.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="isobar-checkpoints-")
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
-    return str(current)
+    current = sc.getCheckpointDir()
+    if current:
+        return str(current)
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="isobar-checkpoints-"))
+    return str(sc.getCheckpointDir())
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
