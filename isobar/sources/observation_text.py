@@ -99,19 +99,25 @@ def read_observations_csv(spark: SparkSession, path: str, typed: bool = True) ->
 
 
 def read_delta_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read saved delta files as typed rows, with ``delta_name`` (the file name) and ``line_no``.
+    """Read saved delta files as typed rows, with ``delta_name`` and ``line_no``.
 
-    ``line_no`` counts data lines from 1 within each file.  Files are read whole
-    (gzip cannot be split), so the line number comes from a window over one
-    file's rows in their read order, which is the file order.
+    ``delta_name`` is the file name, or the ``delta_name=<name>`` folder when the
+    files are stored in one folder per delta.  ``line_no`` counts data lines
+    from 1 within each file.  Files are read whole (gzip cannot be split), so
+    the line number comes from a window over one file's rows in their read
+    order, which is the file order.
     """
     reader = spark.read.schema(_text_schema()).options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
-    text = reader.csv(path).select(
-        F.regexp_extract(F.input_file_name(), "([^/]+)$", 1).alias("delta_name"),
+    raw = reader.csv(path)
+    file_name = F.regexp_extract(F.input_file_name(), "([^/]+)$", 1)
+    name = F.col("delta_name") if "delta_name" in raw.columns else file_name
+    text = raw.select(
+        name.alias("delta_name"),
+        file_name.alias("_file"),
         F.monotonically_increasing_id().alias("_pos"),
         *OBSERVATION_COLUMNS,
     )
     numbered = text.withColumn(
-        "line_no", F.row_number().over(Window.partitionBy("delta_name").orderBy("_pos")).cast("long")
-    ).drop("_pos")
+        "line_no", F.row_number().over(Window.partitionBy("_file").orderBy("_pos")).cast("long")
+    ).drop("_pos", "_file")
     return type_delta_lines(numbered)

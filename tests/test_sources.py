@@ -21,6 +21,7 @@ from isobar.sources import (
     parse_airport_payloads,
     parse_run_log,
     read_city_catalogue,
+    read_delta_csv,
     read_observations_csv,
     type_delta_lines,
     unparsed_fields,
@@ -213,3 +214,19 @@ def test_catalogue_json_and_corrupt_files(spark):
         fh.write('[{"id": 9, "name": "Broken"')  # a deliberately truncated file, made up for the test
     with pytest.raises(Exception, match="corrupt catalogue record"):
         fail_on_corrupt(read_city_catalogue(spark, folder)).count()
+
+
+def test_saved_delta_files_read_back(spark, tmp_path):
+    rows = [row("A"), row("B", city=2), {**row("C", city=3), "Temperature": -7.25}]
+    plain = str(tmp_path / "plain")
+    write_observations_csv(frame(spark, rows), plain, single_file=True, double_minus=True)
+    back = read_delta_csv(spark, plain).collect()
+    assert sorted(r["line_no"] for r in back) == [1, 2, 3]
+    assert {r["delta_name"] for r in back} == {f for f in os.listdir(plain) if f.endswith(".csv.gz")}
+    assert sorted(r["Temperature"] for r in back) == [-7.25, 10.0, 11.0]
+    foldered = str(tmp_path / "foldered")
+    frame(spark, rows).withColumn("delta_name", F.lit("20240301T000000Z_r000_delta.csv.gz")).write.partitionBy(
+        "delta_name"
+    ).option("header", "true").option("sep", "|").csv(foldered)
+    names = {r["delta_name"] for r in read_delta_csv(spark, foldered).collect()}
+    assert names == {"20240301T000000Z_r000_delta.csv.gz"}
