@@ -62,7 +62,7 @@ def fetches(spark):
         _fetch(2, body=[_response(8, "Otherton"), _response(9, "Testville")]),
         _fetch(3, status=None),
         _fetch(4, status=429, body='{"cod": 429}'),
-        _fetch(5, body='{"coord": {"lon": 1'),
+        _fetch(5, body='{"coord": {"lon": 1'),  # a truncated body, made up for the test
         _fetch(6, body=_response(weather=())),
         _fetch(7, body=_response(weather=None)),
         _fetch(8, body=_response(weather=(("Rain", "light rain"), ("Mist", "mist")), id=11.0)),
@@ -108,6 +108,7 @@ def _pages(spark):
         ],
         "terms": "made-up page for a test",
     }
+    # Page 3 is a truncated download, made up for the test.
     rows = [(1, RUN, json.dumps(ok)), (2, RUN, '{"response": []}'), (3, RUN, '{"response": [{"code": "TR')]
     return spark.createDataFrame(rows, "page_id long, fetched_at timestamp, body string")
 
@@ -171,6 +172,7 @@ def test_csv_round_trip_keeps_values(spark):
 
 
 def test_delta_lines_typing_and_failures(spark):
+    # A clean line and a line with garbage fields, both made up for the test.
     cols = ["delta_name", "line_no", *OBSERVATION_COLUMNS]
     good = ["d1", 1, "TST", "-1.0,2.0", "2024-02-28T04:10:00Z", "Testville", "Clear", "clear sky", "+21.81",
             "--5.0", "0.0", "1012.0", "40", "3.5", "152.0", "1709093400", "7", "1900-01-01T00:00:00Z", "0"]
@@ -191,6 +193,7 @@ def test_delta_lines_typing_and_failures(spark):
 
 
 def test_run_log_lines(spark):
+    # Valid, blank, truncated and damaged lines, all made up for the test.
     lines = spark.createDataFrame(
         [("20240223T150001Z|20240223T150001Z|x_delta.csv.gz|11|5|13|FIN",),
          ("20240223T150001Z|20240223T150501Z|x_delta.csv.gz|11|5|13|FAILED",),
