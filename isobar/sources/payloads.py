@@ -18,16 +18,31 @@ def _starts_with_brace(body: Column) -> Column:
     return F.ltrim(body).startswith("{")
 
 
+def complete_json(body: Column, arrays: bool = True) -> Column:
+    """True when ``body`` is one complete JSON object (or, with ``arrays``, array).
+
+    The parser behind ``from_json`` keeps the fields it read before a
+    truncation, so a cut-off download can look like a valid record.  Listing
+    the top-level keys (or counting the top-level elements) walks the text to
+    its closing bracket and gives NULL when the text ends early.
+    """
+    text = F.ltrim(body)
+    check = F.when(text.startswith("{"), F.json_object_keys(body).isNotNull())
+    if arrays:
+        check = check.when(text.startswith("["), F.json_array_length(body).isNotNull())
+    return F.coalesce(check.otherwise(F.lit(False)), F.lit(False))
+
+
 def parse_airport_payloads(pages: DataFrame, body: str = "body") -> DataFrame:
     """Parse airport-code pages into ``response`` arrays.
 
     Adds ``response`` (array of code, name, country_code in page order; an empty
     array stays empty, a missing member gives NULL) and ``accepted``: false for a
     body that is not one complete JSON object, such as a truncated download.
-    Parsing through an array schema returns NULL for text that is not complete
-    JSON, which is how truncation is detected without a second parse.
+    Truncated text is caught by :func:`complete_json` before it is parsed.
     """
-    parsed = F.from_json(F.col(body), T.ArrayType(AIRPORT_PAGE_SCHEMA))
+    complete = complete_json(F.col(body), arrays=False)
+    parsed = F.when(complete, F.from_json(F.col(body), T.ArrayType(AIRPORT_PAGE_SCHEMA)))
     once = pages.select("*", F.explode(F.array(parsed)).alias("_pages"))
     ok = F.col("_pages").isNotNull() & _starts_with_brace(F.col(body))
     return once.select(
@@ -43,11 +58,12 @@ def parse_weather_payloads(fetches: DataFrame) -> DataFrame:
     Adds ``responses`` (the parsed array; a plain object becomes a one-element
     array) and ``reject``: ``timeout`` (no status), ``http_error`` (status not
     200), ``bad_json`` (not a complete JSON object or array of objects) or NULL
-    for a parsed fetch.  The body is parsed once; unused members are pruned by
-    the schema.
+    for a parsed fetch.  Completeness is checked by :func:`complete_json`, then
+    the body is parsed once; unused members are pruned by the schema.
     """
     status = F.col("status")
-    parsed = F.when(status == 200, F.from_json(F.col("body"), WEATHER_BODY_SCHEMA))
+    complete = complete_json(F.col("body"))
+    parsed = F.when((status == 200) & complete, F.from_json(F.col("body"), WEATHER_BODY_SCHEMA))
     # The parser runs inside a one-element generator: filters on its result can
     # then not be pushed below it, where they would run the parser again.
     once = fetches.select("*", F.explode(F.array(parsed)).alias("responses"))

@@ -67,6 +67,10 @@ def fetches(spark):
         _fetch(7, body=_response(weather=None)),
         _fetch(8, body=_response(weather=(("Rain", "light rain"), ("Mist", "mist")), id=11.0)),
         _fetch(9, body=_response(id=12.5, wind={"speed": 1.0})),
+        # Bodies cut off after some complete members, made up for the test: the
+        # fields read so far must not pass for a response.
+        _fetch(10, body=json.dumps(_response())[:-40]),
+        _fetch(11, body=json.dumps([_response(), _response()])[:-3]),
     ]
     return spark.createDataFrame(rows, FETCH_LOG_SCHEMA)
 
@@ -83,7 +87,10 @@ def test_weather_responses(fetches):
 
 def test_rejects_give_the_first_reason(fetches):
     got = {r["fetch_id"]: r["reason"] for r in fetch_rejects(fetches).collect()}
-    assert got == {3: "timeout", 4: "http_error", 5: "bad_json", 6: "no_conditions", 7: "no_conditions"}
+    assert got == {
+        3: "timeout", 4: "http_error", 5: "bad_json", 6: "no_conditions", 7: "no_conditions",
+        10: "bad_json", 11: "bad_json",
+    }
 
 
 def test_conditions_and_flatten(fetches):
