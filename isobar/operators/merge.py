@@ -317,11 +317,13 @@ def fold_deltas(
     without a loop on the driver:
 
     after a delta touches a key, the live rows of that key hold exactly that
-    delta's distinct tuples.  So, per key and tuple, consecutive deltas of the
-    key that contain the tuple form an *island*: the tuple's row is created at
-    the island's first delta (unless a live history row already holds it when
-    the first delta of the key arrives) and expires at the next delta of the key
-    after the island's last one, if there is such a delta.
+    delta's distinct tuples (those it adds live).  So, per key and tuple,
+    consecutive deltas of the key that contain the tuple form an *island*: the
+    tuple's row is created at the island's first delta (unless a live history
+    row already holds it when the first delta of the key arrives) and expires
+    at the next delta of the key after the island's last one, if there is such
+    a delta.  A delta row that carries a flag other than 0 is added as it is and
+    is not live, so the island's next delta adds the tuple again.
 
     The windows run over distinct (key, delta) and (key, tuple, delta) rows, so a
     window partition never holds more rows than there are deltas, however many
@@ -360,17 +362,17 @@ def fold_deltas(
     ranked = dt.join(key_runs.drop("_ts"), [*keys, "_seq"], "inner")
     by_tuple = Window.partitionBy(*keys, "_t").orderBy("_rank")
     ranked = ranked.withColumn("_island", F.col("_rank") - F.row_number().over(by_tuple))
+    if materialize:
+        ranked = ranked.checkpoint(eager=True)
+    # Per island: where it starts, when it ends (the next delta of the key after
+    # it), and the first delta in it whose row is added live (flag 0).  Rows a
+    # delta adds with another flag are kept as they are and are not live, so
+    # the next delta holding the tuple adds it again.
     islands = ranked.groupBy(*keys, "_t", "_island").agg(
-        F.min(F.struct("_rank", "_seq", "_a")).alias("_start"),
+        F.min("_rank").alias("_start_rank"),
         F.max(F.struct("_rank", "_next_ts")).alias("_end"),
-    ).select(
-        *keys,
-        "_t",
-        F.col("_start._rank").alias("_start_rank"),
-        F.col("_start._seq").alias("_start_seq"),
-        F.col("_start._a").alias("_a"),
-        F.col("_end._next_ts").alias("_expire_ts"),
-    )
+        F.min(F.when(F.col(f"_a.{FLAG}") == 0, F.col("_rank"))).alias("_live_rank"),
+    ).select(*keys, "_t", "_island", "_start_rank", "_live_rank", F.col("_end._next_ts").alias("_expire_ts"))
     first_runs = key_runs.where(F.col("_rank") == 1).select(*keys, F.col("_ts").alias("_first_ts"))
     if materialize:
         islands = islands.checkpoint(eager=True)
@@ -381,37 +383,40 @@ def fold_deltas(
     touched = marked.where(live & F.col("_first_ts").isNotNull()).select(
         *columns, "_first_ts", _tracked_struct(tracked).alias("_t"), F.lit(True).alias("_h")
     )
-    opening = islands.where(F.col("_start_rank") == 1).select(
-        *keys, "_t", "_a", "_expire_ts", "_start_seq", F.lit(True).alias("_i")
-    )
+    opening = islands.where(F.col("_start_rank") == 1).select(*keys, "_t", "_island", "_expire_ts", F.lit(True).alias("_i"))
 
     # History rows of touched keys: kept while their tuple stays in consecutive
     # deltas from the first one, expired when it leaves, at once if never there.
     expiry = F.when(F.col("_i"), F.col("_expire_ts")).otherwise(F.col("_first_ts"))
-    h_rows = touched.join(opening.select(*keys, "_t", "_expire_ts", "_i"), [*keys, "_t"], "left").select(
+    h_rows = touched.join(opening.drop("_island"), [*keys, "_t"], "left").select(
         *[c for c in columns if c not in (FLAG, UPDATED)],
         F.when(expiry.isNull(), F.col(UPDATED)).otherwise(expiry).alias(UPDATED),
         F.when(expiry.isNull(), F.col(FLAG)).otherwise(F.lit(1)).cast("int").alias(FLAG),
     ).select(*columns)
 
-    # New rows: islands that do not continue a live history row.
-    new_islands = opening.join(touched.select(*keys, "_t"), [*keys, "_t"], "left_anti").select(
-        *keys, "_t", "_a", "_expire_ts", "_start_seq"
-    ).unionByName(
-        islands.where(F.col("_start_rank") > 1).select(*keys, "_t", "_a", "_expire_ts", "_start_seq")
+    # Islands that continue a live history row add nothing.  In the others, each
+    # delta up to and including the first live one adds its row; the live one
+    # expires when the island ends.
+    inherited = opening.join(touched.select(*keys, "_t"), [*keys, "_t"], "left_semi").select(
+        *keys, "_t", "_island", F.lit(True).alias("_inherited")
+    )
+    adding = islands.join(inherited, [*keys, "_t", "_island"], "left").where(F.col("_inherited").isNull())
+    created = ranked.join(adding.drop("_inherited"), [*keys, "_t", "_island"], "inner").where(
+        F.col("_live_rank").isNull() | (F.col("_rank") <= F.col("_live_rank"))
     )
+    expires = (F.col("_rank") == F.col("_live_rank")) & F.col("_expire_ts").isNotNull()
     sources = {**{c: "_t" for c in tracked}, **{c: "_a" for c in AUDIT_COLUMNS}}
-    new_rows = new_islands.select(
+    new_rows = created.select(
         *[F.col(f"{sources[c]}.{c}").alias(c) if c in sources else F.col(c) for c in columns if c not in (FLAG, UPDATED)],
-        F.when(F.col("_expire_ts").isNull(), F.col(f"_a.{UPDATED}")).otherwise(F.col("_expire_ts")).alias(UPDATED),
-        F.when(F.col("_expire_ts").isNull(), F.col(f"_a.{FLAG}")).otherwise(F.lit(1)).cast("int").alias(FLAG),
+        F.when(expires, F.col("_expire_ts")).otherwise(F.col(f"_a.{UPDATED}")).alias(UPDATED),
+        F.when(expires, F.lit(1)).otherwise(F.col(f"_a.{FLAG}")).cast("int").alias(FLAG),
     ).select(*columns)
     merged = untouched.unionByName(h_rows).unionByName(new_rows).unionByName(d_null.select(*columns))
 
     totals = d.groupBy("_seq").agg(
         F.count(F.lit(1)).alias("delta_rows"), F.count(F.when(~key_ok, 1)).alias("_null_rows")
     )
-    opened = new_islands.groupBy(F.col("_start_seq").alias("_seq")).agg(F.count(F.lit(1)).alias("_opened"))
+    opened = created.groupBy("_seq").agg(F.count(F.lit(1)).alias("_opened"))
     added = totals.join(opened, "_seq", "left").select(
         F.col("_seq").alias(order),
         "delta_rows",

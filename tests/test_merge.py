@@ -219,3 +219,25 @@ def test_expired_rows_are_stamped_with_the_run_time(spark):
     assert [r["Update_Timestamp"].timestamp() for r in expired] == [T_RUN.timestamp()]
     live = [r for r in out if r["Record_Delete_Flag"] == 0]
     assert [r["Update_Timestamp"].timestamp() for r in live] == [NEVER.timestamp()]
+
+
+def test_fold_re_adds_a_tuple_whose_row_was_not_live(spark):
+    ts = [dt.datetime(2024, 3, 1, h, tzinfo=UTC) for h in (1, 2, 3, 4)]
+    # A saved line with a flag of 1 (or none) is added as it is but is not live,
+    # so the next run holding the same values adds them again.
+    runs = [
+        (ts[0], [row("A", created=ts[0], flag=1)]),
+        (ts[1], [row("A", created=ts[1], flag=None)]),
+        (ts[2], [row("A", created=ts[2])]),
+        (ts[3], [row("B", created=ts[3])]),
+    ]
+    history = [_h("C")]
+    rows = [{**r, "run_ts": t} for t, rs in runs for r in rs]
+    deltas = spark.createDataFrame(
+        [tuple(r[c] for c in OBSERVATION_COLUMNS) + (r["run_ts"],) for r in rows],
+        frame(spark, []).schema.add("run_ts", "timestamp"),
+    )
+    got = merge_sequence(frame(spark, history), deltas, "run_ts", "run_ts").collect()
+    want = fold(history, runs)
+    assert len(want) == 5
+    assert as_bag([r.asDict() for r in got]) == as_bag(want)

@@ -32,11 +32,13 @@ history_rows = st.builds(
 
 
 def delta_rows(created):
+    # Saved delta lines may carry a flag other than 0 (or none at all).
     return st.builds(
-        lambda label, city, when: row(label, city=city, when=when, created=created),
+        lambda label, city, when, flag: row(label, city=city, when=when, created=created, flag=flag),
         st.sampled_from(["A", "B", "C", "An"]),
         st.sampled_from([1, 2, None]),
         st.sampled_from([100, 200]),
+        st.sampled_from([0, 0, 0, 1, None]),
     )
 
 
@@ -46,7 +48,7 @@ runs = st.lists(st.integers(min_value=0, max_value=3), min_size=1, max_size=3, u
     )
 )
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 @SETTINGS
