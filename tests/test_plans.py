@@ -67,3 +67,24 @@ def test_dated_store_reads_only_the_touched_dates(spark, sf_small, tmp_path):
     dates = spark.range(1).select(F.to_date(F.lit("2024-02-27")).alias("obs_date"))
     plan = _plan(read_partitioned_history(spark, store, dates))
     assert "PartitionFilters: [isnotnull(obs_date" in plan
+
+
+def test_fold_plan_has_no_cartesian_and_windows_by_key(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from isobar.operators.merge import fold_deltas
+    from isobar.schemas import OBSERVATION_COLUMNS
+
+    history = jobs.table(spark, sf_small, "observation_history")
+    lines = type_delta_lines(jobs.table(spark, sf_small, "delta_files"))
+    deltas = lines.select(*OBSERVATION_COLUMNS, F.substring("delta_name", 1, 16).alias("run"), F.col("Create_Timestamp").alias("t"))
+    fold = fold_deltas(history, deltas, "run", "t")
+    plan = _plan(fold.history)
+    _no_python_no_cartesian(plan)
+    # Every window is partitioned by the reading key, never over the whole table:
+    # a window line ends with "[partition keys], [order keys]".
+    windows = [line for line in plan.split("\n") if "Window [" in line]
+    assert windows
+    for line in windows:
+        partition = line.rstrip().rsplit("], [", 2)[-2]
+        assert partition.startswith("City_Id"), partition[:80]
