@@ -30,6 +30,8 @@ URL_RULES = [
     ("block", "net/es/"),
     ("block", "net/fr/"),
 ]
+# Words of host names and paths that speak for spam, gambling, adult or advertising sites.
+UNWANTED_WORDS = tuple("ads adult bet bets betting casino pills poker porn spam tracker track viagra xxx".split())
 # Tokens beyond which a text is reported as too long.
 TOKEN_LIMIT = 512
 
@@ -60,7 +62,7 @@ def embedding_links(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which page URLs to allow or block."""
     pages = table(spark, root, "pages")
-    return filter_urls(pages, URL_RULES, word_frequencies(pages))
+    return filter_urls(pages, URL_RULES, word_frequencies(pages), UNWANTED_WORDS)
 
 
 def text_groups(spark: SparkSession, root: str) -> DataFrame:

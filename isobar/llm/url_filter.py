@@ -21,7 +21,7 @@ WORD_LETTERS = 20
 # URL words that the classifier weighs; the rarest beyond it say nothing.
 CLASSIFIER_WORDS = 100_000
 REMEMBERED_HOSTS = 100_000
-MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<[^>]*>|&#?\w+;", re.S | re.I)
 LETTERS = re.compile("[a-z]+")
 
 
@@ -96,12 +96,15 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     return F.coalesce(*fits, F.lit(None).cast("int"))
 
 
-def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], frequencies: dict[str, int]) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: list[tuple[str, str]], frequencies: dict[str, int], unwanted: tuple[str, ...] = ()
+) -> DataFrame:
     """Judge every URL: rows ``page_id, host, path, rule, verdict, block_odds``.
 
     Rules decide first.  Any other URL is judged by naive Bayes over its words: those
     that its host name splits into, and those of its path.  The classifier learns from
-    the URLs that rules decide; with none, or no known word on either side, it allows.
+    the URLs that rules decide, and counts each of the ``unwanted`` words as if every
+    such URL had been blocked for it; with nothing learned, it allows.
     ``block_odds`` is its log odds.  A null URL or one without ``://`` has an empty host
     and path.
     """
@@ -110,7 +113,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], frequencies: dic
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     parsed = parsed.withColumn("rule_no", matching_rule(F.col("host"), F.col("path"), rules))
-    dictionary = spark.sparkContext.broadcast(frequencies)
+    dictionary = spark.sparkContext.broadcast(dict.fromkeys(unwanted, max(frequencies.values(), default=1)) | frequencies)
 
     def add_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts = Segmenter(dictionary.value)
@@ -129,8 +132,11 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], frequencies: dic
     counted = seen.select("blocked", F.explode("words").alias("word")).groupBy("word")
     counts = counted.agg(F.sum("blocked").alias("block"), F.sum(1 - F.col("blocked")).alias("allow"))
     words = counts.orderBy(F.desc(F.col("block") + F.col("allow")), "word").limit(CLASSIFIER_WORDS).collect()
-    block, allow = sum(w.block for w in words) + len(words) + 1, sum(w.allow for w in words) + len(words) + 1
-    weights = {w.word: math.log((w.block + 1) / block) - math.log((w.allow + 1) / allow) for w in words}
+    block, allow = Counter({w.word: w.block for w in words}), Counter({w.word: w.allow for w in words})
+    block.update(dict.fromkeys(unwanted, sum(texts) if texts[0] is not None else 1))
+    known = block.keys() | allow.keys()
+    rest = math.log(allow.total() + len(known) + 1) - math.log(block.total() + len(known) + 1)
+    weights = {word: math.log(block[word] + 1) - math.log(allow[word] + 1) + rest for word in known}
     prior = math.log(((texts[0] or 0) + 1) / ((texts[1] or 0) + 1))
     model = spark.sparkContext.broadcast(weights)
 
