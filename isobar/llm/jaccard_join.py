@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobar.llm.components import connected_components
-from isobar.llm.scratch import Scratch
+from isobar.llm.scratch import Scratch, limit_batches
 from isobar.llm.words import mix, shingle_sets, text_chunks
 from isobar.operators.joins import join_small
 
 # Similarity of linked texts, in hundredths.
 SIMILARITY_PERCENT = 75
 # A shingle found in so many texts of one chunk counts as common.
-COMMON_IN_CHUNK = 4
+COMMON_IN_CHUNK = 2
 # Most common shingles that are sorted last; the rest only cost more comparisons.
-COMMON_SHINGLES = 1 << 17
+COMMON_SHINGLES = 1 << 18
 COUNT_CHUNK_BYTES = 8 << 20
 # Prefix tokens of one bucket, on average, and pairs that one step looks at.
 TOKENS_PER_BUCKET = 250_000
@@ -266,6 +266,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "similar-texts")
+    limit_batches(spark)
     texts = docs.select("doc_id", "text")
     order = spark.sparkContext.broadcast(common_shingles(texts))
     summary = "doc_id long, n_shingles long, key_a long, key_b long, prefix binary"

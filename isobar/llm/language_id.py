@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from isobar.llm.scratch import limit_batches
 from isobar.llm.words import text_chunks
 from isobar.operators.joins import join_small
 
@@ -158,6 +159,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     to 1 weighs it against the others.  A null text or one without letters is
     ``und`` with score 0, and so is every text if no label is given.
     """
+    limit_batches(docs.sparkSession)
     samples = docs.sparkSession.sparkContext.broadcast(language_samples(labelled))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

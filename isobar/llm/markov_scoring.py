@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.scratch import Scratch
+from isobar.llm.scratch import Scratch, limit_batches
 from isobar.llm.words import text_chunks, word_hashes
 
 STATES = 8
@@ -270,6 +270,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "markov-scoring")
+    limit_batches(spark)
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = scratch.write(texts.mapInArrow(_code_blocks, BLOCKS), "blocks")
     entries = blocks.agg(F.sum(F.octet_length("hashes")) / 8).first()[0] or 0

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,38 +16,65 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from isobar.llm.token_counts import REMEMBERED_WORDS, WHITE
+from isobar.llm.scratch import limit_batches
 from isobar.llm.words import text_chunks
 
 END_OF_TEXT = 1
 # Texts that wait at once for a place in a sequence.
 WAITING = 256
-# The words of a lower-cased text in the Latin letters below U+0250.
+# The words of a lower-cased text in ASCII, and in the Latin letters below U+0250.
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
-OTHER_LETTERS = regex.compile(r"[^\x00-\u024f]|<\|")
+OTHER_LETTERS = regex.compile(r"[^\x00-\u024f]")
 
 
 class WordIds(dict):
-    """Token ids of a word as little-endian 32-bit integers, worked out on first use."""
+    """Token ids of words as little-endian 32-bit integers."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self.whole(word)
-        return ids
-
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def text(self, text: str) -> bytes:
-        """Ids of a text; one in plain Latin letters is put together from its words."""
-        if OTHER_LETTERS.search(text):
-            return self.whole(text)
+    def learn(self, words: list[str]) -> None:
+        """Look up new words in one call: with spaces between them, each is a word of its own."""
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, owner = np.array(encoded.ids, "<u4"), np.array(encoded.word_ids)
+        ends = np.append(np.flatnonzero(owner[1:] != owner[:-1]) + 1, len(ids)) * 4
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self[word] = data[start:end]
+            start = end
+
+    def texts(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts; those in plain Latin letters are put together from their words."""
+        words = [_words(text) for text in texts]
+        used = set().union(*filter(None, words))
         if len(self) > REMEMBERED_WORDS:
+            kept = {word: self[word] for word in used if word in self}
             self.clear()
-        return b"".join(map(self.__getitem__, WORDS.findall(text.lower())))
+            self.update(kept)
+        if new := used.difference(self):
+            self.learn(list(new))
+        return [self.whole(text) if found is None else b"".join(map(self.__getitem__, found)) for text, found in zip(texts, words)]
+
+
+def _words(text: str) -> list[str] | None:
+    """The text's words, or none if only the tokeniser can tell them."""
+    if "<|" in text:
+        return None
+    if text.isascii():
+        return ASCII_WORDS.findall(text.lower())
+    return None if OTHER_LETTERS.search(text) else WORDS.findall(text.lower())
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The word ids of one vocabulary file, kept between tasks."""
+    return WordIds(path)
 
 
 @dataclass
@@ -134,10 +163,11 @@ def pack_texts(docs: DataFrame, vocabulary: str, limits: Limits = Limits()) -> D
     An empty table gives no rows; repeated rows are packed each.
     """
 
+    limit_batches(docs.sparkSession)
     columns = ["doc_id", "text"] + ["loss_from"] * ("loss_from" in docs.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, packer = WordIds(vocabulary), Packer(limits)
+        ids, packer = word_ids(vocabulary), Packer(limits)
         first = TaskContext.get().partitionId() << 40
         names = [part.split()[0] for part in PIECES.split(", ")]
 
@@ -150,10 +180,8 @@ def pack_texts(docs: DataFrame, vocabulary: str, limits: Limits = Limits()) -> D
 
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for chunk in text_chunks(batches):
-            keys = [
-                (doc_id, ids.text(text or "") + end)
-                for doc_id, text in zip(chunk.column("doc_id").to_pylist(), chunk.column("text").to_pylist())
-            ]
+            texts = [text or "" for text in chunk.column("text").to_pylist()]
+            keys = [(doc_id, found + end) for doc_id, found in zip(chunk.column("doc_id").to_pylist(), ids.texts(texts))]
             loss = chunk.column("loss_from").fill_null(0).to_numpy() if len(columns) == 3 else np.zeros(len(keys), np.int64)
             yield rows(packer.add(keys, np.array([len(key[1]) // 4 for key in keys]), loss))
         yield rows(packer.finish())

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isobar.llm.scratch import limit_batches
 from isobar.llm.url_filter import host_and_path
 from isobar.llm.words import text_chunks, word_hashes
 from isobar.operators.joins import join_small
@@ -185,6 +186,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     text.  Blocks are joined by a line feed.  A null or empty page gives an empty text;
     a null URL shares one host with all others; repeated rows are extracted each.
     """
+    limit_batches(pages.sparkSession)
     host = host_and_path(F.col("url"))[0]
     rows = pages.select("page_id", "url", "html", host.alias("host"))
     large = rows.groupBy("host").count().where(F.col("count") > PAGES_AT_ONCE)

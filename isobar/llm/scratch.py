@@ -28,3 +28,13 @@ class Scratch:
         """Remove tables written by this object that no result reads any more."""
         for name in names:
             delete_own(self.spark, f"{self.root}/{name}")
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of a thousand rows, unless the session sets a number.
+
+    Spark's own default of ten thousand whole texts would fill an executor's memory.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, "1000")

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from isobar.llm.scratch import limit_batches
 from isobar.llm.words import text_chunks
 
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -19,7 +20,7 @@ SPLIT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 )
 # Word counts kept between texts; beyond it the memory starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 
 def _byte_letters() -> list[str]:
@@ -103,6 +104,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int) -> DataFrame:
     are counted each; columns other than ``doc_id`` and ``text`` are ignored.
     """
 
+    limit_batches(docs.sparkSession)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = text_counter(vocabulary)
         for chunk in text_chunks(batches):

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.scratch import Scratch
+from isobar.llm.scratch import Scratch, limit_batches
 from isobar.llm.words import text_chunks
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -36,6 +36,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def word_frequencies(pages: DataFrame) -> dict[str, int]:
     """The most frequent words of all pages' text, with their counts."""
+    limit_batches(pages.sparkSession)
     words = pages.select(F.col("html").alias("text")).mapInArrow(_count_words, "word string, n long")
     found = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS)
     return {row.word: row.n for row in found.collect()}

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobar.llm.components import connected_components
-from isobar.llm.scratch import Scratch
+from isobar.llm.scratch import Scratch, limit_batches
 
 MIN_COSINE = 0.98
 # Vectors that the centres and codes are fitted on, at most.
@@ -198,6 +198,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     """
     spark = vectors.sparkSession
     scratch = Scratch(spark, "vector-links")
+    limit_batches(spark)
     values = F.col("embedding").cast("array<double>")
     usable = F.expr(
         "label is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
