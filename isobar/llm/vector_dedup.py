@@ -141,7 +141,7 @@ def _search(quantiser):
         member = table.column("member").to_numpy().astype(bool)
         vectors = np.stack(table.column("embedding").to_numpy())
         own, queries = np.flatnonzero(member), np.flatnonzero(~member)
-        codes = np.frombuffer(b"".join(table.column("codes").drop_null().to_pylist()), np.uint8).reshape(len(own), -1)
+        codes = np.frombuffer(b"".join(table.column("codes").drop_null().to_pylist()), np.uint8).reshape(len(own), len(quantiser.value.codes))
         which, errors = table.column("list")[0].as_py(), table.column("error").to_numpy()[own]
         found = [np.zeros((0, 3), np.int64)]
         for start in range(0, len(queries) if len(own) else 0, 256):
