@@ -51,7 +51,7 @@ def parse_iso_timestamp(text: Column | str) -> Column:
 
 def parse_run_id(text: Column | str) -> Column:
     """Read a compact run id ``yyyyMMddTHHmmssZ`` as a UTC timestamp; other text gives NULL."""
-    return F.try_to_timestamp(_col(text), F.lit("yyyyMMdd'T'HHmmssX"))
+    return F.when(_col(text).endswith("Z"), F.try_to_timestamp(_col(text), F.lit("yyyyMMdd'T'HHmmssX")))
 
 
 def never_updated() -> Column:
@@ -64,17 +64,18 @@ def decimal_text(x: Column | str) -> Column:
 
     Always plain notation with at least one fractional digit (1006.92, 152.0,
     -28.0, 10000000.0, 0.0001).  Spark's own cast gives the shortest digits but
-    switches to scientific notation outside [1e-3, 1e7); those values go through
-    a decimal cast, which keeps the same digits, and lose the trailing zeros.
+    switches to scientific notation outside [1e-3, 1e7); there the decimal point is
+    moved within the text, so that no digit is lost.
     """
     v = _col(x)
     plain = v.cast("string")
-    small = v.try_cast("decimal(38,18)").cast("string")
-    large = v.try_cast("decimal(38,0)").cast("string")
-    small = F.regexp_replace(F.regexp_replace(small, "0+$", ""), "\\.$", ".0")
-    large = F.concat(large, F.lit(".0"))
-    sci = F.coalesce(small, large, plain)
-    return F.when(v.isNull(), F.lit(None).cast("string")).when(plain.contains("E"), sci).otherwise(plain)
+    sign = F.when(v < 0, "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(plain, "E.*|[-.]", ""), "0+$", "")
+    power = F.regexp_extract(plain, "E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    fraction = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(F.rpad(digits, power + 1, "0"), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    return F.when(power.isNull(), plain).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
 
 
 def signed(x: Column | str, double_minus: bool = False) -> Column:

@@ -517,7 +517,7 @@ def fetch_rejects(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_dir(spark, "fetch-quarantine")
     quarantined = quality.fetch_rejects(table(spark, root, "weather_fetches"), keep_body=True)
     quarantined.write.mode("overwrite").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select("fetch_id", "run_ts", "city_id", "reason")
+    return spark.read.schema(quarantined.schema).parquet(path).select("fetch_id", "run_ts", "city_id", "reason")
 
 
 def fetch_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -84,7 +84,7 @@ def catalogue_checks(catalogue: DataFrame) -> DataFrame:
     name = F.col("name")
     blank = name.isNull() | F.regexp_like(name, F.lit("^\\s*$"))
     padded = ~blank & F.regexp_like(name, F.lit("^\\s|\\s$"))
-    bad_country = F.col("country").isNull() | ~F.regexp_like(F.col("country"), F.lit("^[A-Z]{2}$"))
+    bad_country = F.col("country").isNull() | ~F.regexp_like(F.col("country"), F.lit(r"\A[A-Z]{2}\z"))
     per_id = catalogue.groupBy("id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count(F.when(blank, 1)).alias("_blank"),

@@ -60,13 +60,14 @@ def fetch_payloads(
 ) -> DataFrame:
     """Fetch every request and return rows in the fetch-log schema.
 
-    ``requests`` has a city id and a URL.  ``fetch_id`` is assigned from the
-    request's position (unique within the call), ``run_ts`` is the poll run and
+    ``requests`` has a city id and a URL.  ``fetch_id`` is a hash of the
+    run time, city and URL: it differs between runs and stays the same when a task is
+    run again.  ``run_ts`` is the poll run and
     ``fetched_at`` / ``landed_at`` are the task's clock.
     """
     columns = FETCH_LOG_SCHEMA.fieldNames()
     spread = requests.select(
-        F.monotonically_increasing_id().alias("fetch_id"),
+        F.xxhash64(F.unix_micros(F.lit(run_ts).cast("timestamp")), F.col(id_column).cast("long"), url_column).alias("fetch_id"),
         F.lit(run_ts).cast("timestamp").alias("run_ts"),
         F.col(id_column).cast("long").alias("city_id"),
         F.col(url_column).alias("url"),

@@ -15,12 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from isobar.functions import parse_iso_timestamp, parse_signed
+from isobar.functions import never_updated, parse_iso_timestamp, parse_signed
 from isobar.schemas import OBSERVATION_COLUMNS, TEMPERATURE_COLUMNS, observation_type
 
 # Text options shared by the CSV writer and readers: pipe-delimited, header,
-# quotes doubled inside quoted fields.
-CSV_OPTIONS = {"sep": "|", "header": "true", "quote": '"', "escape": '"'}
+# quotes doubled inside quoted fields, blanks kept as they are.
+CSV_OPTIONS = {
+    "sep": "|",
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# A quoted field may hold line breaks.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE"}
 
 # Columns that must parse as numbers or times; text that fails is reported.
 TYPED_TEXT_COLUMNS: tuple[str, ...] = tuple(
@@ -86,16 +95,27 @@ def _text_schema() -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in OBSERVATION_COLUMNS])
 
 
-def read_observations_csv(spark: SparkSession, path: str, typed: bool = True) -> DataFrame:
+def times_from_zone(df: DataFrame, source_tz: str) -> DataFrame:
+    """Put right times that are local to ``source_tz`` but were read as UTC; the never-updated time stays."""
+    times = [c for c in df.columns if c in OBSERVATION_COLUMNS and isinstance(observation_type(c), T.TimestampType)]
+    moved = {c: F.when(F.col(c) == never_updated(), F.col(c)).otherwise(F.to_utc_timestamp(c, source_tz)) for c in times}
+    return df.withColumns(moved)
+
+
+def read_observations_csv(spark: SparkSession, path: str, typed: bool = True, source_tz: str | None = None) -> DataFrame:
     """Read pipe-delimited observation files with a header (gzip by file name).
 
     Every file of a folder (or a glob) is read with the declared 17-column text
     schema, then typed unless ``typed`` is false.  An empty field and the text
-    ``null`` read as NULL.
+    ``null`` read as NULL.  ``source_tz`` names the zone of older files whose
+    times are local although they end in ``Z``.
     """
-    reader = spark.read.schema(_text_schema()).options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+    reader = spark.read.schema(_text_schema()).options(**READ_OPTIONS)
     text = reader.csv(path)
-    return type_observation_text(text) if typed else text
+    if not typed:
+        return text
+    rows = type_observation_text(text)
+    return times_from_zone(rows, source_tz) if source_tz else rows
 
 
 def read_delta_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -107,7 +127,7 @@ def read_delta_csv(spark: SparkSession, path: str) -> DataFrame:
     the line number comes from a window over one file's rows in their read
     order, which is the file order.
     """
-    reader = spark.read.schema(_text_schema()).options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+    reader = spark.read.schema(_text_schema()).options(**READ_OPTIONS)
     raw = reader.csv(path)
     file_name = F.regexp_extract(F.input_file_name(), "([^/]+)$", 1)
     name = F.col("delta_name") if "delta_name" in raw.columns else file_name

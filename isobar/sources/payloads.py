@@ -22,15 +22,13 @@ def complete_json(body: Column, arrays: bool = True) -> Column:
     """True when ``body`` is one complete JSON object (or, with ``arrays``, array).
 
     The parser behind ``from_json`` keeps the fields it read before a
-    truncation, so a cut-off download can look like a valid record.  Listing
-    the top-level keys (or counting the top-level elements) walks the text to
-    its closing bracket and gives NULL when the text ends early.
+    truncation, so a cut-off download can look like a valid record.  Counting the
+    elements of ``[body]`` walks the text to its end: one element means one value
+    with nothing behind it, and text that ends early gives NULL.
     """
     text = F.ltrim(body)
-    check = F.when(text.startswith("{"), F.json_object_keys(body).isNotNull())
-    if arrays:
-        check = check.when(text.startswith("["), F.json_array_length(body).isNotNull())
-    return F.coalesce(check.otherwise(F.lit(False)), F.lit(False))
+    kind = text.startswith("{") | text.startswith("[") if arrays else text.startswith("{")
+    return F.coalesce(kind & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1), F.lit(False))
 
 
 def parse_airport_payloads(pages: DataFrame, body: str = "body") -> DataFrame:
@@ -88,9 +86,13 @@ def weather_responses(fetches: DataFrame, metrics: str | None = None, dedup: boo
     shuffle that removes them moves little data.  Output columns: fetch_id,
     element (position in an array body, 0 for a plain object), run_ts, fetched_at,
     landed_at, city_id, id, name, dt, lat, lon, weather, temp, temp_min,
-    temp_max, pressure, humidity, wind_speed, wind_deg.
+    temp_max, pressure, humidity, wind_speed, wind_deg.  ``metrics`` names an
+    observed metric that counts the rejected fetch rows.
     """
-    parsed = parse_weather_payloads(fetches).where(F.col("reject").isNull())
+    parsed = parse_weather_payloads(fetches)
+    if metrics:
+        parsed = parsed.observe(metrics, F.count("reject").alias("rejected_fetches"))
+    parsed = parsed.where(F.col("reject").isNull())
     rows = parsed.select(
         "fetch_id",
         "run_ts",

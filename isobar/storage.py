@@ -57,6 +57,8 @@ def work_root(spark: SparkSession) -> str:
     if current:
         return str(current)
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="isobar-checkpoints-"))
     return str(sc.getCheckpointDir())
 

@@ -37,13 +37,17 @@ def test_versions_are_new_folders_and_readers_take_the_newest_complete(spark):
     paths = _paths("versions")
     publish_history(frame(spark, [row("A")]), paths.history, "20240301T000000Z")
     publish_history(frame(spark, [row("A"), row("B")]), paths.history, "20240302T000000Z")
-    os.makedirs(os.path.join(paths.history, "version=20240303T000000Z"))  # an unfinished write
+    os.makedirs(os.path.join(paths.history, "version=00000003-20240303T000000Z"))  # an unfinished write
     assert latest_version(spark, paths.history) == "20240302T000000Z"
     assert read_history(spark, paths.history).count() == 2
     assert read_history(spark, paths.history, "20240301T000000Z").count() == 1
+    # The merge of an older run, published last, is the one that is read.
+    publish_history(frame(spark, [row("A"), row("B"), row("C")]), paths.history, "20240229T000000Z")
+    assert latest_version(spark, paths.history) == "20240229T000000Z"
+    assert read_history(spark, paths.history).count() == 3
     # Publishing a run again keeps the complete version it already has.
     publish_history(frame(spark, []), paths.history, "20240302T000000Z")
-    assert read_history(spark, paths.history).count() == 2
+    assert read_history(spark, paths.history, "20240302T000000Z").count() == 2
 
 
 def test_archive_replaces_only_the_runs_written(spark):
