@@ -104,8 +104,10 @@ def filter_urls(
 
     Rules decide first.  Any other URL is judged by naive Bayes over its words: those
     that its host name splits into, and those of its path.  The classifier learns from
-    the URLs that rules decide, and counts each of the ``unwanted`` words as if every
-    such URL had been blocked for it; with nothing learned, it allows.
+    all URLs, where those with one of the ``unwanted`` words speak for blocking and
+    the others for allowing, so it also blocks for words that often stand beside
+    unwanted ones.  Rules teach it nothing: a rule for one section of a site would
+    speak against that section's name everywhere.  With no unwanted word, it allows.
     ``block_odds`` is its log odds.  A null URL or one without ``://`` has an empty host
     and path.
     """
@@ -127,14 +129,13 @@ def filter_urls(
     split = scratch.write(parsed.mapInArrow(add_words, schema), "words")
 
     verdicts = F.array(*(F.lit(verdict) for verdict, _ in rules))
-    blocked = (F.get(verdicts, "rule_no") == "block").cast("int")
-    seen = split.where("rule_no is not null").select(blocked.alias("blocked"), "words")
+    blocked = F.arrays_overlap("words", F.array(*map(F.lit, unwanted)).cast("array<string>"))
+    seen = split.select(blocked.cast("int").alias("blocked"), "words")
     texts = seen.agg(F.sum("blocked"), F.sum(1 - F.col("blocked"))).first()
     counted = seen.select("blocked", F.explode("words").alias("word")).groupBy("word")
     counts = counted.agg(F.sum("blocked").alias("block"), F.sum(1 - F.col("blocked")).alias("allow"))
     words = counts.orderBy(F.desc(F.col("block") + F.col("allow")), "word").limit(CLASSIFIER_WORDS).collect()
     block, allow = Counter({w.word: w.block for w in words}), Counter({w.word: w.allow for w in words})
-    block.update(dict.fromkeys(unwanted, sum(texts) if texts[0] is not None else 1))
     known = block.keys() | allow.keys()
     rest = math.log(allow.total() + len(known) + 1) - math.log(block.total() + len(known) + 1)
     weights = {word: math.log(block[word] + 1) - math.log(allow[word] + 1) + rest for word in known}
