@@ -32,6 +32,8 @@ POLL_RUN_TS = "2024-03-01T00:00:00Z"
 AS_OF_TS = "2024-02-27T12:00:00Z"
 # Country whose stations are tracked.
 COUNTRY = "AU"
+# Zone of the times in delta files of the old collector.
+LOCAL_ZONE = "Australia/Sydney"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -576,6 +578,21 @@ def landing_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.landing_delay_quantiles(table(spark, root, "weather_fetches"))
 
 
+def stale_reading_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per poll run: share of responses whose reading is older than the previous run."""
+    return analytics.stale_readings(table(spark, root, "weather_fetches"))
+
+
+def local_time_import(spark: SparkSession, root: str) -> DataFrame:
+    """Saved delta lines of the old collector, which wrote local times marked ``Z``, put right in UTC."""
+    return observation_text.times_from_zone(delta_csv_scan(spark, root), LOCAL_ZONE)
+
+
+def run_log_continuity(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged run with the rows its history lost or gained since the run before."""
+    return analytics.run_log_gaps(run_log_parse(spark, root))
+
+
 def run_log_summary(spark: SparkSession, root: str) -> DataFrame:
     """Summary of past runs by status."""
     return analytics.run_log_summary(run_log_parse(spark, root))

@@ -7,13 +7,14 @@ does not depend on how many rows a busy group holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.functions import run_id
+from isobar.operators.joins import join_small
 from isobar.operators.observations import build_delta
 from isobar.operators.quality import dedup_fetches, usable_fetch_ids
-from isobar.sources.payloads import weather_responses
+from isobar.sources.payloads import store_parsed, weather_responses
 
 
 def distinct_readings(fetches: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -68,7 +69,11 @@ def reading_age(fetches: DataFrame) -> DataFrame:
 
 
 def station_coverage(fetches: DataFrame, airport_pages: DataFrame, country: str = "AU") -> DataFrame:
-    """Per poll run: cities requested, cities answered usably, and delta rows built."""
+    """Per poll run: cities requested, cities answered usably, and delta rows built.
+
+    Bodies are parsed once; the parsed log, without them, is kept as a scratch table.
+    """
+    fetches = store_parsed(fetches)
     requested = fetches.groupBy("run_ts").agg(F.countDistinct("city_id").alias("requested"))
     answered = usable_fetch_ids(fetches).groupBy("run_ts").agg(F.countDistinct("city_id").alias("answered"))
     delta = (
@@ -88,6 +93,36 @@ def station_coverage(fetches: DataFrame, airport_pages: DataFrame, country: str
     )
 
 
+def stale_readings(fetches: DataFrame) -> DataFrame:
+    """Per poll run: responses, and how many (and what share) read before the previous run.
+
+    Every run has a row.  The window over all runs holds one row per run, so it grows
+    with time, not with the number of fetches.
+    """
+    runs = fetches.select("run_ts").distinct()
+    earlier = runs.select(F.col("run_ts").alias("_run"), F.lag("run_ts").over(Window.orderBy("run_ts")).alias("_previous"))
+    # A row without a reading keeps runs that got no response.
+    readings = weather_responses(fetches).select("run_ts", "dt").unionByName(runs.select("run_ts", F.lit(None).cast("long").alias("dt")))
+    before = F.col("dt") < F.unix_micros("_previous") / 1_000_000
+    counts = join_small(readings, earlier, F.col("run_ts").eqNullSafe(F.col("_run"))).groupBy("run_ts", "_previous").agg(
+        F.count("dt").alias("responses"), F.count(F.when(before, 1)).alias("_stale")
+    )
+    stale = F.when(F.col("_previous").isNotNull(), F.col("_stale"))
+    share = F.when(F.col("responses") > 0, stale / F.col("responses"))
+    return counts.select("run_ts", "responses", stale.alias("stale"), share.alias("stale_share"))
+
+
+def run_log_gaps(runs: DataFrame) -> DataFrame:
+    """Every distinct run with ``gap``: rows its history gained since the run before it, or lost if negative.
+
+    Anything but 0 points to a merge that was lost or not logged.  Runs whose delta
+    names are equal after the run id belong to one history; its first run has no gap.
+    """
+    order = ["started", "ended", "delta_name", "delta_rows", "rows_before", "rows_after", "status"]
+    one_history = Window.partitionBy(F.expr("substring(delta_name, 17)")).orderBy(*order)
+    return runs.distinct().withColumn("gap", F.col("rows_before") - F.lag("rows_after").over(one_history))
+
+
 def run_log_summary(runs: DataFrame) -> DataFrame:
     """Per status: runs, rows moved, history growth, longest run (s) and zero-length runs."""
     duration = F.unix_seconds("ended") - F.unix_seconds("started")

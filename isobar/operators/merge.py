@@ -256,13 +256,12 @@ def merge_pairwise(
         )
 
     hg, dg = grouped(h, "h"), grouped(d, "d")
-    # Pairs by an inner join, unpaired rows by anti joins: adaptive execution can
-    # split a skewed partition of these, not of a full outer join.
-    no_d = [F.lit(None).cast(dg.schema["_d"].dataType).alias("_d"), F.lit(None).cast("long").alias("_nd")]
+    # Pairs and unpaired history rows by a left join, unpaired delta rows by an anti
+    # join: adaptive execution can split a skewed partition of these, not of a full
+    # outer join.
     no_h = [F.lit(None).cast(hg.schema["_h"].dataType).alias("_h"), F.lit(None).cast("long").alias("_nh")]
-    h_only = hg.join(dg.select(*keys), list(keys), "left_anti").select(*keys, "_h", "_nh", *no_d)
     d_only = dg.join(hg.select(*keys), list(keys), "left_anti").select(*keys, *no_h, "_d", "_nd")
-    pairs = hg.join(dg, list(keys), "inner").unionByName(h_only).unionByName(d_only)
+    pairs = hg.join(dg, list(keys), "left").unionByName(d_only)
     hv = {c: F.col(f"_h.{c}") for c in columns}
     dv = {c: F.col(f"_d.{c}") for c in columns}
     equal = all_equal(hv, dv, tracked, null_safe=False)
@@ -325,10 +324,9 @@ def fold_deltas(
     a delta.  A delta row that carries a flag other than 0 is added as it is and
     is not live, so the island's next delta adds the tuple again.
 
-    The windows run over distinct (key, delta) and (key, tuple, delta) rows, so a
-    window partition never holds more rows than there are deltas, however many
-    rows a key has.  With ``materialize`` the collapsed deltas, the per-key run
-    ranks and the islands, each read by several branches, are checkpointed once
+    The windows run over distinct (key, tuple, delta) rows, so repeated rows of a
+    key never add to a window partition.  With ``materialize`` the ranked
+    deltas and the islands, each read by several branches, are checkpointed once
     to the session's checkpoint folder (reliable storage, so a lost executor
     does not lose them), which also keeps the final plan short.
 
@@ -344,25 +342,14 @@ def fold_deltas(
 
     d_null = d.where(~key_ok)
     dt = _collapse_delta(d.where(key_ok), keys, tracked, extra_group=("_seq", "_ts"))
-    if materialize:
-        work_root(dt.sparkSession)
-        dt = dt.checkpoint(eager=True)
-
-    key_runs = dt.select(*keys, "_seq", "_ts").distinct()
-    by_key = Window.partitionBy(*keys).orderBy("_seq")
-    key_runs = key_runs.select(
-        *keys,
-        "_seq",
-        "_ts",
-        F.row_number().over(by_key).alias("_rank"),
-        F.lead("_ts").over(by_key).alias("_next_ts"),
-    )
-    if materialize:
-        key_runs = key_runs.checkpoint(eager=True)
-    ranked = dt.join(key_runs.drop("_ts"), [*keys, "_seq"], "inner")
+    # The delta's place among those of its key, and the time of the key's next delta.
+    by_key = Window.partitionBy(*keys)
+    ranked = dt.withColumn("_rank", F.dense_rank().over(by_key.orderBy("_seq")))
+    ranked = ranked.withColumn("_next_ts", F.min("_ts").over(by_key.orderBy("_rank").rangeBetween(1, 1)))
     by_tuple = Window.partitionBy(*keys, "_t").orderBy("_rank")
     ranked = ranked.withColumn("_island", F.col("_rank") - F.row_number().over(by_tuple))
     if materialize:
+        work_root(ranked.sparkSession)
         ranked = ranked.checkpoint(eager=True)
     # Per island: where it starts, when it ends (the next delta of the key after
     # it), and the first delta in it whose row is added live (flag 0).  Rows a
@@ -373,7 +360,7 @@ def fold_deltas(
         F.max(F.struct("_rank", "_next_ts")).alias("_end"),
         F.min(F.when(F.col(f"_a.{FLAG}") == 0, F.col("_rank"))).alias("_live_rank"),
     ).select(*keys, "_t", "_island", "_start_rank", "_live_rank", F.col("_end._next_ts").alias("_expire_ts"))
-    first_runs = key_runs.where(F.col("_rank") == 1).select(*keys, F.col("_ts").alias("_first_ts"))
+    first_runs = ranked.where(F.col("_rank") == 1).groupBy(*keys).agg(F.min("_ts").alias("_first_ts"))
     if materialize:
         islands = islands.checkpoint(eager=True)
 

@@ -38,6 +38,14 @@ WHERE n = 7 AND started IS NOT NULL AND ended IS NOT NULL AND delta_rows IS NOT
   AND rows_before IS NOT NULL AND rows_after IS NOT NULL AND status IN ('FIN', 'FAILED')
 """
 
+RUN_LOG_CONTINUITY_SQL = f"""
+SELECT *, rows_before - lag(rows_after) OVER (
+  PARTITION BY substr(delta_name, 17)
+  ORDER BY started, ended, delta_name, delta_rows, rows_before, rows_after, status
+) AS gap
+FROM (SELECT DISTINCT * FROM ({RUN_LOG_PARSE_SQL}))
+"""
+
 RUN_LOG_SUMMARY_SQL = f"""
 SELECT status, count(*) AS runs, sum(delta_rows)::BIGINT AS delta_rows,
   sum(rows_after - rows_before)::BIGINT AS growth,

@@ -24,7 +24,7 @@ from isobar.operators.merge import as_timestamp, fold_deltas, merge_history
 from isobar.operators.observations import build_delta
 from isobar.operators.quality import fetch_rejects
 from isobar.operators.stations import request_table, station_list
-from isobar.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RUN_LOG_SCHEMA
+from isobar.schemas import FETCH_LOG_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RUN_LOG_SCHEMA
 from isobar.sinks.archive import archive_deltas, read_archive
 from isobar.sinks.partitioned import (
     PARTITION,
@@ -35,7 +35,10 @@ from isobar.sinks.partitioned import (
 )
 from isobar.sinks.run_log import append_run_log, run_log_row
 from isobar.sinks.versions import is_published, publish_history, read_history
+from isobar.sources.fetch import Fetcher, fetch_payloads
 from isobar.sources.observation_text import read_delta_csv
+from isobar.sources.payloads import store_parsed
+from isobar.storage import scratch_dir
 
 
 @dataclass(frozen=True)
@@ -123,26 +126,31 @@ def poll_run(
     spark: SparkSession,
     catalogue: DataFrame,
     airport_pages: DataFrame,
-    fetch_log: DataFrame,
+    fetch_log: DataFrame | None,
     history: DataFrame,
     run_ts,
     paths: RunPaths,
     country: str = "AU",
     layout: str = "versions",
+    fetcher: Fetcher | None = None,
+    max_failed_share: float = 0.5,
 ) -> DataFrame:
     """One whole poll run; returns the new history.
 
-    ``fetch_log`` holds the fetch results (the fetcher's output table); the rows
-    of this run are those with ``run_ts``.  The station list and request table
-    are built from the catalogue and the code pages; the request count is
-    recorded with the run's rejected fetches as observed metrics.
+    The station list and request table are built from the catalogue and the code
+    pages.  With a ``fetcher`` the run fetches its requests itself (see
+    :func:`fetch_requests`) and ``fetch_log`` may be None; otherwise the rows of
+    ``fetch_log`` with this ``run_ts`` are its answers.  Bodies are parsed once;
+    rejected fetches are counted as the observed metric ``poll_run_fetches``.
     """
     ts = as_timestamp(run_ts)
     run = _run_text(run_ts)
+    requests = request_table(station_list(catalogue, airport_pages, country))
     if paths.requests:
-        requests = request_table(station_list(catalogue, airport_pages, country))
         write_by_run(requests, paths.requests, run)
-    fetches = fetch_log.where(F.col("run_ts") == ts)
+    if fetcher:
+        fetch_log = fetch_requests(requests, fetcher, run_ts, paths, max_failed_share)
+    fetches = store_parsed(fetch_log.where(F.col("run_ts") == ts), metrics="poll_run_fetches")
     if paths.quarantine:
         write_by_run(fetch_rejects(fetches, keep_body=True), paths.quarantine, run)
     delta = build_delta(fetches, airport_pages, country)
@@ -151,6 +159,25 @@ def poll_run(
     return merge_and_publish(spark, history, archived, run_ts, paths, layout=layout)
 
 
+def fetch_requests(requests: DataFrame, fetcher: Fetcher, run_ts, paths: RunPaths, max_failed_share: float) -> DataFrame:
+    """Fetch a run's requests once and keep the answers, failed ones included, as a table.
+
+    The run fails, with a FAILED record in the log, if more than ``max_failed_share``
+    of its requests got no answer with status 200.
+    """
+    spark = requests.sparkSession
+    started = _now()
+    path = f"{scratch_dir(spark, 'fetches')}/{_run_text(run_ts)}"
+    fetch_payloads(requests, fetcher, run_ts).write.parquet(path)
+    answers = spark.read.schema(FETCH_LOG_SCHEMA).parquet(path)
+    failed = F.count(F.when(F.coalesce(F.col("status") != 200, F.lit(True)), 1))
+    n_failed, n = answers.agg(failed, F.count(F.lit(1))).first()
+    if n_failed > max_failed_share * n:
+        append_run_log(run_log_row(spark, _run_text(run_ts), started, _now(), 0, 0, 0, "FAILED"), paths.log)
+        raise RuntimeError(f"{n_failed} of {n} requests failed")
+    return answers
+
+
 def write_by_run(df: DataFrame, root: str, run: str) -> None:
     """Write a run's table under ``root/run_id=<id>``, replacing only that run's folder."""
     (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isobar.schemas import AIRPORT_PAGE_SCHEMA, WEATHER_BODY_SCHEMA
+from isobar.storage import scratch_dir
 
 
 def _starts_with_brace(body: Column) -> Column:
@@ -57,8 +58,12 @@ def parse_weather_payloads(fetches: DataFrame) -> DataFrame:
     array) and ``reject``: ``timeout`` (no status), ``http_error`` (status not
     200), ``bad_json`` (not a complete JSON object or array of objects) or NULL
     for a parsed fetch.  Completeness is checked by :func:`complete_json`, then
-    the body is parsed once; unused members are pruned by the schema.
+    the body is parsed once; unused members are pruned by the schema.  A table that
+    has both columns already is returned as it is, so that a caller can parse once,
+    store the result and pass it to every step that takes a fetch log.
     """
+    if {"responses", "reject"} <= set(fetches.columns):
+        return fetches
     status = F.col("status")
     complete = complete_json(F.col("body"))
     parsed = F.when((status == 200) & complete, F.from_json(F.col("body"), WEATHER_BODY_SCHEMA))
@@ -73,6 +78,23 @@ def parse_weather_payloads(fetches: DataFrame) -> DataFrame:
     )
 
 
+def store_parsed(fetches: DataFrame, metrics: str | None = None) -> DataFrame:
+    """The parsed fetch log, written once to the scratch folder and read back.
+
+    Bodies are kept for rejected fetches and those without conditions only.
+    ``metrics`` names an observed metric that counts the rejected fetch rows.
+    """
+    spark = fetches.sparkSession
+    parsed = parse_weather_payloads(fetches)
+    usable = F.exists("responses", lambda r: F.coalesce(F.size(r["weather"]) > 0, F.lit(False)))
+    parsed = parsed.withColumn("body", F.when(F.coalesce(usable, F.lit(False)), F.lit(None)).otherwise(F.col("body")))
+    if metrics:
+        parsed = parsed.observe(metrics, F.count("reject").alias("rejected_fetches"))
+    path = scratch_dir(spark, "parsed-fetches")
+    parsed.write.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
+
+
 def _whole_id(x: Column) -> Column:
     """A numeric id with zero fraction (123 or 123.0) as a long, else NULL."""
     return F.when(x == F.floor(x), x.try_cast("long"))

@@ -198,3 +198,19 @@ WEATHER_REJECTS_PER_RUN_SQL = f"""
 SELECT run_ts, reason AS reject, count(*) AS rejects FROM ({FETCH_REJECTS_SQL})
 WHERE reason <> 'no_conditions' GROUP BY run_ts, reason
 """
+
+STALE_READING_SHARE_SQL = f"""
+WITH runs AS (
+  SELECT run_ts, lag(run_ts) OVER (ORDER BY run_ts NULLS FIRST) AS previous
+  FROM (SELECT DISTINCT run_ts FROM weather_fetches)
+),
+n AS (
+  SELECT runs.run_ts, previous, count(dt) AS responses,
+    count(*) FILTER (WHERE dt < epoch_us(previous) / 1e6) AS stale
+  FROM runs LEFT JOIN ({WEATHER_PAYLOAD_PARSE_SQL}) r ON r.run_ts IS NOT DISTINCT FROM runs.run_ts
+  GROUP BY runs.run_ts, previous
+)
+SELECT run_ts, responses, CASE WHEN previous IS NOT NULL THEN stale END AS stale,
+  CASE WHEN previous IS NOT NULL AND responses > 0 THEN stale / responses END AS stale_share
+FROM n
+"""

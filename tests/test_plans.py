@@ -66,7 +66,8 @@ def test_dated_store_reads_only_the_touched_dates(spark, sf_small, tmp_path):
     write_partitioned_history(jobs.table(spark, sf_small, "observation_history"), store, dynamic=False)
     dates = spark.range(1).select(F.to_date(F.lit("2024-02-27")).alias("obs_date"))
     plan = _plan(read_partitioned_history(spark, store, dates))
-    assert "PartitionFilters: [isnotnull(obs_date" in plan
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "obs_date" in partition_filters and "2024-02-27" in partition_filters
 
 
 def test_fold_plan_has_no_cartesian_and_windows_by_key(spark, sf_small):

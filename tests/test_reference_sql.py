@@ -32,6 +32,8 @@ CHECKS = {
     "condition_frequency": (jobs.condition_frequency, history_sql.CONDITION_FREQUENCY_SQL),
     "run_log_parse": (jobs.run_log_parse, quality_sql.RUN_LOG_PARSE_SQL),
     "run_log_summary": (jobs.run_log_summary, quality_sql.RUN_LOG_SUMMARY_SQL),
+    "run_log_continuity": (jobs.run_log_continuity, quality_sql.RUN_LOG_CONTINUITY_SQL),
+    "stale_reading_share": (jobs.stale_reading_share, payloads_sql.STALE_READING_SHARE_SQL),
     "tracked_equal": (jobs.tracked_equal, merge_sql.TRACKED_EQUAL_SQL),
     "tracked_changed": (jobs.tracked_changed, merge_sql.TRACKED_CHANGED_SQL),
     "history_merge": (jobs.history_merge, merge_sql.HISTORY_MERGE_SQL),

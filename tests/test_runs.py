@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from isobar import jobs
@@ -82,23 +84,50 @@ def test_failed_run_is_logged(spark):
 
 def test_poll_run_on_tables(spark, sf_small):
     paths = _paths("poll")
+    run_ts = dt.datetime(2024, 3, 2, 18, 40, tzinfo=UTC)
     out = runs.poll_run(
         spark,
         jobs.table(spark, sf_small, "city_catalogue"),
         jobs.table(spark, sf_small, "airport_code_payloads"),
         jobs.table(spark, sf_small, "weather_fetches"),
         jobs.table(spark, sf_small, "observation_history"),
-        "2024-03-01T00:00:00Z",
+        run_ts,
         paths,
     )
+    delta = dict(_python_runs(spark, sf_small))[run_ts]
+    start = [r.asDict() for r in jobs.table(spark, sf_small, "observation_history").collect()]
+    assert delta and as_bag([r.asDict() for r in out.collect()]) == as_bag(fold(start, [(run_ts, delta)]))
     log = read_run_log(spark, paths.log).collect()
-    assert len(log) == 1 and log[0]["run_id"] == "20240301T000000Z"
+    assert len(log) == 1 and log[0]["run_id"] == "20240302T184000Z"
     assert log[0]["rows_after"] == out.count()
     assert log[0]["rows_before"] == jobs.table(spark, sf_small, "observation_history").count()
-    assert read_archive(spark, paths.archive, "20240301T000000Z").count() == log[0]["delta_rows"]
+    assert read_archive(spark, paths.archive, "20240302T184000Z").count() == log[0]["delta_rows"]
     assert spark.read.parquet(paths.requests).count() > 0
 
 
+def test_poll_run_fetches_its_own_requests(spark, sf_small):
+    catalogue, airports, history = (
+        jobs.table(spark, sf_small, name) for name in ("city_catalogue", "airport_code_payloads", "observation_history")
+    )
+    # An answer made up for this test.
+    answer = {
+        "id": 7,
+        "name": jobs.station_list(spark, sf_small).first()["name"],
+        "dt": 1_709_250_000,
+        "weather": [{"main": "Rain", "description": "light rain"}],
+        "main": {"temp": 300.15},
+    }
+    body = json.dumps(answer)
+    paths = _paths("poll-fetching")
+    out = runs.poll_run(spark, catalogue, airports, None, history, "2024-03-01T00:00:00Z", paths, fetcher=lambda url: (200, body, None))
+    added = out.where("City_Id = 7").collect()
+    assert added and {r["Temperature"] for r in added} == {27.0}
+    with pytest.raises(RuntimeError, match="requests failed"):
+        runs.poll_run(spark, catalogue, airports, None, out, "2024-03-01T00:10:00Z", paths, fetcher=lambda url: (500, None, "down"))
+    assert sorted(r["status"] for r in read_run_log(spark, paths.log).collect()) == ["FAILED", "FIN"]
+    assert latest_version(spark, paths.history) == "20240301T000000Z"
+
+
 def _python_runs(spark, root):
     delta = build_delta(jobs.table(spark, root, "weather_fetches"), jobs.table(spark, root, "airport_code_payloads"))
     by_run: dict = {}
