@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by product quantisation.
 
 Vectors lie in inverted lists around coarse centres; what is left after taking the
-centre off is coded subspace by subspace.  A query looks into every list that can
-hold a neighbour, adds up table distances to the codes there, and the close ones are
+centre off is coded subspace by subspace.  A query looks into the lists where
+neighbours are to be expected, adds up table distances to the codes there, and the close ones are
 checked by exact cosine.
 """
 
@@ -25,6 +25,8 @@ FIT_SAMPLE = 8_192
 SUBSPACES, CODES = 8, 32
 MEMBERS_PER_LIST = 256
 MAX_LISTS = 4_096
+# How far beyond a border neighbours are looked for; with fewer than its square dimensions, no list is left out.
+BORDER_DEVIATIONS = 4
 # Vectors of one part of a list; a longer list is split, and queries visit all its parts.
 PART_MEMBERS = 2_048
 
@@ -69,16 +71,19 @@ class Quantiser:
         return lists, codes.astype(np.uint8), np.sqrt(errors)
 
     def probes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (vector, list) pairs where a neighbour can lie.
+        """The (vector, list) pairs where a neighbour is to be expected.
 
         A neighbour is at most ``reach`` away, so the border between its own centre and
-        the query's nearest one is at most that far from the query.
+        the query's nearest one is at most that far from the query.  In d dimensions the
+        part of that way that leads to the border has a deviation of ``reach / sqrt(d)``;
+        lists beyond :data:`BORDER_DEVIATIONS` of it are left out.
         """
+        deep = self.reach * min(1.0, BORDER_DEVIATIONS / np.sqrt(vectors.shape[1]))
         squares = ((vectors**2).sum(axis=1)[:, None] - 2 * vectors @ self.centres.T + (self.centres**2).sum(axis=1)).clip(0)
         own = squares.argmin(axis=1)
         apart = np.sqrt(((self.centres[own][:, None, :] - self.centres[None, :, :]) ** 2).sum(axis=2))
         border = (squares - squares.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
-        return np.nonzero((border <= self.reach) | (apart == 0))
+        return np.nonzero((border <= deep) | (apart == 0))
 
     def distances(self, queries: np.ndarray, which: int, codes: np.ndarray) -> np.ndarray:
         """Distances of queries to the coded members of one list, added up from tables."""
