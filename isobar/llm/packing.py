@@ -15,13 +15,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from isobar.llm.token_counts import REMEMBERED_WORDS, WHITE
+from isobar.llm.token_counts import WHITE
 from isobar.llm.scratch import limit_batches
 from isobar.llm.words import text_chunks
 
 END_OF_TEXT = 1
 # Texts that wait at once for a place in a sequence.
 WAITING = 256
+# Words whose ids are kept between texts; beyond it, only those in use are.
+REMEMBERED_WORDS = 150_000
 # The words of a lower-cased text in ASCII, and in the Latin letters below U+0250.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
