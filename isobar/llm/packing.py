@@ -10,12 +10,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from isobar.llm.token_counts import WHITE
+from isobar.llm.token_counts import DIGITS, LATIN, LATIN_WHITE, OTHER_LETTERS
 from isobar.llm.scratch import limit_batches
 from isobar.llm.words import text_chunks
 
@@ -23,11 +22,12 @@ END_OF_TEXT = 1
 # Texts that wait at once for a place in a sequence.
 WAITING = 256
 # Words whose ids are kept between texts; beyond it, only those in use are.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 600_000
+# New words looked up as one text; the tokeniser is slower on longer ones.
+WORDS_AT_ONCE = 64
 # The words of a lower-cased text in ASCII, and in the Latin letters below U+0250.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
-WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
-OTHER_LETTERS = regex.compile(r"[^\x00-\u024f]")
+LATIN_WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{LATIN}]+|[{DIGITS}]|[^{LATIN_WHITE}{LATIN}{DIGITS}]+")
 
 
 class WordIds(dict):
@@ -37,15 +37,19 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def learn(self, words: list[str]) -> None:
-        """Look up new words in one call: with spaces between them, each is a word of its own."""
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids, owner = np.array(encoded.ids, "<u4"), np.array(encoded.word_ids)
-        ends = np.append(np.flatnonzero(owner[1:] != owner[:-1]) + 1, len(ids)) * 4
+        """Look up new words many at a time: with spaces between them, each is a word of its own."""
+        parts = [" ".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        ids = np.array([i for part in encoded for i in part.ids], "<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
         data, start = ids.tobytes(), 0
         for word, end in zip(words, ends.tolist(), strict=True):
             self[word] = data[start:end]
@@ -70,7 +74,7 @@ def _words(text: str) -> list[str] | None:
         return None
     if text.isascii():
         return ASCII_WORDS.findall(text.lower())
-    return None if OTHER_LETTERS.search(text) else WORDS.findall(text.lower())
+    return None if OTHER_LETTERS.search(text) else LATIN_WORDS.findall(text.lower())
 
 
 @lru_cache(maxsize=1)
