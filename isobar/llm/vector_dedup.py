@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by product quantisation.
 
 Vectors lie in inverted lists around coarse centres; what is left after taking the
-centre off is coded subspace by subspace.  A query looks into the lists where
-neighbours are to be expected, adds up table distances to the codes there, and the close ones are
-checked by exact cosine.
+centre off is coded subspace by subspace.  A query looks into every list that can
+hold a neighbour, adds up table distances to the codes there, and the close ones are
+checked by exact cosine.  Of two lists, only one sends its vectors to the other.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ FIT_SAMPLE = 8_192
 SUBSPACES, CODES = 8, 32
 MEMBERS_PER_LIST = 256
 MAX_LISTS = 4_096
-# How far beyond a border neighbours are looked for; with fewer than its square dimensions, no list is left out.
-BORDER_DEVIATIONS = 4
 # Vectors of one part of a list; a longer list is split, and queries visit all its parts.
 PART_MEMBERS = 2_048
+# Numbers of one batch of vectors on their way to the lists.
+BATCH_NUMBERS = 1 << 20
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -70,20 +70,21 @@ class Quantiser:
         errors = sum(((part - book[code]) ** 2).sum(axis=1) for part, book, code in zip(parts, self.codes, codes.T))
         return lists, codes.astype(np.uint8), np.sqrt(errors)
 
-    def probes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The (vector, list) pairs where a neighbour is to be expected.
+    def probes(self, vectors: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The (vector, list) pairs to search, given each vector's own list.
 
         A neighbour is at most ``reach`` away, so the border between its own centre and
-        the query's nearest one is at most that far from the query.  In d dimensions the
-        part of that way that leads to the border has a deviation of ``reach / sqrt(d)``;
-        lists beyond :data:`BORDER_DEVIATIONS` of it are left out.
+        the query's is at most that far from the query; all other lists hold none.  Two
+        neighbours in different lists meet once: the sum of the list numbers says which
+        of the two lists is searched.
         """
-        deep = self.reach * min(1.0, BORDER_DEVIATIONS / np.sqrt(vectors.shape[1]))
-        squares = ((vectors**2).sum(axis=1)[:, None] - 2 * vectors @ self.centres.T + (self.centres**2).sum(axis=1)).clip(0)
-        own = squares.argmin(axis=1)
-        apart = np.sqrt(((self.centres[own][:, None, :] - self.centres[None, :, :]) ** 2).sum(axis=2))
-        border = (squares - squares.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
-        return np.nonzero((border <= deep) | (apart == 0))
+        squares = (self.centres**2).sum(axis=1)
+        apart = np.sqrt((squares[:, None] - 2 * self.centres @ self.centres.T + squares).clip(0))[own]
+        away = squares - 2 * vectors @ self.centres.T
+        beyond = away - away[np.arange(len(own)), own][:, None]
+        own, other = own[:, None], np.arange(len(self.centres))
+        turn = (own == other) | ((own < other) == ((own + other) % 2 == 0))
+        return np.nonzero(turn & (beyond <= 2 * apart * self.reach + 1e-9))
 
     def distances(self, queries: np.ndarray, which: int, codes: np.ndarray) -> np.ndarray:
         """Distances of queries to the coded members of one list, added up from tables."""
@@ -100,11 +101,13 @@ def _unit_vectors(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-ENTRIES = "label int, list int, part int, member boolean, vec_id long, copies long, embedding array<double>, codes binary, error double"
+ENTRIES = (
+    "label int, list int, part int, member boolean, home boolean, vec_id long, copies long, embedding array<double>, codes binary, error double"
+)
 
 
 def _visits(quantiser, parts):
-    """Each vector as a member of its own list's part and as a query to every list in reach."""
+    """Each vector as a member of its own list's part and as a query to every list to search."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in ENTRIES.split(", ")]
@@ -113,27 +116,33 @@ def _visits(quantiser, parts):
                 chunk = batch.slice(start, 512)
                 vectors = _unit_vectors(chunk.column("embedding"))
                 ids, labels = chunk.column("vec_id").to_numpy(), chunk.column("label").to_numpy()
+                copies = chunk.column("copies").to_numpy()
                 lists, codes, errors = quantiser.value.encode(vectors)
                 own_part = ids % np.array([parts.value.get(key, 1) for key in zip(labels.tolist(), lists.tolist())])
-                query, visited = quantiser.value.probes(vectors)
+                query, visited = quantiser.value.probes(vectors, lists)
                 count = np.array([parts.value.get(key, 1) for key in zip(labels[query].tolist(), visited.tolist())], int)
                 query, visited = np.repeat(query, count), np.repeat(visited, count)
                 part = np.arange(len(query)) - np.repeat(np.cumsum(count) - count, count)
-                row = np.concatenate([np.arange(len(ids)), query])
-                member = np.arange(len(row)) < len(ids)
-                columns = [
-                    labels[row],
-                    np.concatenate([lists, visited]),
-                    np.concatenate([own_part, part]),
-                    member,
-                    ids[row],
-                    chunk.column("copies").to_numpy()[row],
-                    pa.array(list(vectors[row]), pa.list_(pa.float64())),
-                    pa.array([codes[r].tobytes() if m else None for r, m in zip(row, member)], pa.binary()),
-                    np.where(member, errors[row], 0.0),
-                ]
-                kinds = [pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64(), None, None, pa.float64()]
-                yield pa.record_batch([c if k is None else pa.array(c, k) for c, k in zip(columns, kinds)], names)
+                rows, to = np.concatenate([np.arange(len(ids)), query]), np.concatenate([lists, visited])
+                parts_to, members = np.concatenate([own_part, part]), np.arange(len(rows)) < len(ids)
+                coded = np.array([code.tobytes() for code in codes], object)
+                size = max(1, BATCH_NUMBERS // vectors.shape[1])
+                for some in (slice(at, at + size) for at in range(0, len(rows), size)):
+                    row, member = rows[some], members[some]
+                    ends = np.arange(len(row) + 1, dtype=np.int32) * vectors.shape[1]
+                    columns = [
+                        pa.array(labels[row], pa.int32()),
+                        pa.array(to[some], pa.int32()),
+                        pa.array(parts_to[some], pa.int32()),
+                        pa.array(member),
+                        pa.array(to[some] == lists[row]),
+                        pa.array(ids[row], pa.int64()),
+                        pa.array(copies[row], pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(vectors[row].ravel())),
+                        pa.array(coded[row], pa.binary(), mask=~member),
+                        pa.array(np.where(member, errors[row], 0.0)),
+                    ]
+                    yield pa.record_batch(columns, names)
 
     return run
 
@@ -143,51 +152,63 @@ def _search(quantiser):
 
     def run(table: pa.Table) -> pa.Table:
         ids, copies = table.column("vec_id").to_numpy(), table.column("copies").to_numpy()
-        member = table.column("member").to_numpy().astype(bool)
-        vectors = np.stack(table.column("embedding").to_numpy())
+        member, home = (table.column(name).to_numpy().astype(bool) for name in ("member", "home"))
+        embeddings = table.column("embedding").combine_chunks()
+        vectors = embeddings.flatten().to_numpy().reshape(len(ids), -1)
         own, queries = np.flatnonzero(member), np.flatnonzero(~member)
         codes = np.frombuffer(b"".join(table.column("codes").drop_null().to_pylist()), np.uint8).reshape(len(own), len(quantiser.value.codes))
         which, errors = table.column("list")[0].as_py(), table.column("error").to_numpy()[own]
-        found = [np.zeros((0, 3), np.int64)]
+        links, joining, root = np.zeros(len(ids), np.int64), [], np.arange(len(ids))
         for start in range(0, len(queries) if len(own) else 0, 256):
             some = queries[start : start + 256]
             near = quantiser.value.distances(vectors[some], which, codes) <= quantiser.value.reach + errors
-            q, m = np.nonzero(near)
-            q, m = some[q], own[m]
-            close = (np.einsum("ij,ij->i", vectors[q], vectors[m]) >= MIN_COSINE) & (ids[q] != ids[m])
-            q, m = q[close], m[close]
-            found.append(np.stack([ids[q], ids[m], copies[m]], axis=1))
-        return _summed(np.concatenate(found))
+            # Vectors of one list meet twice; the one with the smaller id asks.
+            near &= ~home[some][:, None] | (ids[some][:, None] < ids[own])
+            there = np.flatnonzero(near.any(axis=0))
+            q, m = np.nonzero(near[:, there] & (vectors[some] @ vectors[own[there]].T >= MIN_COSINE))
+            q, m = some[q], own[there[m]]
+            links += np.bincount(q, copies[m], len(ids)).astype(np.int64) + np.bincount(m, copies[q], len(ids)).astype(np.int64)
+            joining.append(_joining(q, m, root))
+        linked, tree = np.flatnonzero(links), np.concatenate([np.zeros((0, 2), np.int64), *joining])
+        return pa.table(
+            {
+                "vec_id": np.concatenate([ids[linked], ids[tree[:, 0]]]),
+                "other": pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(ids[tree[:, 1]])]),
+                "links": np.concatenate([links[linked], np.zeros(len(tree), np.int64)]),
+            }
+        )
 
     return run
 
 
-def _summed(pairs: np.ndarray) -> pa.Table:
-    """Links counted per query, with just enough pairs to keep the linked vectors together."""
-    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-    starts = np.flatnonzero(np.append(True, pairs[1:, 0] != pairs[:-1, 0])[: len(pairs)])
-    counts = np.add.reduceat(pairs[:, 2], starts) if len(pairs) else np.zeros(0, np.int64)
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while parent.setdefault(x, x) != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    joining = []
-    for a, b in pairs[:, :2].tolist():
-        x, y = root(a), root(b)
-        if x != y:
-            parent[max(x, y)] = min(x, y)
-            joining.append((a, b))
-    tree = np.array(joining, np.int64).reshape(-1, 2)
-    return pa.table(
-        {
-            "vec_id": np.concatenate([pairs[starts, 0], tree[:, 0]]),
-            "other": pa.concat_arrays([pa.nulls(len(starts), pa.int64()), pa.array(tree[:, 1])]),
-            "links": np.concatenate([counts, np.zeros(len(tree), np.int64)]),
-        }
-    )
+def _joining(a: np.ndarray, b: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """Just enough of the pairs to keep the linked rows together; ``root`` holds each row's group so far."""
+    chosen = []
+    while True:
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+        if not len(a):
+            return np.array(chosen, np.int64).reshape(-1, 2)
+        # One pair per group is enough for a turn, as each joins its group to another.
+        first = np.unique(root[a], return_index=True)[1]
+        parent = {}
+
+        def top(x: int) -> int:
+            while x in parent:
+                above = parent[x]
+                parent[x] = parent.get(above, above)
+                x = above
+            return x
+
+        for x, y in zip(a[first].tolist(), b[first].tolist()):
+            low, high = sorted((top(int(root[x])), top(int(root[y]))))
+            if low != high:
+                parent[high] = low
+                chosen.append((x, y))
+        moved = np.arange(len(root))
+        for x in parent:
+            moved[x] = top(x)
+        root[:] = moved[root]
 
 
 def link_vectors(vectors: DataFrame) -> DataFrame:
@@ -222,7 +243,9 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     sample = distinct.orderBy(F.xxhash64("vec_id")).limit(FIT_SAMPLE).select("embedding").toArrow()
     if sample.num_rows == 0:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    lists = min(MAX_LISTS, sample.num_rows, distinct.count() // MEMBERS_PER_LIST + 1)
+    # Only vectors of one label meet, so the largest label says how many lists there are to be.
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
+    lists = min(MAX_LISTS, sample.num_rows, largest // MEMBERS_PER_LIST + 1)
     quantiser = spark.sparkContext.broadcast(Quantiser.fit(_unit_vectors(sample.column("embedding").combine_chunks()), lists))
 
     def lists_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,6 +53,16 @@ def test_linked_vectors(spark):
     assert all(r.n_links == sum(i in link for link in links) and r.kept == (want[i] == i) for i, r in found.items())
 
 
+def test_links_of_vectors_in_few_directions(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(3000, 3)) @ rng.normal(size=(3, 256)) + rng.normal(size=(3000, 256)) * 0.01
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    rows = link_vectors(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int"))
+    found = {r.vec_id: r.n_links for r in rows.collect()}
+    assert want.sum() > 3000 and [found[i] for i in range(3000)] == want.tolist()
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
     assert link_vectors(empty).count() == 0
