@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from isobar.llm.components import connected_components
 from isobar.llm.scratch import Scratch, limit_batches
+from isobar.llm.words import mix
 
 MIN_COSINE = 0.98
 # Vectors that the centres and codes are fitted on, at most.
@@ -25,7 +26,7 @@ FIT_SAMPLE = 8_192
 SUBSPACES, CODES = 8, 32
 MEMBERS_PER_LIST = 256
 MAX_LISTS = 4_096
-# Vectors of one part of a list; a longer list is split, and queries visit all its parts.
+# Members, and queries, that are compared at once; where a list has more, every part of its members meets every part of its queries.
 PART_MEMBERS = 2_048
 # Numbers of one batch of vectors on their way to the lists.
 BATCH_NUMBERS = 1 << 20
@@ -102,10 +103,30 @@ def _unit_vectors(column: pa.Array) -> np.ndarray:
 
 
 ENTRIES = (
-    "label int, list int, part int, member boolean, home boolean, vec_id long, copies long, embedding array<double>, codes binary, error double"
+    "label int, list int, part int, asking int, member boolean, home boolean, vec_id long, copies long, embedding array<double>,"
+    " codes binary, error double"
 )
 
 
+def _loads(quantiser):
+    """Members and queries of every list of a label."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                chunk = batch.slice(start, 512)
+                vectors, labels = _unit_vectors(chunk.column("embedding")), chunk.column("label").to_numpy()
+                lists = quantiser.value.encode(vectors)[0]
+                query, visited = quantiser.value.probes(vectors, lists)
+                keys = np.concatenate([np.stack([labels, lists], axis=1), np.stack([labels[query], visited], axis=1)])
+                found, place = np.unique(keys, axis=0, return_inverse=True)
+                place = place.ravel()
+                columns = [*found.T.astype(np.int32), *(np.bincount(some, minlength=len(found)) for some in (place[: len(lists)], place[len(lists) :]))]
+                yield pa.record_batch([pa.array(column) for column in columns], ["label", "list", "members", "queries"])
+
+    return run
+
+
 def _visits(quantiser, parts):
     """Each vector as a member of its own list's part and as a query to every list to search."""
 
@@ -118,13 +139,15 @@ def _visits(quantiser, parts):
                 ids, labels = chunk.column("vec_id").to_numpy(), chunk.column("label").to_numpy()
                 copies = chunk.column("copies").to_numpy()
                 lists, codes, errors = quantiser.value.encode(vectors)
-                own_part = ids % np.array([parts.value.get(key, 1) for key in zip(labels.tolist(), lists.tolist())])
                 query, visited = quantiser.value.probes(vectors, lists)
-                count = np.array([parts.value.get(key, 1) for key in zip(labels[query].tolist(), visited.tolist())], int)
-                query, visited = np.repeat(query, count), np.repeat(visited, count)
-                part = np.arange(len(query)) - np.repeat(np.cumsum(count) - count, count)
                 rows, to = np.concatenate([np.arange(len(ids)), query]), np.concatenate([lists, visited])
-                parts_to, members = np.concatenate([own_part, part]), np.arange(len(rows)) < len(ids)
+                members = np.arange(len(rows)) < len(ids)
+                sizes = np.array([parts.value.get(key, (1, 1)) for key in zip(labels[rows].tolist(), to.tolist())])
+                fixed = (mix(ids[rows].astype(np.uint64)) % np.where(members, sizes[:, 0], sizes[:, 1]).astype(np.uint64)).astype(np.int64)
+                count = np.where(members, sizes[:, 1], sizes[:, 0])
+                each = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                rows, to, members, fixed = (np.repeat(column, count) for column in (rows, to, members, fixed))
+                part, asking = np.where(members, fixed, each), np.where(members, each, fixed)
                 coded = np.array([code.tobytes() for code in codes], object)
                 size = max(1, BATCH_NUMBERS // vectors.shape[1])
                 for some in (slice(at, at + size) for at in range(0, len(rows), size)):
@@ -133,7 +156,8 @@ def _visits(quantiser, parts):
                     columns = [
                         pa.array(labels[row], pa.int32()),
                         pa.array(to[some], pa.int32()),
-                        pa.array(parts_to[some], pa.int32()),
+                        pa.array(part[some], pa.int32()),
+                        pa.array(asking[some], pa.int32()),
                         pa.array(member),
                         pa.array(to[some] == lists[row]),
                         pa.array(ids[row], pa.int64()),
@@ -148,7 +172,7 @@ def _visits(quantiser, parts):
 
 
 def _search(quantiser):
-    """Links between the queries and the members of one part of a list."""
+    """Links between one part of a list's queries and one part of its members."""
 
     def run(table: pa.Table) -> pa.Table:
         ids, copies = table.column("vec_id").to_numpy(), table.column("copies").to_numpy()
@@ -248,18 +272,15 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     lists = min(MAX_LISTS, sample.num_rows, largest // MEMBERS_PER_LIST + 1)
     quantiser = spark.sparkContext.broadcast(Quantiser.fit(_unit_vectors(sample.column("embedding").combine_chunks()), lists))
 
-    def lists_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = quantiser.value.encode(_unit_vectors(batch.column("embedding")))[0] if batch.num_rows else np.zeros(0)
-            yield pa.record_batch({"label": batch.column("label"), "list": found.astype(np.int32)})
-
-    sizes = distinct.select("label", "embedding").mapInArrow(lists_of, "label int, list int").groupBy("label", "list").count()
-    parts = {(r["label"], r["list"]): -(-r["count"] // PART_MEMBERS) for r in sizes.where(F.col("count") > PART_MEMBERS).toLocalIterator()}
+    loads = distinct.select("label", "embedding").mapInArrow(_loads(quantiser), "label int, list int, members long, queries long")
+    loads = loads.groupBy("label", "list").agg(F.sum("members").alias("members"), F.sum("queries").alias("queries"))
+    large = loads.where(F.greatest("members", "queries") > PART_MEMBERS)
+    parts = {(r.label, r.list): (-(-r.members // PART_MEMBERS), -(-r.queries // PART_MEMBERS)) for r in large.toLocalIterator()}
     visits = distinct.select("vec_id", "label", "copies", "embedding").mapInArrow(
         _visits(quantiser, spark.sparkContext.broadcast(parts)), ENTRIES
     )
     found = scratch.write(
-        visits.groupBy("label", "list", "part").applyInArrow(_search(quantiser), "vec_id long, other long, links long"), "found"
+        visits.groupBy("label", "list", "part", "asking").applyInArrow(_search(quantiser), "vec_id long, other long, links long"), "found"
     )
     links = found.where("other is not null").select(F.col("vec_id").alias("a"), F.col("other").alias("b"))
     groups = connected_components(links, Scratch(spark, "vector-groups"))

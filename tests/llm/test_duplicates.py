@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from isobar.llm import vector_dedup
 from isobar.llm.jaccard_join import similar_texts
 from isobar.llm.vector_dedup import link_vectors
 from tests.llm.texts import documents, shingles, table
@@ -63,6 +64,25 @@ def test_links_of_vectors_in_few_directions(spark):
     assert want.sum() > 3000 and [found[i] for i in range(3000)] == want.tolist()
 
 
+def test_a_dense_cluster_is_compared_in_parts(spark, monkeypatch):
+    search = vector_dedup._search
+
+    def small_groups_only(quantiser):
+        run = search(quantiser)
+
+        def checked(table):
+            assert table.num_rows <= 4 * 64
+            return run(table)
+
+        return checked
+
+    monkeypatch.setattr(vector_dedup, "PART_MEMBERS", 64)
+    monkeypatch.setattr(vector_dedup, "_search", small_groups_only)
+    vectors = 1 + np.random.default_rng(4).normal(size=(600, 16)) * 0.02
+    rows = link_vectors(spark.createDataFrame([(8 * i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int"))
+    assert {(r.n_links, r.component_id) for r in rows.collect()} == {(599, 0)}
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
     assert link_vectors(empty).count() == 0
