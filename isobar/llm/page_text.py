@@ -11,15 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.scratch import limit_batches
+from isobar.llm.scratch import Scratch, limit_batches
 from isobar.llm.url_filter import host_and_path
-from isobar.llm.words import text_chunks, word_hashes
-from isobar.operators.joins import join_small
+from isobar.llm.words import mix, text_chunks, word_hashes
 
-# A run of so many words on two pages of a host counts as repeated.
+# A run of so many words (a power of two) on two pages of a host counts as repeated.
 REPEATED_WORDS = 8
-# Pages of one host compared at once; a host with more is split by page id.
-PAGES_AT_ONCE = 256
+# Bytes of text whose suffixes are sorted at once.
+SORTED_BYTES = 8 << 20
 
 # What a block of text is: page furniture, text of no stated kind, or the article.
 FURNITURE, PLAIN, ARTICLE = 0, 1, 2
@@ -91,109 +90,143 @@ def text_blocks(page: str) -> list[tuple[int, str]]:
     return blocks
 
 
-def suffix_order(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes of a token stream sorted by their first ``depth`` tokens or more, and their ranks.
+def suffix_keys(tokens: np.ndarray, page: np.ndarray, hosts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where suffixes of :data:`REPEATED_WORDS` or more words start, and a key of their first words and host.
 
-    Ranks of suffixes by 1, 2, 4, ... tokens follow from pairs of the ranks before;
-    suffixes of equal rank agree in all tokens compared.
+    Keys of 1, 2, 4, ... words follow from pairs of the keys before, as the ranks of a
+    suffix array do, but are the same for all pages wherever they are read.
     """
-    order = np.argsort(tokens, kind="stable")
-    rank = np.empty(len(tokens), np.int64)
-    rank[order] = np.cumsum(np.append(False, tokens[order][1:] != tokens[order][:-1])[: len(tokens)])
-    length = 1
-    while length < depth:
-        following = np.zeros(len(tokens), np.int64)
-        following[:-length] = rank[length:] + 1
-        pair = rank * (len(tokens) + 1) + following
-        order = np.argsort(pair, kind="stable")
-        rank[order] = np.cumsum(np.append(False, pair[order][1:] != pair[order][:-1])[: len(tokens)])
+    if len(tokens) < REPEATED_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    keys, length = tokens, 1
+    while length < REPEATED_WORDS:
+        keys = mix(keys[:-length] * np.uint64(0x9E3779B97F4A7C15) + keys[length:])
         length *= 2
-    return order, rank
+    begin = np.flatnonzero(page[: len(keys)] == page[REPEATED_WORDS - 1 :])
+    return begin, mix(keys[begin] ^ hosts[page[begin]])
 
 
-def repeated_tokens(tokens: np.ndarray, page: np.ndarray) -> np.ndarray:
-    """Which tokens lie in a run of :data:`REPEATED_WORDS` that another page holds too."""
-    covered = np.zeros(len(tokens) + 1, np.int64)
-    if len(tokens) >= REPEATED_WORDS:
-        order, rank = suffix_order(tokens, REPEATED_WORDS)
-        starts = np.flatnonzero(np.append(True, rank[order][1:] != rank[order][:-1]))
-        shared = np.minimum.reduceat(page[order], starts) != np.maximum.reduceat(page[order], starts)
-        begin = order[np.repeat(shared, np.diff(np.append(starts, len(order))))]
-        begin = begin[begin + REPEATED_WORDS <= len(tokens)]
-        begin = begin[page[begin] == page[begin + REPEATED_WORDS - 1]]
-        np.add.at(covered, begin, 1)
-        np.add.at(covered, begin + REPEATED_WORDS, -1)
-    return np.cumsum(covered)[:-1] > 0
+READ = "row long, page_id long, url string, host long, content long, kinds binary, text string"
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, "html"):
         pages = [text_blocks(page or "") for page in chunk.column("html").to_pylist()]
-        yield chunk.drop_columns("html").append_column("kinds", pa.array([bytes(k for k, _ in p) for p in pages], pa.binary())).append_column(
-            "text", pa.array(["\n".join(text for _, text in p) for p in pages], pa.string())
-        )
+        kinds, blocks = [bytes(k for k, _ in p) for p in pages], [[text for _, text in p] for p in pages]
+        columns = [chunk.column("row"), pa.array(kinds, pa.binary()), pa.array(["\n".join(b) for b in blocks], pa.string())]
+        yield pa.record_batch([*(chunk.column(name) for name in ("row", "page_id", "url", "host")), *columns], [part.split()[0] for part in READ.split(", ")])
 
 
-def _main_text(table: pa.Table) -> pa.Table:
-    """Remove what the pages of a host share, and put back what an article holds."""
-    pages = [text.split("\n") if text else [] for text in table.column("text").to_pylist()]
-    kinds = table.column("kinds").to_pylist()
-    sizes = np.array([len(blocks) for blocks in pages])
-    tokens, offsets = word_hashes(pa.array([block for blocks in pages for block in blocks], pa.string()))
-    page = np.repeat(np.repeat(np.arange(len(pages)), sizes), np.diff(offsets))
-    repeated = repeated_tokens(tokens, page)
-    upto = np.append(0, np.cumsum(repeated))
-    shared = upto[offsets[1:]] - upto[offsets[:-1]]
-    texts, removed, block = [], [], 0
-    for blocks, kind in zip(pages, kinds):
-        has_article, kept, gone = ARTICLE in kind, [], 0
-        for text, k in zip(blocks, kind):
-            if has_article and k == ARTICLE:
-                kept.append(text)
-            elif has_article or k == FURNITURE:
-                gone += 1
-            elif not shared[block]:
-                kept.append(text)
-            else:
-                gone += 1
-                own = ~repeated[offsets[block] : offsets[block + 1]]
-                words = re.split(r"[ ]+", text)
-                if own.any() and len(words) == len(own):
-                    kept.append(" ".join(word for word, keep in zip(words, own) if keep))
-            block += 1
-        texts.append("\n".join(kept))
-        removed.append(gone)
-    repeats = np.bincount(page, repeated, len(pages)).astype(np.int64)
-    return pa.table(
-        {
-            "page_id": table.column("page_id"),
-            "url": table.column("url"),
-            "text": pa.array(texts, pa.string()),
-            "n_chars": pa.array([len(text) for text in texts], pa.int64()),
-            "n_repeated_words": repeats,
-            "n_removed_blocks": pa.array(removed, pa.int64()),
-        }
+def _page_keys(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word offsets of the pages, the page of each word, and where suffixes start with their keys."""
+    tokens, offsets = word_hashes(chunk.column("text"))
+    page = np.repeat(np.arange(chunk.num_rows), np.diff(offsets))
+    return offsets, page, *suffix_keys(tokens, page, chunk.column("host").to_numpy().view(np.uint64))
+
+
+def _deal_suffixes(parts: int):
+    """The suffixes of all pages, dealt by their first words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            _, page, begin, keys = _page_keys(chunk)
+            part = (keys % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            found, starts = np.unique(part[order], return_index=True)
+            columns = (keys, chunk.column("row").to_numpy()[page[begin]], chunk.column("content").to_numpy()[page[begin]])
+            packed = [pa.array([some.tobytes() for some in np.split(column[order], starts[1:])][: len(found)], pa.binary()) for column in columns]
+            yield pa.record_batch([pa.array(found, pa.int32()), *packed], ["part", "keys", "rows", "contents"])
+
+    return run
+
+
+def _repeated(table: pa.Table) -> pa.Table:
+    """Per page, the keys of suffixes that other pages share."""
+    keys, rows, contents = (
+        np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in (("keys", np.uint64), ("rows", np.int64), ("contents", np.int64))
     )
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+    shared = np.minimum.reduceat(contents[order], starts) != np.maximum.reduceat(contents[order], starts)
+    chosen = order[np.repeat(shared, np.diff(np.append(starts, len(order))))]
+    chosen = chosen[np.argsort(rows[chosen], kind="stable")]
+    found, starts = np.unique(rows[chosen], return_index=True)
+    packed = [some.tobytes() for some in np.split(keys[chosen], starts[1:])][: len(found)]
+    return pa.table({"row": pa.array(found, pa.int64()), "shared": pa.array(packed, pa.binary())})
+
+
+def _repeated_words(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Which words lie in a repeated run, and the word offsets of the pages."""
+    offsets, page, begin, keys = _page_keys(chunk)
+    covered = np.zeros(len(page) + 1, np.int64)
+    borders = np.searchsorted(begin, offsets)
+    for i, shared in enumerate(chunk.column("shared").to_pylist()):
+        if shared:
+            some = slice(borders[i], borders[i + 1])
+            hits = begin[some][np.isin(keys[some], np.frombuffer(b"".join(shared), np.uint64))]
+            covered[hits] += 1
+            covered[hits + REPEATED_WORDS] -= 1
+    return np.cumsum(covered)[:-1] > 0, offsets
+
+
+def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remove what the pages of a host share."""
+    for chunk in text_chunks(batches):
+        repeated, offsets = _repeated_words(chunk)
+        texts, removed = [], []
+        for i, (page, kinds) in enumerate(zip(chunk.column("text").to_pylist(), chunk.column("kinds").to_pylist())):
+            wanted = ARTICLE if ARTICLE in kinds else PLAIN
+            blocks, at, kept, gone = [], offsets[i], [], 0
+            for kind, text in zip(kinds, page.split("\n")):
+                words = text.split(" ")
+                if kind == wanted:
+                    blocks.append((text, words, repeated[at : at + len(words)]))
+                else:
+                    gone += 1
+                at += len(words)
+            copied = wanted == ARTICLE
+            for text, words, found in blocks:
+                if copied or not found.any():
+                    kept.append(text)
+                    continue
+                gone += 1
+                if not found.all():
+                    kept.append(" ".join(word for word, drop in zip(words, found) if not drop))
+            texts.append("\n".join(kept))
+            removed.append(gone)
+        upto = np.append(0, np.cumsum(repeated))
+        yield pa.record_batch(
+            {
+                "page_id": chunk.column("page_id"),
+                "url": chunk.column("url"),
+                "text": pa.array(texts, pa.string()),
+                "n_chars": pa.array([len(text) for text in texts], pa.int64()),
+                "n_repeated_words": pa.array(upto[offsets[1:]] - upto[offsets[:-1]], pa.int64()),
+                "n_removed_blocks": pa.array(removed, pa.int64()),
+            }
+        )
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: rows ``page_id, url, text, n_chars`` and two counts.
 
-    The words of all pages of a host form one stream, whose sorted suffixes show the
-    runs that distinct pages repeat.  Such runs are removed and unique runs kept,
-    except that a page's ``article`` (or ``main``) element, where it has one, is its
-    text whatever it repeats.  Menus, forms, adverts, comments and the like are never
-    text.  Blocks are joined by a line feed.  A null or empty page gives an empty text;
-    a null URL shares one host with all others; repeated rows are extracted each.
+    A page's text is its ``article`` (or ``main``) element, where it has one, and else
+    all but menus, forms, adverts, comments and the like.  An article stays whole; from
+    other text, runs of words that several pages of a host repeat go: the suffixes of all pages
+    are dealt by host and first words and sorted, so equal runs meet however many pages
+    a host has.  Blocks are
+    joined by a line feed.  A null or empty page gives an empty text; a null URL shares
+    one host with all others; repeated rows are extracted each.
     """
-    limit_batches(pages.sparkSession)
-    host = host_and_path(F.col("url"))[0]
-    rows = pages.select("page_id", "url", "html", host.alias("host"))
-    large = rows.groupBy("host").count().where(F.col("count") > PAGES_AT_ONCE)
-    large = large.select("host", F.ceil(F.col("count") / PAGES_AT_ONCE).alias("parts"))
-    rows = join_small(rows, large, "host", "left").withColumn("part", F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1))))
-    read = rows.select("page_id", "url", "host", "part", "html").mapInArrow(
-        _read_pages, "page_id long, url string, host string, part long, kinds binary, text string"
-    )
+    spark = pages.sparkSession
+    limit_batches(spark)
+    scratch = Scratch(spark, "page-texts")
+    host = F.xxhash64(host_and_path(F.col("url"))[0])
+    rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", host.alias("host"), "html")
+    read = scratch.write(rows.mapInArrow(_read_pages, READ), "read")
+    size = read.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SORTED_BYTES))
+    suffixes = read.select("row", "host", "content", "text").mapInArrow(_deal_suffixes(parts), "part int, keys binary, rows binary, contents binary")
+    shared = suffixes.groupBy("part").applyInArrow(_repeated, "row long, shared binary").groupBy("row").agg(F.collect_list("shared").alias("shared"))
     result = "page_id long, url string, text string, n_chars long, n_repeated_words long, n_removed_blocks long"
-    return read.groupBy("host", "part").applyInArrow(_main_text, result)
+    return read.join(shared, "row", "left").select("page_id", "url", "host", "kinds", "text", "shared").mapInArrow(_main_text, result)

@@ -25,6 +25,18 @@ def test_page_texts(spark):
     assert [found[10 + i].text for i in range(3)] == [f"page{i} has a text of its own" for i in range(3)]
 
 
+def texts_of(spark, pages):
+    rows = [(i, "http://s.org/x", page) for i, page in enumerate(pages)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_a_notice_on_few_pages_of_a_large_host(spark):
+    notice = "<div>this short notice stands on just two pages of the site</div>"
+    pages = [f"<div>this is page{i}</div>{notice if i in (7, 2900) else ''}" for i in range(3000)]
+    assert texts_of(spark, pages) == [f"this is page{i}" for i in range(3000)]
+
+
 def test_url_verdicts(spark):
     rules = [("allow", "com/"), ("block", "bad.com/en/"), ("block", "net/")]
     urls = [None, "no scheme", "http://X.Bad.com/en/1?q", "https://bad.com/de", "http://notbad.com/en/", "http://a.net", "http://casinowin.org/x#y"]
