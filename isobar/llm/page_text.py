@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -106,6 +107,12 @@ def suffix_keys(tokens: np.ndarray, page: np.ndarray, hosts: np.ndarray) -> tupl
     return begin, mix(keys[begin] ^ hosts[page[begin]])
 
 
+def _own_text(kinds: bytes, blocks: list[str]) -> str:
+    """What a page says apart from its furniture: its article, if it has one."""
+    wanted = ARTICLE if ARTICLE in kinds else PLAIN
+    return "\n".join(text for kind, text in zip(kinds, blocks) if kind == wanted)
+
+
 READ = "row long, page_id long, url string, host long, content long, kinds binary, text string"
 
 
@@ -113,7 +120,9 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, "html"):
         pages = [text_blocks(page or "") for page in chunk.column("html").to_pylist()]
         kinds, blocks = [bytes(k for k, _ in p) for p in pages], [[text for _, text in p] for p in pages]
-        columns = [chunk.column("row"), pa.array(kinds, pa.binary()), pa.array(["\n".join(b) for b in blocks], pa.string())]
+        own = (_own_text(k, b).encode("utf-8", "replace") for k, b in zip(kinds, blocks))
+        contents = [int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True) for text in own]
+        columns = [pa.array(contents, pa.int64()), pa.array(kinds, pa.binary()), pa.array(["\n".join(b) for b in blocks], pa.string())]
         yield pa.record_batch([*(chunk.column(name) for name in ("row", "page_id", "url", "host")), *columns], [part.split()[0] for part in READ.split(", ")])
 
 
@@ -141,7 +150,7 @@ def _deal_suffixes(parts: int):
 
 
 def _repeated(table: pa.Table) -> pa.Table:
-    """Per page, the keys of suffixes that other pages share."""
+    """Per page, the keys of suffixes that pages of another content share."""
     keys, rows, contents = (
         np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in (("keys", np.uint64), ("rows", np.int64), ("contents", np.int64))
     )
@@ -212,9 +221,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     A page's text is its ``article`` (or ``main``) element, where it has one, and else
     all but menus, forms, adverts, comments and the like.  An article stays whole; from
-    other text, runs of words that several pages of a host repeat go: the suffixes of all pages
+    other text, runs of words that pages of a host with different texts repeat go: the suffixes of all pages
     are dealt by host and first words and sorted, so equal runs meet however many pages
-    a host has.  Blocks are
+    a host has.  Copies of one text do not count as repeating each other.  Blocks are
     joined by a line feed.  A null or empty page gives an empty text; a null URL shares
     one host with all others; repeated rows are extracted each.
     """

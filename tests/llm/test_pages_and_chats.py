@@ -37,6 +37,13 @@ def test_a_notice_on_few_pages_of_a_large_host(spark):
     assert texts_of(spark, pages) == [f"this is page{i}" for i in range(3000)]
 
 
+def test_copies_keep_their_text(spark):
+    text = "one and the same text stands at two addresses of this site"
+    article = " ".join(f"word{j}" for j in range(40))
+    pages = [f"<div>{text}</div>"] * 2 + [f"<article><p>{article} {end}</p></article>" for end in ("a", "b")]
+    assert texts_of(spark, pages) == [text, text, f"{article} a", f"{article} b"]
+
+
 def test_url_verdicts(spark):
     rules = [("allow", "com/"), ("block", "bad.com/en/"), ("block", "net/")]
     urls = [None, "no scheme", "http://X.Bad.com/en/1?q", "https://bad.com/de", "http://notbad.com/en/", "http://a.net", "http://casinowin.org/x#y"]
