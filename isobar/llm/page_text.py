@@ -193,7 +193,8 @@ def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 else:
                     gone += 1
                 at += len(words)
-            copied = wanted == ARTICLE
+            # An article that mostly stands elsewhere too is a copy, not a notice.
+            copied = wanted == ARTICLE and 2 * sum(found.sum() for _, _, found in blocks) > sum(len(found) for _, _, found in blocks)
             for text, words, found in blocks:
                 if copied or not found.any():
                     kept.append(text)
@@ -220,10 +221,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: rows ``page_id, url, text, n_chars`` and two counts.
 
     A page's text is its ``article`` (or ``main``) element, where it has one, and else
-    all but menus, forms, adverts, comments and the like.  An article stays whole; from
-    other text, runs of words that pages of a host with different texts repeat go: the suffixes of all pages
+    all but menus, forms, adverts, comments and the like.  Runs of words that pages of
+    a host with different texts repeat are removed from it: the suffixes of all pages
     are dealt by host and first words and sorted, so equal runs meet however many pages
-    a host has.  Copies of one text do not count as repeating each other.  Blocks are
+    a host has.  Copies of one text do not count as repeating each other, and an
+    article of which more than half is repeated is a copy and stays whole.  Blocks are
     joined by a line feed.  A null or empty page gives an empty text; a null URL shares
     one host with all others; repeated rows are extracted each.
     """

@@ -37,6 +37,12 @@ def test_a_notice_on_few_pages_of_a_large_host(spark):
     assert texts_of(spark, pages) == [f"this is page{i}" for i in range(3000)]
 
 
+def test_a_notice_inside_articles(spark):
+    notice = "<p>subscribe now to read all of our stories every day</p>"
+    own = [" ".join(f"word{i}x{j}" for j in range(20)) for i in range(3)]
+    assert texts_of(spark, [f"<article><p>{text}</p>{notice}</article>" for text in own]) == own
+
+
 def test_copies_keep_their_text(spark):
     text = "one and the same text stands at two addresses of this site"
     article = " ".join(f"word{j}" for j in range(40))
