@@ -25,7 +25,13 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and those without letters."""
+    """Drop documents that are in no language: null texts and those without letters.
+
+    Without a single labelled text there is no language to learn, and letters alone decide.
+    """
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if docs.where(F.col("lang").isNotNull() & letters).isEmpty():
+        return _without(docs, docs.where(~letters))
     return _without(docs, identify_languages(docs, docs).where(F.col("lang_pred") == UNDETERMINED))
 
 

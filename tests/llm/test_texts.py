@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from isobar.llm.decontamination import find_passages
 from isobar.llm.language_id import identify_languages
 from isobar.llm.markov_scoring import CLASSES, STATES, Model, score_texts
@@ -141,3 +142,9 @@ def test_forward_recursion_sums_over_all_paths():
     assert np.isclose(model.log_likelihood(sequence, np.array([3]))[0], np.log10(paths))
     starts, moves, emits = model.expected_counts(sequence, np.array([3]))
     assert np.isclose([starts.sum(), moves.sum(), emits.sum(), emits[5].sum()], [1, 2, 3, 2]).all()
+
+
+def test_unlabelled_documents_with_letters_are_kept(spark):
+    texts = ["some words", None, "12 - 34", "", "Ж"]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [0, 4]
