@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 
 from isobar.llm.scratch import Scratch, limit_batches
 from isobar.llm.words import text_chunks
+from isobar.operators.joins import join_small
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Words that host names are split into, and their greatest length.
-DICTIONARY_WORDS = 50_000
+# Greatest length of the words that host names are split into.
 WORD_LETTERS = 20
-# URL words that the classifier weighs; the rarest beyond it say nothing.
-CLASSIFIER_WORDS = 100_000
-REMEMBERED_HOSTS = 100_000
 MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<[^>]*>|&#?\w+;", re.S | re.I)
 LETTERS = re.compile("[a-z]+")
 
@@ -34,19 +31,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": pa.array([w for w, _ in rows], pa.string()), "n": pa.array([n for _, n in rows], pa.int64())})
 
 
-def word_frequencies(pages: DataFrame) -> dict[str, int]:
-    """The most frequent words of all pages' text, with their counts."""
+def word_frequencies(pages: DataFrame) -> DataFrame:
+    """All words of all pages' text with their counts: rows ``word, n``."""
     limit_batches(pages.sparkSession)
     words = pages.select(F.col("html").alias("text")).mapInArrow(_count_words, "word string, n long")
-    found = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS)
-    return {row.word: row.n for row in found.collect()}
+    return words.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Segmenter(dict):
-    """Splits names into their likeliest words; keeps the words of hosts seen before."""
+class Segmenter:
+    """Splits names into their likeliest words; ``total`` counts all words where ``counts`` holds only some."""
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {word: -math.log(n / total) for word, n in counts.items()}
         self.unknown = math.log(total) + 5
 
@@ -68,13 +64,39 @@ class Segmenter(dict):
             end = back[end]
         return words[::-1]
 
-    def __missing__(self, host: str) -> list[str]:
-        """Words of a host name, without the top-level domain."""
-        if len(self) > REMEMBERED_HOSTS:
-            self.clear()
-        names = host.split(":")[0].split(".")[:-1]
-        self[host] = words = [word for name in names for part in LETTERS.findall(name) for word in self.split(part)]
-        return words
+
+def _names(host: str) -> list[str]:
+    """The stretches of letters of a host name, without the top-level domain."""
+    return [part for name in host.split(":")[0].split(".")[:-1] for part in LETTERS.findall(name)]
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All that could be a word of a host name."""
+    for batch in batches:
+        hosts = batch.column("host").to_pylist()
+        found = [{n[i:j] for n in _names(host) for i in range(len(n)) for j in range(i + 1, min(len(n), i + WORD_LETTERS) + 1)} for host in hosts]
+        yield pa.record_batch({"host": batch.column("host"), "pieces": pa.array([sorted(some) for some in found], pa.list_(pa.string()))})
+
+
+def host_words(hosts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The words that each host name splits into: rows ``host, host_words``.
+
+    ``hosts`` has distinct names, and ``dictionary`` words with their counts ``n``.
+    Each name is split by the words that it can hold, so the dictionary may be of any size.
+    """
+    total = dictionary.agg(F.sum("n")).first()[0] or 0
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = []
+            for host, known in zip(batch.column("host").to_pylist(), batch.column("known").to_pylist()):
+                segmenter = Segmenter({word["word"]: word["n"] for word in known or []}, total)
+                words.append([word for name in _names(host) for word in segmenter.split(name)])
+            yield pa.record_batch({"host": batch.column("host"), "host_words": pa.array(words, pa.list_(pa.string()))})
+
+    pieces = hosts.mapInArrow(_pieces, "host string, pieces array<string>").select("host", F.explode("pieces").alias("word"))
+    known = pieces.join(dictionary, "word").groupBy("host").agg(F.collect_list(F.struct("word", "n")).alias("known"))
+    return hosts.join(known, "host", "left").select("host", "known").mapInArrow(split, "host string, host_words array<string>")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -98,7 +120,7 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 
 
 def filter_urls(
-    pages: DataFrame, rules: list[tuple[str, str]], frequencies: dict[str, int], unwanted: tuple[str, ...] = ()
+    pages: DataFrame, rules: list[tuple[str, str]], frequencies: DataFrame | dict[str, int], unwanted: tuple[str, ...] = ()
 ) -> DataFrame:
     """Judge every URL: rows ``page_id, host, path, rule, verdict, block_odds``.
 
@@ -108,7 +130,7 @@ def filter_urls(
     the others for allowing, so it also blocks for words that often stand beside
     unwanted ones.  Rules teach it nothing: a rule for one section of a site would
     speak against that section's name everywhere.  With no unwanted word, it allows.
-    ``block_odds`` is its log odds.  A null URL or one without ``://`` has an empty host
+    ``block_odds`` is its log odds.  Every word counts, however rare.  A null URL or one without ``://`` has an empty host
     and path.
     """
     spark = pages.sparkSession
@@ -116,38 +138,30 @@ def filter_urls(
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     parsed = parsed.withColumn("rule_no", matching_rule(F.col("host"), F.col("path"), rules))
-    dictionary = spark.sparkContext.broadcast(dict.fromkeys(unwanted, max(frequencies.values(), default=1)) | frequencies)
-
-    def add_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hosts = Segmenter(dictionary.value)
-        for batch in batches:
-            urls = zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())
-            words = [hosts[host] + LETTERS.findall(path.lower()) for host, path in urls]
-            yield batch.append_column("words", pa.array(words, pa.list_(pa.string())))
-
-    schema = "page_id long, host string, path string, rule_no int, words array<string>"
-    split = scratch.write(parsed.mapInArrow(add_words, schema), "words")
+    parsed = scratch.write(parsed.withColumn("row", F.monotonically_increasing_id()), "parsed")
+    if isinstance(frequencies, dict):
+        frequencies = spark.createDataFrame(list(frequencies.items()), "word string, n long")
+    frequencies = scratch.write(frequencies, "frequencies")
+    most = frequencies.agg(F.max("n")).first()[0] or 1
+    added = spark.createDataFrame([(word, most) for word in set(unwanted)], "word string, n long")
+    dictionary = frequencies.union(added.join(frequencies, "word", "left_anti"))
+    hosts = scratch.write(host_words(parsed.select("host").distinct(), dictionary), "hosts")
+    path_words = F.regexp_extract_all(F.lower("path"), F.lit("([a-z]+)"), F.lit(1))
+    words = join_small(parsed, hosts, "host").select("row", F.concat("host_words", path_words).alias("words"))
+    split = scratch.write(words, "words")
 
     verdicts = F.array(*(F.lit(verdict) for verdict, _ in rules))
     blocked = F.arrays_overlap("words", F.array(*map(F.lit, unwanted)).cast("array<string>"))
     seen = split.select(blocked.cast("int").alias("blocked"), "words")
     texts = seen.agg(F.sum("blocked"), F.sum(1 - F.col("blocked"))).first()
     counted = seen.select("blocked", F.explode("words").alias("word")).groupBy("word")
-    counts = counted.agg(F.sum("blocked").alias("block"), F.sum(1 - F.col("blocked")).alias("allow"))
-    words = counts.orderBy(F.desc(F.col("block") + F.col("allow")), "word").limit(CLASSIFIER_WORDS).collect()
-    block, allow = Counter({w.word: w.block for w in words}), Counter({w.word: w.allow for w in words})
-    known = block.keys() | allow.keys()
-    rest = math.log(allow.total() + len(known) + 1) - math.log(block.total() + len(known) + 1)
-    weights = {word: math.log(block[word] + 1) - math.log(allow[word] + 1) + rest for word in known}
+    counts = scratch.write(counted.agg(F.sum("blocked").alias("block"), F.sum(1 - F.col("blocked")).alias("allow")), "counts")
+    block, allow, known = (n or 0 for n in counts.agg(F.sum("block"), F.sum("allow"), F.count("*")).first())
+    rest = math.log(allow + known + 1) - math.log(block + known + 1)
+    weights = counts.select("word", (F.log(F.col("block") + 1) - F.log(F.col("allow") + 1) + rest).alias("weight"))
     prior = math.log(((texts[0] or 0) + 1) / ((texts[1] or 0) + 1))
-    model = spark.sparkContext.broadcast(weights)
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            odds = [prior + sum(model.value.get(word, 0.0) for word in words) for words in batch.column("words").to_pylist()]
-            yield batch.drop_columns("words").append_column("block_odds", pa.array(odds, pa.float64()))
-
-    judged = split.mapInArrow(weigh, schema.replace("words array<string>", "block_odds double"))
+    odds = join_small(split.select("row", F.explode("words").alias("word")), weights, "word").groupBy("row").agg(F.sum("weight").alias("odds"))
+    judged = parsed.join(odds, "row", "left").withColumn("block_odds", F.coalesce("odds", F.lit(0.0)) + prior)
     own = F.when(F.col("block_odds") > 0, "block").otherwise("allow")
     names = F.array(*(F.lit(rule) for _, rule in rules))
     return judged.select(

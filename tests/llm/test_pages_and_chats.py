@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from isobar.llm.page_text import extract_text, text_blocks
 from isobar.llm.perspectives import rotate_perspectives
 from isobar.llm.url_filter import Segmenter, filter_urls
@@ -60,6 +62,16 @@ def test_url_verdicts(spark):
     assert (found[0].host, found[1].path, found[6].verdict) == ("", "", "block")
 
 
+def test_a_rare_word_speaks_among_very_many(spark):
+    letters = "translate(cast(1000000 + id % 1100 * 100 + x as string), '0123456789', 'abcdefghij')"
+    pages = spark.range(2200).selectExpr("id as page_id", f"concat('http://a.org/', concat_ws('/', transform(sequence(0, 99), x -> {letters}))) as url")
+    pages = pages.union(spark.createDataFrame([(5000, "http://b.org/zzz/casino")], "page_id long, url string"))
+    found = filter_urls(pages, [], {"a": 5}, ("casino",)).where("page_id = 5000").first()
+    known = 110_000 + 4
+    weight = math.log(2) + math.log(2200 * 101 + known + 1) - math.log(3 + known + 1)
+    assert math.isclose(found.block_odds, math.log(2 / 2201) + 3 * weight)
+
+
 def test_names_split_into_likely_words():
     split = Segmenter({"news": 50, "paper": 40, "newspaper": 1, "s": 5}).split
     assert split("newspapers") == ["news", "paper", "s"] and "".join(split("qqnews")) == "qqnews"
