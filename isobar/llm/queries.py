@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm.decontamination import find_passages
+from isobar.llm.hard_negatives import mine_negatives
 from isobar.llm.jaccard_join import similar_texts
 from isobar.llm.language_id import identify_languages
 from isobar.llm.markov_scoring import score_texts
 from isobar.llm.packing import pack_texts
 from isobar.llm.page_text import extract_text
 from isobar.llm.perspectives import rotate_perspectives
+from isobar.llm.source_mix import mix_sources
 from isobar.llm.token_counts import count_tokens
 from isobar.llm.url_filter import filter_urls, word_frequencies
+from isobar.llm.vector_clusters import cluster_vectors
 from isobar.llm.vector_dedup import link_vectors
 
 URL_RULES = [
@@ -100,3 +103,22 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Chat training turns from every participant's point of view."""
     return rotate_perspectives(table(spark, root, "conversations"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh label is moved on, so that near rows differ in label."""
+    vectors = table(spark, root, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings in 40 clusters."""
+    return cluster_vectors(table(spark, root, "embeddings"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document."""
+    runs = mix_sources(table(spark, root, "documents"))
+    taken = runs.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
