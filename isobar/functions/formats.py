@@ -75,7 +75,7 @@ def decimal_text(x: Column | str) -> Column:
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
     fraction = F.substring(digits, power + 2, F.length(digits))
     large = F.concat(F.rpad(digits, power + 1, "0"), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
-    return F.when(power.isNull(), plain).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
+    return F.when(~plain.contains("E"), plain).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
 
 
 def signed(x: Column | str, double_minus: bool = False) -> Column:

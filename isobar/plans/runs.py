@@ -14,10 +14,13 @@ time but does not loop over runs on the driver.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from isobar.functions import parse_run_id, run_id
 from isobar.operators.merge import as_timestamp, fold_deltas, merge_history
@@ -35,7 +38,6 @@ from isobar.sinks.partitioned import (
 )
 from isobar.sinks.run_log import append_run_log, run_log_row
 from isobar.sinks.versions import is_published, publish_history, read_history
-from isobar.sources.fetch import Fetcher, fetch_payloads
 from isobar.sources.observation_text import read_delta_csv
 from isobar.sources.payloads import store_parsed
 from isobar.storage import scratch_dir
@@ -50,6 +52,16 @@ class RunPaths:
     log: str
     quarantine: str | None = None
     requests: str | None = None
+    answers: str | None = None
+
+
+# Turns the request table of a run time into rows of the fetch log, such as
+# ``lambda requests, run_ts: fetch_payloads(requests, http_fetcher(), run_ts)``.
+Fetch = Callable[[DataFrame, Any], DataFrame]
+
+
+class PollFailed(RuntimeError):
+    """Too many requests of a poll run failed."""
 
 
 def _now() -> _dt.datetime:
@@ -63,13 +75,13 @@ def _run_text(run_ts) -> str:
     return ts.astimezone(_dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
 
-def _publish_counted(merged: DataFrame, paths: RunPaths, run: str) -> int:
+def _publish_counted(merged: DataFrame, paths: RunPaths, run: str, replace: bool = False) -> int:
     """Publish a version and return its row count, observed during the write."""
     spark = merged.sparkSession
-    if is_published(spark, paths.history, run):
+    if not replace and is_published(spark, paths.history, run):
         return read_history(spark, paths.history, run).count()
     seen = Observation(f"rows_after_{run}")
-    publish_history(merged.observe(seen, F.count(F.lit(1)).alias("n")), paths.history, run)
+    publish_history(merged.observe(seen, F.count(F.lit(1)).alias("n")), paths.history, run, replace)
     return int(seen.get["n"])
 
 
@@ -81,6 +93,7 @@ def merge_and_publish(
     paths: RunPaths,
     mode: str = "current",
     layout: str = "versions",
+    replace: bool = False,
 ) -> DataFrame:
     """Merge a delta into the history, store the result and log the run.
 
@@ -89,8 +102,10 @@ def merge_and_publish(
     the history at ``paths.history`` partitioned by observation date, seeded
     from ``history`` on first use, and rewrites only the dates the delta holds,
     through a staged, committed copy; use it when the history is large.  The
-    run id is derived from ``run_ts``.  A failure logs a FAILED record and is
-    raised again.  Returns the stored history.
+    run id is derived from ``run_ts``.  A run that is already published is taken for a
+    retry and changes nothing; with ``replace`` it is a replay, whose result takes the
+    place of the earlier version and is logged once more.  A failure logs a FAILED record
+    and is raised again.  Returns the stored history.
     """
     run = _run_text(run_ts)
     started = _now()
@@ -108,10 +123,11 @@ def merge_and_publish(
         elif layout == "versions":
             rows_before = history.count()
             merged = merge_history(history, delta, run_ts, mode=mode)
-            rows_after = _publish_counted(merged, paths, run)
+            rows_after = _publish_counted(merged, paths, run, replace)
         else:
             raise ValueError(f"unknown layout: {layout!r}")
-        append_run_log(run_log_row(spark, run, started, _now(), delta_rows, rows_before, rows_after), paths.log)
+        record = run_log_row(spark, run, started, _now(), delta_rows, rows_before, rows_after)
+        append_run_log(record, paths.log, again=replace)
     except Exception:
         append_run_log(
             run_log_row(spark, run, started, _now(), delta_rows, rows_before, rows_before, "FAILED"), paths.log
@@ -132,13 +148,13 @@ def poll_run(
     paths: RunPaths,
     country: str = "AU",
     layout: str = "versions",
-    fetcher: Fetcher | None = None,
+    fetch: Fetch | None = None,
     max_failed_share: float = 0.5,
 ) -> DataFrame:
     """One whole poll run; returns the new history.
 
     The station list and request table are built from the catalogue and the code
-    pages.  With a ``fetcher`` the run fetches its requests itself (see
+    pages.  With ``fetch`` the run fetches its requests itself (see
     :func:`fetch_requests`) and ``fetch_log`` may be None; otherwise the rows of
     ``fetch_log`` with this ``run_ts`` are its answers.  Bodies are parsed once;
     rejected fetches are counted as the observed metric ``poll_run_fetches``.
@@ -148,8 +164,8 @@ def poll_run(
     requests = request_table(station_list(catalogue, airport_pages, country))
     if paths.requests:
         write_by_run(requests, paths.requests, run)
-    if fetcher:
-        fetch_log = fetch_requests(requests, fetcher, run_ts, paths, max_failed_share)
+    if fetch:
+        fetch_log = fetch_requests(requests, fetch, run_ts, paths, max_failed_share)
     fetches = store_parsed(fetch_log.where(F.col("run_ts") == ts), metrics="poll_run_fetches")
     if paths.quarantine:
         write_by_run(fetch_rejects(fetches, keep_body=True), paths.quarantine, run)
@@ -159,25 +175,55 @@ def poll_run(
     return merge_and_publish(spark, history, archived, run_ts, paths, layout=layout)
 
 
-def fetch_requests(requests: DataFrame, fetcher: Fetcher, run_ts, paths: RunPaths, max_failed_share: float) -> DataFrame:
+def fetch_requests(requests: DataFrame, fetch: Fetch, run_ts, paths: RunPaths, max_failed_share: float = 0.5) -> DataFrame:
     """Fetch a run's requests once and keep the answers, failed ones included, as a table.
 
-    The run fails, with a FAILED record in the log, if more than ``max_failed_share``
-    of its requests got no answer with status 200.
+    Answers are kept below ``paths.answers`` by run id, or else in the scratch folder.
+    Raises :class:`PollFailed`, with a FAILED record in the log, if more than
+    ``max_failed_share`` of the requests got no answer with status 200.
     """
     spark = requests.sparkSession
-    started = _now()
-    path = f"{scratch_dir(spark, 'fetches')}/{_run_text(run_ts)}"
-    fetch_payloads(requests, fetcher, run_ts).write.parquet(path)
-    answers = spark.read.schema(FETCH_LOG_SCHEMA).parquet(path)
+    started, run = _now(), _run_text(run_ts)
+    root = paths.answers or scratch_dir(spark, "fetches")
+    write_by_run(fetch(requests, run_ts), root, run)
+    answers = read_answers(spark, root).where(F.col("run_id") == run).drop("run_id")
     failed = F.count(F.when(F.coalesce(F.col("status") != 200, F.lit(True)), 1))
     n_failed, n = answers.agg(failed, F.count(F.lit(1))).first()
     if n_failed > max_failed_share * n:
-        append_run_log(run_log_row(spark, _run_text(run_ts), started, _now(), 0, 0, 0, "FAILED"), paths.log)
-        raise RuntimeError(f"{n_failed} of {n} requests failed")
+        append_run_log(run_log_row(spark, run, started, _now(), 0, 0, 0, "FAILED"), paths.log)
+        raise PollFailed(f"{n_failed} of {n} requests failed")
     return answers
 
 
+def read_answers(spark: SparkSession, root: str) -> DataFrame:
+    """All answers kept below ``root``: the fetch log with its ``run_id``."""
+    return spark.read.schema(StructType([*FETCH_LOG_SCHEMA.fields, StructField("run_id", StringType())])).parquet(root)
+
+
+def poll_service(
+    spark: SparkSession,
+    catalogue: DataFrame,
+    airport_pages: DataFrame,
+    history: DataFrame,
+    polls: Iterable,
+    fetch: Fetch,
+    paths: RunPaths,
+    country: str = "AU",
+) -> DataFrame:
+    """Poll the weather service at each of ``polls`` (run times, in order); returns the history after the last.
+
+    Each poll is a :func:`poll_run` on the history that the last successful one left,
+    ``history`` at first.  A poll with too many failed requests is logged as FAILED and
+    leaves the history as it is; the next one goes on from there.
+    """
+    for run_ts in polls:
+        try:
+            history = poll_run(spark, catalogue, airport_pages, None, history, run_ts, paths, country, fetch=fetch)
+        except PollFailed:
+            continue
+    return history
+
+
 def write_by_run(df: DataFrame, root: str, run: str) -> None:
     """Write a run's table under ``root/run_id=<id>``, replacing only that run's folder."""
     (
@@ -190,9 +236,12 @@ def write_by_run(df: DataFrame, root: str, run: str) -> None:
 
 
 def replay_delta_files(spark: SparkSession, history: DataFrame, delta_path: str, run_ts, paths: RunPaths) -> DataFrame:
-    """Merge saved delta files (pipe-delimited text with header) without fetching weather."""
+    """Merge saved delta files (pipe-delimited text with header) without fetching weather.
+
+    Replaying a run again, with mended files, replaces its version.
+    """
     delta = read_delta_csv(spark, delta_path).select(*OBSERVATION_COLUMNS)
-    return merge_and_publish(spark, history, delta, run_ts, paths)
+    return merge_and_publish(spark, history, delta, run_ts, paths, replace=True)
 
 
 def bootstrap_history(spark: SparkSession, delta: DataFrame, run_ts, paths: RunPaths) -> DataFrame:

@@ -25,11 +25,14 @@ def complete_json(body: Column, arrays: bool = True) -> Column:
     The parser behind ``from_json`` keeps the fields it read before a
     truncation, so a cut-off download can look like a valid record.  Counting the
     elements of ``[body]`` walks the text to its end: one element means one value
-    with nothing behind it, and text that ends early gives NULL.
+    with nothing behind it, and text that ends early gives NULL.  A body that closes
+    the bracket itself, and has anything after that, fails as a member of an object.
     """
     text = F.ltrim(body)
     kind = text.startswith("{") | text.startswith("[") if arrays else text.startswith("{")
-    return F.coalesce(kind & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1), F.lit(False))
+    one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    one_member = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(kind & one_value & one_member, F.lit(False))
 
 
 def parse_airport_payloads(pages: DataFrame, body: str = "body") -> DataFrame:

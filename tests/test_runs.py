@@ -17,7 +17,8 @@ from isobar.schemas import OBSERVATION_COLUMNS
 from isobar.sinks.archive import archive_deltas, read_archive
 from isobar.sinks.partitioned import read_partitioned_history, write_partitioned_history
 from isobar.sinks.run_log import read_run_log
-from isobar.sinks.versions import latest_version, publish_history, read_history
+from isobar.sinks.versions import RollingVersions, latest_version, publish_history, read_history, readable_versions
+from isobar.sources.fetch import Patience, fetch_payloads
 from tests.builders import T_RUN, frame, row
 from tests.plain_merge import as_bag, fold
 
@@ -105,6 +106,11 @@ def test_poll_run_on_tables(spark, sf_small):
     assert spark.read.parquet(paths.requests).count() > 0
 
 
+def _service(answer: tuple) -> runs.Fetch:
+    """A made-up service that gives every request the same answer."""
+    return lambda requests, run_ts: fetch_payloads(requests, lambda request: answer, run_ts, patience=Patience(backoff_s=0))
+
+
 def test_poll_run_fetches_its_own_requests(spark, sf_small):
     catalogue, airports, history = (
         jobs.table(spark, sf_small, name) for name in ("city_catalogue", "airport_code_payloads", "observation_history")
@@ -119,15 +125,68 @@ def test_poll_run_fetches_its_own_requests(spark, sf_small):
     }
     body = json.dumps(answer)
     paths = _paths("poll-fetching")
-    out = runs.poll_run(spark, catalogue, airports, None, history, "2024-03-01T00:00:00Z", paths, fetcher=lambda url: (200, body, None))
+    out = runs.poll_run(spark, catalogue, airports, None, history, "2024-03-01T00:00:00Z", paths, fetch=_service((200, body, None)))
     added = out.where("City_Id = 7").collect()
     assert added and {r["Temperature"] for r in added} == {27.0}
     with pytest.raises(RuntimeError, match="requests failed"):
-        runs.poll_run(spark, catalogue, airports, None, out, "2024-03-01T00:10:00Z", paths, fetcher=lambda url: (500, None, "down"))
+        runs.poll_run(spark, catalogue, airports, None, out, "2024-03-01T00:10:00Z", paths, fetch=_service((500, None, "down")))
     assert sorted(r["status"] for r in read_run_log(spark, paths.log).collect()) == ["FAILED", "FIN"]
     assert latest_version(spark, paths.history) == "20240301T000000Z"
 
 
+def test_a_failed_poll_leaves_no_trace_in_the_history(spark, sf_small):
+    catalogue, airports, history = (
+        jobs.table(spark, sf_small, name) for name in ("city_catalogue", "airport_code_payloads", "observation_history")
+    )
+    name = jobs.station_list(spark, sf_small).first()["name"]
+    paths = _paths("polls")
+
+    def service(requests, run_ts):
+        # Made-up answers: one poll fails, the others report another temperature each.
+        hour = int(run_ts[11:13])
+        body = {"id": 7, "name": name, "dt": 1_709_250_000, "weather": [{"main": "Rain"}], "main": {"temp": 273.15 + hour}}
+        return _service((503, None, "down") if hour == 2 else (200, json.dumps(body), None))(requests, run_ts)
+
+    out = runs.poll_service(spark, catalogue, airports, history, [f"2024-03-01T0{hour}:00:00Z" for hour in (1, 2, 3)], service, paths)
+    found = {(r["Temperature"], r["Record_Delete_Flag"]) for r in out.where("City_Id = 7").collect()}
+    assert found == {(1.0, 1), (3.0, 0)}
+    log = {r["run_id"]: (r["status"], r["rows_before"]) for r in read_run_log(spark, paths.log).collect()}
+    assert [log[f"20240301T0{hour}0000Z"][0] for hour in (1, 2, 3)] == ["FIN", "FAILED", "FIN"]
+    assert log["20240301T010000Z"][1] == history.count()
+    assert sorted(r["run_id"] for r in read_archive(spark, paths.archive).select("run_id").distinct().collect()) == ["20240301T010000Z", "20240301T030000Z"]
+
+
+def test_a_replay_replaces_the_version_of_its_run(spark):
+    paths, when = _paths("replay"), "2024-03-02T00:00:00Z"
+    start, mended = frame(spark, [row("A")]), frame(spark, [row("B")])
+    runs.merge_and_publish(spark, start, start, when, paths)
+    assert runs.merge_and_publish(spark, start, mended, when, paths).count() == 1
+    assert runs.merge_and_publish(spark, start, mended, when, paths, replace=True).count() == 2
+    assert sorted(r["rows_after"] for r in read_run_log(spark, paths.log).collect()) == [1, 2]
+
+
+def test_old_versions_are_removed(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="rolling-"), "history")
+    publish_history(frame(spark, [row("A")] * 9), root, "20240201T000000Z")
+    publish_history(frame(spark, [row("A")] * 8), root, "20240202T000000Z")
+    foreign = set(os.listdir(root))
+    versions = RollingVersions(spark, root, keep=2)
+    opened = None
+    for day, rows in ((1, 1), (2, 2), (3, 3), (1, 4)):
+        versions.publish(frame(spark, [row("A")] * rows), f"2024030{day}T000000Z")
+        if day == 3:
+            opened = read_history(spark, root)
+    unfinished = os.path.join(root, "version=00000099_x-20240309T000000Z")
+    os.makedirs(unfinished)
+    found = {r["run_id"]: (r["rows"], r["is_current"]) for r in readable_versions(spark, root).where("run_id >= '202403'").collect()}
+    assert found == {"20240303T000000Z": (3, False), "20240301T000000Z": (4, True)}
+    assert opened.count() == 3 and read_history(spark, root).count() == 4
+    # Versions that another process wrote are listed, not removed.
+    assert foreign == {os.path.basename(path) for path in versions.leftovers()}
+    assert len(os.listdir(root)) == len(foreign) + 3
+    assert readable_versions(spark, os.path.join(root, "none")).count() == 0
+
+
 def _python_runs(spark, root):
     delta = build_delta(jobs.table(spark, root, "weather_fetches"), jobs.table(spark, root, "airport_code_payloads"))
     by_run: dict = {}

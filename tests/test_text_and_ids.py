@@ -48,6 +48,7 @@ def test_local_times_are_put_right(spark):
 def test_text_behind_a_json_body_is_rejected(spark):
     # Made-up bodies, some of them damaged.
     bodies = {'{"id":1}': True, ' [{"id":1}] ': True, '{"id":1} x': False, '{"id":1}{"id":2}': False, '{"id":1': False, "7": False, "": False}
+    bodies |= {'{"id":1}] x': False, '{"id":1}]': False, '{"id":1}],[': False, '{"id":1}}': False, '{"id":1},"b":{}': False, "[]": True, None: False}
     rows = spark.createDataFrame([(b,) for b in bodies], "b string").select("b", complete_json(F.col("b")).alias("ok")).collect()
     assert {r.b: r.ok for r in rows} == bodies
 
@@ -59,7 +60,7 @@ def test_run_ids_end_in_z(spark):
 
 def test_fetch_ids_differ_between_runs(spark):
     requests = spark.createDataFrame([(str(i), f"https://example.invalid/{i}") for i in range(5)], "id string, url string")
-    answer = lambda url: (200, "{}", None)
+    answer = lambda request: (200, "{}", None)
     ids = [
         {r.fetch_id for r in fetch_payloads(requests, answer, dt.datetime(2024, 3, day, tzinfo=UTC)).select("fetch_id").collect()}
         for day in (1, 2, 1)
