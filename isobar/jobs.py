@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar import functions as fx
-from isobar.operators import analytics, history, merge, observations, quality, stations
+from isobar.operators import analytics, forecast, history, merge, nearby, observations, quality, series, stations
 from isobar.plans import runs
 from isobar.schemas import OBSERVATION_COLUMNS
 from isobar.sinks import csv_export, partitioned, versions
@@ -30,6 +30,10 @@ REPLAY_RUN_TS = "2024-03-02T00:00:00Z"
 POLL_RUN_TS = "2024-03-01T00:00:00Z"
 # Point in time of the as-of view job.
 AS_OF_TS = "2024-02-27T12:00:00Z"
+# Span of the hourly series, both ends included.
+SERIES_SPAN = ("2024-02-23T00:00:00Z", "2024-03-01T00:00:00Z")
+# The day whose temperatures are forecast, from its start until before its end.
+FORECAST_DAY = ("2024-02-29T00:00:00Z", "2024-03-01T00:00:00Z")
 # Country whose stations are tracked.
 COUNTRY = "AU"
 # Zone of the times in delta files of the old collector.
@@ -596,3 +600,26 @@ def run_log_continuity(spark: SparkSession, root: str) -> DataFrame:
 def run_log_summary(spark: SparkSession, root: str) -> DataFrame:
     """Summary of past runs by status."""
     return analytics.run_log_summary(run_log_parse(spark, root))
+
+
+# ---- series, neighbours and forecasts ---------------------------------------
+
+
+def hourly_city_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's temperature at every full hour, carried on from its last reading."""
+    return series.hourly_series(table(spark, root, "observation_history"), *SERIES_SPAN)
+
+
+def station_silence(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's longest stretch of poll runs without a usable reading."""
+    return series.longest_silence(request_urls(spark, root), table(spark, root, "weather_fetches"))
+
+
+def town_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Current weather of every town, from the nearest city that has readings."""
+    return nearby.town_weather(table(spark, root, "city_catalogue"), table(spark, root, "observation_history"), COUNTRY)
+
+
+def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Temperatures of the forecast day, from what every city and all cities did before."""
+    return forecast.forecast_temperatures(table(spark, root, "observation_history"), *FORECAST_DAY)
