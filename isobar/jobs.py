@@ -18,7 +18,7 @@ from isobar import functions as fx
 from isobar.operators import analytics, forecast, history, merge, nearby, observations, quality, series, stations
 from isobar.plans import runs
 from isobar.schemas import OBSERVATION_COLUMNS
-from isobar.sinks import csv_export, partitioned, versions
+from isobar.sinks import csv_export, partitioned, summaries, versions
 from isobar.sinks.archive import archive_deltas, read_archive
 from isobar.sinks.run_log import read_run_log
 from isobar.sources import observation_text, payloads, run_log
@@ -53,6 +53,7 @@ def _paths(spark: SparkSession, label: str) -> runs.RunPaths:
         log=f"{base}/run_log",
         quarantine=f"{base}/quarantine",
         requests=f"{base}/requests",
+        withdrawn=f"{base}/withdrawn",
     )
 
 
@@ -376,6 +377,22 @@ def history_replay_all(spark: SparkSession, root: str) -> DataFrame:
     return runs.replay_saved_runs(spark, hist, lines, _paths(spark, "replay-all"))
 
 
+def history_growth_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each saved delta run adds to the history, by merge action."""
+    lines = observation_text.type_delta_lines(table(spark, root, "delta_files"))
+    return runs.growth_by_run(table(spark, root, "observation_history"), lines)
+
+
+def history_run_withdrawal(spark: SparkSession, root: str) -> DataFrame:
+    """The replayed history without the saved run that has the most lines, as if it had never been merged."""
+    paths, hist = _paths(spark, "withdrawal"), table(spark, root, "observation_history")
+    lines = observation_text.type_delta_lines(table(spark, root, "delta_files"))
+    replayed = runs.replay_saved_runs(spark, hist, lines, paths)
+    sizes = runs.saved_deltas(lines).groupBy("run_key").count()
+    largest = sizes.orderBy(F.desc("count"), "run_key").first()
+    return runs.withdraw_run(spark, hist, lines, replayed, largest["run_key"], paths) if largest else replayed
+
+
 def weather_poll_run(spark: SparkSession, root: str) -> DataFrame:
     """One whole poll run at the job's run time; returns the new history."""
     return runs.poll_run(
@@ -623,3 +640,16 @@ def town_weather(spark: SparkSession, root: str) -> DataFrame:
 def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Temperatures of the forecast day, from what every city and all cities did before."""
     return forecast.forecast_temperatures(table(spark, root, "observation_history"), *FORECAST_DAY)
+
+
+def sensor_neighbour_check(spark: SparkSession, root: str) -> DataFrame:
+    """How each city's fresh hourly temperatures differ from those of the nearest cities."""
+    fresh = hourly_city_series(spark, root).where(F.col("age_s") < series.HOUR)
+    return nearby.neighbour_check(table(spark, root, "observation_history"), fresh)
+
+
+def distinct_readings_by_span(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct readings over the last hour, the last day and all runs, from one stored summary per run."""
+    path = f"{scratch_dir(spark, 'summaries')}/runs"
+    summaries.store_summaries(table(spark, root, "weather_fetches"), path)
+    return summaries.distinct_by_span(spark, path)

@@ -63,7 +63,7 @@ def as_timestamp(value) -> Column:
     return F.lit(str(value)).cast("timestamp")
 
 
-def _key_present(keys) -> Column:
+def key_present(keys) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
@@ -141,7 +141,7 @@ def merge_actions(
     exactly twice (untouched rows, touched rows) however many branches use them.
     """
     ts = as_timestamp(run_ts)
-    key_ok = _key_present(keys)
+    key_ok = key_present(keys)
     tracked = list(tracked)
     h = history.select(*columns)
     d = delta.select(*columns)
@@ -243,7 +243,7 @@ def merge_pairwise(
     ``current`` mode.
     """
     ts = as_timestamp(run_ts)
-    key_ok = _key_present(keys)
+    key_ok = key_present(keys)
     d = delta.select(*columns)
     dkeys = d.where(key_ok).select(*keys).distinct().withColumn("_touched", F.lit(True))
     marked = join_small(history.select(*columns), dkeys, list(keys), "left", max_broadcast_keys)
@@ -290,10 +290,11 @@ def merge_pairwise(
 
 @dataclass(frozen=True)
 class SequenceMerge:
-    """Result of :func:`fold_deltas`: the final history, and rows added per delta."""
+    """Result of :func:`fold_deltas`: the final history, and rows added per delta, in all and by merge action."""
 
     history: DataFrame
     added: DataFrame
+    growth: DataFrame
 
 
 def fold_deltas(
@@ -332,8 +333,9 @@ def fold_deltas(
 
     ``added`` has one row per delta with rows: ``order``, ``delta_rows`` and
     ``rows_added`` (a merge never removes rows, so the history grows by these).
+    ``growth`` splits these by action: ``order``, ``inserted`` and ``new_versions``.
     """
-    key_ok = _key_present(keys)
+    key_ok = key_present(keys)
     tracked = list(tracked)
     keys = list(keys)
     d = deltas.select(*columns, F.col(order).alias("_seq"), F.col(run_ts).alias("_ts"))
@@ -409,7 +411,19 @@ def fold_deltas(
         "delta_rows",
         (F.col("_null_rows") + F.coalesce(F.col("_opened"), F.lit(0))).alias("rows_added"),
     )
-    return SequenceMerge(history=merged, added=added)
+
+    # A delta corrects a key if the one before it, or the history, left a live row there.
+    held = ranked.join(islands.join(inherited, [*keys, "_t", "_island"], "left"), [*keys, "_t", "_island"])
+    left_live = held.where(F.col("_inherited") | (F.col("_live_rank") <= F.col("_rank"))).select(*keys, (F.col("_rank") + 1).alias("_rank"))
+    live_before = left_live.unionByName(touched.select(*keys, F.lit(1).alias("_rank"))).distinct()
+    corrected = created.join(live_before.withColumn("_live", F.lit(True)), [*keys, "_rank"], "left").groupBy("_seq")
+    corrected = corrected.agg(F.count("_live").alias("_new"), F.count(F.when(F.col("_live").isNull(), 1)).alias("_first"))
+    growth = totals.join(corrected, "_seq", "left").select(
+        F.col("_seq").alias(order),
+        (F.col("_null_rows") + F.coalesce("_first", F.lit(0))).alias("inserted"),
+        F.coalesce("_new", F.lit(0)).cast("long").alias("new_versions"),
+    )
+    return SequenceMerge(history=merged, added=added, growth=growth)
 
 
 def merge_sequence(
@@ -448,7 +462,7 @@ def tracked_comparison(history: DataFrame, delta_lines: DataFrame, keys=KEY_COLU
     lines yields m times n rows.
     """
     keys = list(keys)
-    d = delta_lines.where(_key_present(keys)).select(
+    d = delta_lines.where(key_present(keys)).select(
         "delta_name", "line_no", *keys, *[F.col(c).alias(f"d_{c}") for c in tracked]
     )
     # Only history rows of keys the lines hold can pair; they are picked map-side

@@ -111,3 +111,29 @@ def town_weather(catalogue: DataFrame, history: DataFrame, country: str = "AU")
     best = nearest(places, sources).groupBy("point").agg(F.min(F.struct("distance_km", "source")).alias("best"))
     best = best.select("point.lat", "point.lon", "best.distance_km", "best.source.*")
     return towns.join(best, ["lat", "lon"], "left").select("id", "name", "lat", "lon", "distance_km", "City_Id", "Source_Date_Time", "Temperature")
+
+
+def neighbour_check(history: DataFrame, hourly: DataFrame, neighbours: int = 5) -> DataFrame:
+    """How far each city's hourly temperatures are from those of its nearest cities.
+
+    ``hourly`` has ``City_Id, hour, Temperature``.  A city's difference in an hour is its
+    temperature less the median of its neighbours'; these are the nearest
+    ``neighbours`` cities and all within 1 m of the last of them.  Returns ``City_Id, hours,
+    bias`` (mean difference) and ``worst`` (the greatest, by size).  Cities without a
+    position or a temperature take no part.
+    """
+    place = F.min(F.struct("Coordinates", "lat", "lon")).alias("place")
+    cities = city_positions(history).groupBy("City_Id").agg(place).join(hourly.select("City_Id").distinct(), "City_Id", "left_semi")
+    work_root(history.sparkSession)
+    cities = cities.select("City_Id", "place.lat", "place.lon").checkpoint()
+    # Every city is its own nearest one, so one more is asked for.
+    pairs = nearest(
+        cities.select(F.col("City_Id").alias("point"), "lat", "lon"), cities.select(F.col("City_Id").alias("source"), "lat", "lon"), neighbours + 1, 0.001
+    )
+    pairs = pairs.where("point <> source").select(F.col("point").alias("City_Id"), F.col("source").alias("neighbour"))
+    around = join_small(hourly.select(F.col("City_Id").alias("neighbour"), "hour", F.col("Temperature").alias("_near")), pairs, "neighbour")
+    around = around.groupBy("City_Id", "hour").agg(F.median("_near").alias("_median"))
+    difference = F.col("Temperature") - F.col("_median")
+    return hourly.join(around, ["City_Id", "hour"]).groupBy("City_Id").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg(difference).alias("bias"), F.max(F.abs(difference)).alias("worst")
+    )

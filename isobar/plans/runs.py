@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from isobar.functions import parse_run_id, run_id
-from isobar.operators.merge import as_timestamp, fold_deltas, merge_history
+from isobar.operators.joins import join_small
+from isobar.operators.merge import as_timestamp, fold_deltas, key_present, merge_history
 from isobar.operators.observations import build_delta
 from isobar.operators.quality import fetch_rejects
 from isobar.operators.stations import request_table, station_list
-from isobar.schemas import FETCH_LOG_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RUN_LOG_SCHEMA
+from isobar.schemas import FETCH_LOG_SCHEMA, KEY_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RUN_LOG_SCHEMA
 from isobar.sinks.archive import archive_deltas, read_archive
 from isobar.sinks.partitioned import (
     PARTITION,
@@ -40,7 +41,7 @@ from isobar.sinks.run_log import append_run_log, run_log_row
 from isobar.sinks.versions import is_published, publish_history, read_history
 from isobar.sources.observation_text import read_delta_csv
 from isobar.sources.payloads import store_parsed
-from isobar.storage import scratch_dir
+from isobar.storage import exists, scratch_dir, work_root
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,7 @@ class RunPaths:
     quarantine: str | None = None
     requests: str | None = None
     answers: str | None = None
+    withdrawn: str | None = None
 
 
 # Turns the request table of a run time into rows of the fetch log, such as
@@ -337,9 +339,57 @@ def replay_saved_runs(spark: SparkSession, history: DataFrame, delta_lines: Data
     """Replay every saved delta run in run-id order, one merge per run id.
 
     The run id is the first 16 characters of the file name; all files of a run
-    form one delta, stamped with the run id's time.
+    form one delta, stamped with the run id's time.  Withdrawn runs are left out.
     """
-    rid = F.substring("delta_name", 1, 16)
-    deltas = delta_lines.select(*OBSERVATION_COLUMNS, rid.alias("run_key"), parse_run_id(rid).alias("run_ts"))
+    deltas = saved_deltas(delta_lines)
+    if paths.withdrawn and exists(spark, paths.withdrawn):
+        deltas = join_small(deltas, spark.read.schema("run_key string").parquet(paths.withdrawn).distinct(), "run_key", "left_anti")
     runs = deltas.select("run_key", "run_ts").distinct()
     return fold_runs(spark, history, deltas, runs, paths, order="run_key")
+
+
+def saved_deltas(delta_lines: DataFrame) -> DataFrame:
+    """Typed lines of saved delta files with the run id (``run_key``) and run time of their file."""
+    rid = F.substring("delta_name", 1, 16)
+    return delta_lines.select(*OBSERVATION_COLUMNS, rid.alias("run_key"), parse_run_id(rid).alias("run_ts"))
+
+
+def growth_by_run(history: DataFrame, delta_lines: DataFrame) -> DataFrame:
+    """Rows that each saved run adds to the history when all are replayed in order.
+
+    Returns ``run_id, inserted`` (under keys without a live row), ``new_versions``
+    (corrections of live readings) and ``rows_added``, their sum.
+    """
+    growth = fold_deltas(history, saved_deltas(delta_lines), "run_key", "run_ts", materialize=True).growth
+    added = (F.col("inserted") + F.col("new_versions")).alias("rows_added")
+    return growth.select(F.col("run_key").alias("run_id"), "inserted", "new_versions", added)
+
+
+def withdraw_run(spark: SparkSession, history: DataFrame, delta_lines: DataFrame, replayed: DataFrame, run: str, paths: RunPaths) -> DataFrame:
+    """Take run ``run`` out of the history, as if it had never been merged; returns the repaired history.
+
+    ``replayed`` is the history to repair, ``history`` the one from before the saved
+    runs and ``delta_lines`` their typed lines.  Only readings that the run holds are
+    replayed, without it; all other rows stay as they are.  Rows without a whole key never
+    meet others, so those of the run are the only ones to go.  The result is published as
+    a new version of the last run, and later replays with these ``paths`` leave the run out.
+    """
+    deltas = saved_deltas(delta_lines).withColumn("_whole", key_present(KEY_COLUMNS))
+    faulty = deltas.where(F.col("run_key") == run)
+    keys = faulty.where("_whole").select(*KEY_COLUMNS).distinct().withColumn("_held", F.lit(True))
+    work_root(spark)
+    keys = keys.checkpoint()
+
+    def held(rows: DataFrame) -> DataFrame:
+        return join_small(rows, keys.drop("_held"), list(KEY_COLUMNS), "left_semi")
+
+    others = join_small(replayed, keys, list(KEY_COLUMNS), "left").where("_held is null").select(*OBSERVATION_COLUMNS)
+    # Equal rows without a whole key may come from several runs; only as many go as the run brought.
+    loose = faulty.where(~F.col("_whole")).select(*OBSERVATION_COLUMNS)
+    others = others.where(key_present(KEY_COLUMNS)).unionByName(others.where(~key_present(KEY_COLUMNS)).exceptAll(loose))
+    again = fold_deltas(held(history), held(deltas.where(F.col("run_key") != run)), "run_key", "run_ts", materialize=True).history
+    last = deltas.where(F.col("run_key") != run).agg(F.max("run_key")).first()[0] or run
+    publish_history(others.unionByName(again), paths.history, last, replace=True)
+    if paths.withdrawn:
+        spark.createDataFrame([(run,)], "run_key string").write.mode("append").parquet(paths.withdrawn)
+    return read_history(spark, paths.history, last)

@@ -214,3 +214,31 @@ SELECT run_ts, responses, CASE WHEN previous IS NOT NULL THEN stale END AS stale
   CASE WHEN previous IS NOT NULL AND responses > 0 THEN stale / responses END AS stale_share
 FROM n
 """
+
+REQUEST_FAILURE_STREAKS_SQL = f"""
+WITH f AS (SELECT DISTINCT fetch_id, city_id, run_ts FROM weather_fetches),
+failed AS (SELECT fetch_id, reason FROM ({FETCH_REJECTS_SQL}) WHERE reason <> 'no_conditions'),
+runs AS (
+  SELECT city_id, run_ts, count(*) = count(reason) AS all_failed, list(DISTINCT reason) AS reasons,
+    row_number() OVER (PARTITION BY city_id ORDER BY run_ts) AS n
+  FROM f LEFT JOIN failed USING (fetch_id) GROUP BY city_id, run_ts
+),
+stretches AS (
+  SELECT city_id, reason, run_ts, n - row_number() OVER (PARTITION BY city_id, reason ORDER BY n) AS stretch
+  FROM (SELECT city_id, run_ts, n, unnest(reasons) AS reason FROM runs WHERE all_failed) WHERE reason IS NOT NULL
+)
+SELECT city_id, reason, count(*) AS failed_runs, min(run_ts) AS failed_from, max(run_ts) AS failed_to
+FROM stretches GROUP BY city_id, reason, stretch
+QUALIFY row_number() OVER (PARTITION BY city_id, reason ORDER BY count(*) DESC, min(run_ts)) = 1
+"""
+
+# Exact counts of the readings up to each run, over an hour, a day and all time.
+DISTINCT_READINGS_SQL = f"""
+WITH runs AS (SELECT DISTINCT run_ts FROM weather_fetches),
+r AS (SELECT DISTINCT run_ts, id, dt FROM ({WEATHER_PAYLOAD_PARSE_SQL}) WHERE id IS NOT NULL AND dt IS NOT NULL)
+SELECT runs.run_ts,
+  count(DISTINCT (id, dt)) FILTER (WHERE r.run_ts > runs.run_ts - INTERVAL 1 HOUR) AS hour_n,
+  count(DISTINCT (id, dt)) FILTER (WHERE r.run_ts > runs.run_ts - INTERVAL 24 HOUR) AS day_n,
+  count(DISTINCT (id, dt)) FILTER (WHERE id IS NOT NULL) AS total_n
+FROM runs LEFT JOIN r ON r.run_ts <= runs.run_ts GROUP BY runs.run_ts
+"""

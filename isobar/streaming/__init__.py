@@ -1,5 +1,6 @@
 """Structured Streaming jobs over a landing area of fetch-log files."""
 
+from isobar.streaming.failures import failure_streaks, read_failure_streaks
 from isobar.streaming.ingest import (
     ingest_fetches,
     latest_readings,
@@ -8,4 +9,12 @@ from isobar.streaming.ingest import (
     reject_counts,
 )
 
-__all__ = ["ingest_fetches", "latest_readings", "read_ingested", "read_landing", "reject_counts"]
+__all__ = [
+    "failure_streaks",
+    "ingest_fetches",
+    "latest_readings",
+    "read_failure_streaks",
+    "read_ingested",
+    "read_landing",
+    "reject_counts",
+]

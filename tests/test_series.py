@@ -13,9 +13,10 @@ from isobar import jobs
 from isobar.operators import nearby, series_sql, stations_sql
 from isobar.operators.forecast import forecast_temperatures
 from isobar.operators.series import live_readings
+from isobar.sinks.summaries import distinct_by_span, store_summaries
 from isobar.sources import payloads_sql
 from tests.builders import frame, row
-from tests.oracle import bag_diff
+from tests.oracle import bag_diff, duck, duck_rows, spark_rows
 
 SILENCE_SQL = series_sql.STATION_SILENCE_SQL.format(requests=stations_sql.REQUEST_URLS_SQL, flat=payloads_sql.WEATHER_FLATTEN_SQL)
 
@@ -77,6 +78,53 @@ def test_town_weather(spark, data_dir, tables):
         assert (r.City_Id, r.Source_Date_Time, r.Temperature) in near
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
+def test_sensor_neighbour_check(spark, data_dir, tables):
+    root = os.path.join(data_dir, tables)
+    series = {(r.City_Id, r.hour): r.Temperature for r in jobs.hourly_city_series(spark, root).where("age_s < 3600").collect()}
+    texts: dict = {}
+    for r in jobs.latest_reading_per_station(spark, root).where("Coordinates rlike '^[-0-9.]+,[-0-9.]+$'").collect():
+        texts[r.City_Id] = min(r.Coordinates, texts.get(r.City_Id, r.Coordinates))
+    cities = sorted(c for c in texts if any(key[0] == c for key in series))
+    places = [tuple(map(float, texts[c].split(","))) for c in cities]
+    differences: dict = {}
+    for city, distances in zip(cities, kilometres(places, places)):
+        others = [(d, c) for d, c in zip(distances, cities) if c != city]
+        limit = sorted(others)[min(4, len(others) - 1)][0] + 0.001
+        near = [c for d, c in others if d <= limit]
+        for (c, hour), temperature in series.items():
+            around = [series[n, hour] for n in near if (n, hour) in series]
+            if c == city and around:
+                differences.setdefault(city, []).append(temperature - np.median(around))
+    rows = {r.City_Id: r for r in jobs.sensor_neighbour_check(spark, root).collect()}
+    assert rows.keys() == differences.keys()
+    for city, found in differences.items():
+        assert rows[city].hours == len(found)
+        assert rows[city].bias == pytest.approx(np.mean(found), abs=1e-9) and rows[city].worst == pytest.approx(np.abs(found).max())
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
+def test_distinct_readings_by_span(spark, data_dir, tables):
+    root = os.path.join(data_dir, tables)
+    exact = {r[0]: r[1:] for r in duck_rows(duck(root), payloads_sql.DISTINCT_READINGS_SQL)[1]}
+    rows = spark_rows(jobs.distinct_readings_by_span(spark, root))
+    assert len(rows) == len(exact)
+    for run, *estimates in rows:
+        for n, estimate in zip(exact[run], estimates):
+            assert abs(estimate - n) <= (1 if n < 20 else 0.05 * n)
+
+
+def test_a_new_run_adds_its_summary(spark, sf_small, tmp_path):
+    fetches, root = jobs.table(spark, sf_small, "weather_fetches"), str(tmp_path / "runs")
+    last = fetches.agg(F.max("run_ts")).first()[0]
+    store_summaries(fetches.where(F.col("run_ts") < last), root)
+    before = {d: os.listdir(os.path.join(root, d)) for d in os.listdir(root) if d.startswith("run_id=")}
+    store_summaries(fetches.where(F.col("run_ts") == last), root)
+    after = {d: os.listdir(os.path.join(root, d)) for d in os.listdir(root) if d.startswith("run_id=")}
+    assert len(after) == len(before) + 1 and all(after[d] == files for d, files in before.items())
+    assert {tuple(r) for r in distinct_by_span(spark, root).collect()} == {tuple(r) for r in jobs.distinct_readings_by_span(spark, sf_small).collect()}
+
+
 def test_towns_without_any_reading(spark, sf_small):
     none = jobs.table(spark, sf_small, "observation_history").limit(0)
     rows = nearby.town_weather(jobs.table(spark, sf_small, "city_catalogue"), none).collect()
