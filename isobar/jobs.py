@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar import functions as fx
-from isobar.operators import analytics, forecast, history, merge, nearby, observations, quality, series, stations
+from isobar.operators import analytics, drift, forecast, history, merge, names, nearby, observations, quality, series, stations
 from isobar.plans import runs
 from isobar.schemas import OBSERVATION_COLUMNS
 from isobar.sinks import csv_export, partitioned, summaries, versions
@@ -67,15 +67,15 @@ def airport_payload_parse(spark: SparkSession, root: str) -> DataFrame:
     return parsed.where(F.col("accepted")).select("page_id", "response")
 
 
-def weather_payload_parse(spark: SparkSession, root: str) -> DataFrame:
+def weather_payload_parse(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
     """One typed row per weather response object.
 
-    Rejected fetch rows are counted as the observed metric ``weather_fetches``
-    while the bodies are parsed; :func:`weather_rejects_per_run` breaks them
-    down by run and reason.
+    Bodies are parsed once.  The rejected fetches of every run are counted by reason in a
+    table at ``rejects``, by default in the scratch folder.
     """
-    fetches = table(spark, root, "weather_fetches")
-    responses = payloads.weather_responses(fetches, metrics="weather_fetches")
+    parsed = payloads.store_parsed(table(spark, root, "weather_fetches"))
+    quality.rejects_per_run(parsed).write.parquet(rejects or scratch_dir(spark, "rejects-per-run"))
+    responses = payloads.weather_responses(parsed)
     return responses.select(
         "fetch_id",
         "element",
@@ -98,9 +98,7 @@ def weather_payload_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_rejects_per_run(spark: SparkSession, root: str) -> DataFrame:
     """Rejected fetches (timeout, HTTP error, bad JSON) per poll run and reason."""
-    fetches = quality.dedup_fetches(table(spark, root, "weather_fetches"))
-    parsed = payloads.parse_weather_payloads(fetches).where(F.col("reject").isNotNull())
-    return parsed.groupBy("run_ts", "reject").agg(F.count(F.lit(1)).alias("rejects"))
+    return quality.rejects_per_run(table(spark, root, "weather_fetches"))
 
 
 def delta_csv_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -653,3 +651,13 @@ def distinct_readings_by_span(spark: SparkSession, root: str) -> DataFrame:
     path = f"{scratch_dir(spark, 'summaries')}/runs"
     summaries.store_summaries(table(spark, root, "weather_fetches"), path)
     return summaries.distinct_by_span(spark, path)
+
+
+def station_code_proposals(spark: SparkSession, root: str) -> DataFrame:
+    """Cities without an airport code, with the codes whose names are nearly the same."""
+    return names.code_proposals(table(spark, root, "city_catalogue"), table(spark, root, "airport_code_payloads"), COUNTRY)
+
+
+def payload_format_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every member of the raw answers by path and type, with the runs that first and last had it."""
+    return drift.payload_members(table(spark, root, "weather_fetches"))

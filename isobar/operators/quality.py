@@ -45,6 +45,12 @@ def classify_rejects(fetches: DataFrame, keep_body: bool = False) -> DataFrame:
     )
 
 
+def rejects_per_run(fetches: DataFrame) -> DataFrame:
+    """Rejected fetches per poll run and reason (``run_ts, reject, rejects``), repeated landings once."""
+    rejected = parse_weather_payloads(fetches).where(F.col("reject").isNotNull()).select("fetch_id", "run_ts", "reject")
+    return rejected.dropDuplicates(["fetch_id"]).groupBy("run_ts", "reject").agg(F.count(F.lit(1)).alias("rejects"))
+
+
 def delta_line_problems(lines: DataFrame) -> DataFrame:
     """Saved delta lines that cannot enter the history cleanly: (line, reason, column).
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from isobar import jobs
+from isobar.functions import run_id
 from isobar.schemas import OBSERVATION_COLUMNS, RUN_LOG_SCHEMA
+from isobar.sources.payloads_sql import WEATHER_REJECTS_PER_RUN_SQL
+from tests.oracle import bag_diff
 
 OBS = list(OBSERVATION_COLUMNS)
 
@@ -20,7 +25,6 @@ EXPECTED = {
     "poll_runs_sequential": OBS,
     "run_log_append": RUN_LOG_SCHEMA.fieldNames(),
     "observations_csv_write": OBS,
-    "delta_archive": OBS + ["run_id"],
 }
 
 
@@ -47,3 +51,16 @@ def test_csv_export_text_formats(spark, sf_small):
         if r["Temperature"] is not None:
             assert r["Temperature"] == "0.0" or r["Temperature"][0] in "+-"
         assert r["Create_Timestamp"].endswith("Z") and "T" in r["Create_Timestamp"]
+
+
+def test_archived_deltas_equal_the_built_delta(spark, sf_small):
+    rows = jobs.delta_archive(spark, sf_small).collect()
+    built = jobs.delta_build(spark, sf_small).withColumn("run_id", run_id("Create_Timestamp")).collect()
+    assert built and Counter(rows) == Counter(built)
+
+
+def test_rejects_are_counted_while_parsing(spark, sf_small, tmp_path):
+    path = str(tmp_path / "rejects")
+    assert jobs.weather_payload_parse(spark, sf_small, path).count() > 0
+    diff = bag_diff(spark.read.parquet(path), sf_small, WEATHER_REJECTS_PER_RUN_SQL)
+    assert not diff, diff
