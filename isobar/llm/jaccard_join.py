@@ -8,11 +8,12 @@ also pass two further orders before their whole sets are compared.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from isobar.llm.components import connected_components
@@ -30,6 +31,10 @@ COUNT_CHUNK_BYTES = 8 << 20
 # Prefix tokens of one bucket, on average, and pairs that one step looks at.
 TOKENS_PER_BUCKET = 250_000
 PAIRS_AT_ONCE = 1 << 21
+# Pairs of texts that are tried at a time to link two groups.
+TRIES = 8
+# These are tried again while at least one in so many is a link.
+WORTHWHILE = 10
 ENTRY = np.dtype([("token", "<u4"), ("n", "<u4"), ("rest", "<u4"), ("id", "<i8"), ("group", "<i8")])
 ORDER_SEEDS = (np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F))
 
@@ -203,6 +208,31 @@ def _share_tokens(with_first_only: bool):
     return run
 
 
+def _between_groups(turn: int):
+    """Pairs of texts that stand for their groups among the texts with a token.
+
+    Every group meets the first one and the next one that have the token, so a token costs
+    no more than two pairs per group.  For each token and in each turn, chance says which text
+    stands for a group, so that large groups try many different pairs.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(table.column("entries").to_pylist()), ENTRY)
+        chance = mix(rows["id"].astype(np.uint64) ^ mix(rows["token"].astype(np.uint64) << np.uint64(8) | np.uint64(turn % 256)))
+        rows = rows[np.lexsort((chance, rows["group"], rows["token"]))]
+        heads = rows[np.unique(_runs(rows, "token", "group")[0])]
+        first, place = _runs(heads, "token")[0], np.arange(len(heads))
+        left = np.concatenate([first[place > first], place[place > first + 1] - 1])
+        right = np.concatenate([place[place > first], place[place > first + 1]])
+        keep = _may_link(heads[left], heads[right])
+        left, right = heads[left[keep]], heads[right[keep]]
+        # The smaller group comes first, as in the order of the rows.
+        columns = {"low": left["group"], "high": right["group"], "a": np.minimum(left["id"], right["id"]), "b": np.maximum(left["id"], right["id"])}
+        return pa.table(columns)
+
+    return run
+
+
 def _compare(order):
     """Keep the pairs that pass the other orders' prefixes and then the similarity itself."""
 
@@ -233,21 +263,33 @@ def _linked(texts: DataFrame, pairs: DataFrame, order) -> DataFrame:
     return left.hint("shuffle_hash").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(order), "a long, b long")
 
 
-def _candidates(sets: DataFrame, one_in: int = 1, with_first_only: bool = False) -> DataFrame:
-    """Pairs ``a < b`` of texts from different groups that share enough prefix tokens."""
+def _by_bucket(sets: DataFrame, one_in: int = 1) -> GroupedData:
+    """The prefix tokens of all sets, or one token in ``one_in``, dealt into buckets."""
     spark = sets.sparkSession
     tokens = sets.agg(F.sum(F.octet_length("prefix")) / 8).first()[0] or 0
     buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), int(tokens / TOKENS_PER_BUCKET / one_in))
     dealt = sets.select("doc_id", "component", "n_shingles", "prefix").mapInArrow(
         _scatter(buckets, one_in), "bucket long, entries binary"
     )
-    pairs = dealt.groupBy("bucket").applyInArrow(_share_tokens(with_first_only), "a long, b long, shared long, needed long")
+    return dealt.groupBy("bucket")
+
+
+def _candidates(sets: DataFrame, one_in: int = 1, with_first_only: bool = False) -> DataFrame:
+    """Pairs ``a < b`` of texts from different groups that share enough prefix tokens."""
+    pairs = _by_bucket(sets, one_in).applyInArrow(_share_tokens(with_first_only), "a long, b long, shared long, needed long")
     if with_first_only:
         return pairs.select("a", "b").distinct()
     pairs = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed"))
     return pairs.where("shared >= needed").select("a", "b")
 
 
+def _few_per_groups(sets: DataFrame, turn: int) -> DataFrame:
+    """A few pairs ``a < b`` of texts, picked by chance, for any two groups with common tokens."""
+    pairs = _by_bucket(sets).applyInArrow(_between_groups(turn), "low long, high long, a long, b long")
+    chance = Window.partitionBy("low", "high").orderBy(F.xxhash64("a", "b"), "a", "b")
+    return pairs.distinct().withColumn("place", F.row_number().over(chance)).where(F.col("place") <= TRIES).select("a", "b")
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """Group texts that are linked by a shingle similarity of at least 75%.
 
@@ -260,9 +302,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     gives an empty result.
 
     Equal sets are merged before the join.  Texts that share a token are first
-    compared with one of them only; then all pairs that are still in different
-    groups are compared, so that a large group of copies costs few comparisons
-    while no link between groups is missed.
+    compared with one of them only; then, as long as that finds links, a few pairs of
+    texts stand for their two groups.  At last all pairs that are still in different groups
+    are compared, so that a large group of copies costs few comparisons while no link
+    between groups is missed.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "similar-texts")
@@ -277,12 +320,20 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         sets.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("doc_id"), F.min("prefix").alias("prefix")), "merged"
     )
     near = scratch.write(_candidates(merged.withColumn("component", F.col("doc_id")), one_in=4, with_first_only=True), "near")
-    links = scratch.write(_linked(texts, near, order), "near-links")
-    groups = connected_components(links, Scratch(spark, "similar-texts-near"))
-    grouped = merged.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    rest = scratch.write(_candidates(grouped).join(near, ["a", "b"], "left_anti"), "rest")
+    links, tried = scratch.write(_linked(texts, near, order), "near-links"), near
+
+    def grouped(label: str) -> DataFrame:
+        groups = connected_components(links, Scratch(spark, f"similar-texts-{label}")).withColumnRenamed("node", "doc_id")
+        return merged.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+    # A link joins two groups, however large, and spares all other pairs between them.
+    for turn in itertools.count():
+        few = scratch.write(_few_per_groups(grouped(f"few-{turn}"), turn).join(tried, ["a", "b"], "left_anti"), f"few-{turn}")
+        found = scratch.write(_linked(texts, few, order), f"few-links-{turn}")
+        links, tried = links.union(found), tried.union(few)
+        if found.count() * WORTHWHILE <= few.count():
+            break
+    rest = scratch.write(_candidates(grouped("rest")).join(tried, ["a", "b"], "left_anti"), "rest")
     links = links.union(scratch.write(_linked(texts, rest, order), "rest-links"))
     groups = connected_components(links, Scratch(spark, "similar-texts-all"))
 
