@@ -34,18 +34,24 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NOT_TEXT = set("nav footer aside form menu dialog button select head".split())
+# Names on these speak of what else the page has.
+HOLDS_ARTICLE = set("html body main article".split())
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice notices popup modal sidebar menu nav navbar navigation"
-    " breadcrumb breadcrumbs footer comment comments disqus newsletter subscribe related share social complementary contentinfo".split()
+    " breadcrumb breadcrumbs footer comment comments disqus newsletter subscribe related share social complementary contentinfo"
+    " comments-area comment-list comment-respond site-header site-footer site-navigation cookie-banner cookie-notice share-buttons social-share"
+    " related-posts widget-area".split()
 )
 
 
 def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
+    """Whether an element is no part of the text, by its tag or by one of its whole class names, its id or its role."""
     if tag in NOT_TEXT or (tag == "header" and not inside_article):
         return True
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)) if attributes else ""
-    return any(word in FURNITURE_NAMES for word in re.split(r"[^a-z]+", names.lower()))
+    if tag in HOLDS_ARTICLE or not attributes:
+        return False
+    return any(name in FURNITURE_NAMES for found in NAMES.findall(attributes) for name in "".join(found).lower().split())
 
 
 def text_blocks(page: str) -> list[tuple[int, str]]:

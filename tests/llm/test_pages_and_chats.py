@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from isobar.llm.page_text import extract_text, text_blocks
 from isobar.llm.perspectives import rotate_perspectives
 from isobar.llm.url_filter import Segmenter, filter_urls
@@ -17,6 +19,23 @@ def test_blocks_of_an_article():
     assert [text for kind, text in text_blocks(PAGE) if kind == 2] == ["Café", "One two three", "Four & five"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<html class="js no-cookies"><body class="post right-sidebar"><p>The text.</p></body></html>',
+        '<body class="sidebar"><article class="post comments-open"><p>The text.</p></article></body>',
+        '<main id="comments"><p>The text.</p></main><div class="wide sidebar">Links</div>',
+        '<article><p class="share-price">The text.</p><p class="share">Tell your friends</p></article>',
+        '<article><section class="related-work">The text.</section></article><nav>Home</nav>',
+    ],
+)
+def test_names_of_elements_around_the_text(page):
+    # Made-up pages whose class names only look like those of menus and adverts.
+    blocks = text_blocks(page)
+    kind = max(kind for kind, _ in blocks)
+    assert kind > 0 and [text for k, text in blocks if k == kind] == ["The text."]
+
+
 def test_page_texts(spark):
     shared = "<div>all pages of this site say the same long words here</div>"
     plain = [f"<html><body>{shared}<div>page{i} has a text of its own</div></body></html>" for i in range(3)]
