@@ -260,7 +260,8 @@ def _linked(texts: DataFrame, pairs: DataFrame, order) -> DataFrame:
     """Those of the candidate pairs whose texts are similar."""
     left = join_small(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), pairs, "a")
     right = join_small(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), pairs.select("b").distinct(), "b")
-    return left.hint("shuffle_hash").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(order), "a long, b long")
+    # A merge join can spill, however many pairs there are and however long their texts.
+    return left.hint("merge").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(order), "a long, b long")
 
 
 def _by_bucket(sets: DataFrame, one_in: int = 1) -> GroupedData:
