@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,67 +17,78 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from isobar.llm.token_counts import DIGITS, LATIN, LATIN_WHITE, OTHER_LETTERS
+from isobar.llm.token_counts import DIGITS, LATIN, LATIN_WHITE, OTHER_LETTERS, byte_letters
 from isobar.llm.scratch import limit_batches
 from isobar.llm.words import text_chunks
 
 END_OF_TEXT = 1
 # Texts that wait at once for a place in a sequence.
 WAITING = 256
-# Words whose ids are kept between texts; beyond it, only those in use are.
-REMEMBERED_WORDS = 600_000
-# New words looked up as one text; the tokeniser is slower on longer ones.
-WORDS_AT_ONCE = 64
-# The words of a lower-cased text in ASCII, and in the Latin letters below U+0250.
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
-LATIN_WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{LATIN}]+|[{DIGITS}]|[^{LATIN_WHITE}{LATIN}{DIGITS}]+")
+# Strings whose ids are kept between texts.
+REMEMBERED_STRINGS = 600_000
+# The words of a lower-cased string in the Latin letters below U+0250.
+LATIN_WORDS = re.compile(rf"[{LATIN}]+|'(?:[stmd]|re|ve|ll)|[{DIGITS}]|[^{LATIN_WHITE}{LATIN}{DIGITS}]+")
+# Kinds of ASCII characters: letters, digits, others; 0 for white space, apostrophes and parts of longer characters.
+KINDS = np.array([0 if c in b"\t\n\v\f\r '" or c > 127 else 1 if chr(c).isalpha() else 2 if chr(c).isdigit() else 3 for c in range(256)], np.uint8)
 
 
-class WordIds(dict):
-    """Token ids of words as little-endian 32-bit integers."""
+def strings_of(text: str) -> list[bytes]:
+    """The lower-cased text cut at white space and wherever ASCII characters of two kinds meet.
+
+    No word spans such a place.  Most strings are one word; those with apostrophes may hold more.
+    """
+    data = np.frombuffer(text.lower().encode(), np.uint8)
+    kinds = KINDS[data]
+    meet = (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)
+    return np.insert(data, np.flatnonzero(meet) + 1, ord(" ")).tobytes().split()
+
+
+class WordIds:
+    """Token ids of texts, put together from the ids of their strings.
+
+    Strings are numbered as they come.  The ids of all of them lie in one array, in that order.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(self, words: list[str]) -> None:
-        """Look up new words many at a time: with spaces between them, each is a word of its own."""
-        parts = [" ".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
-        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        ids = np.array([i for part in encoded for i in part.ids], "<u4")
-        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist(), strict=True):
-            self[word] = data[start:end]
-            start = end
-
-    def texts(self, texts: list[str]) -> list[bytes]:
-        """Ids of texts; those in plain Latin letters are put together from their words."""
-        words = [_words(text) for text in texts]
-        used = set().union(*filter(None, words))
-        if len(self) > REMEMBERED_WORDS:
-            kept = {word: self[word] for word in used if word in self}
-            self.clear()
-            self.update(kept)
-        if new := used.difference(self):
-            self.learn(list(new))
-        return [self.whole(text) if found is None else b"".join(map(self.__getitem__, found)) for text, found in zip(texts, words)]
-
-
-def _words(text: str) -> list[str] | None:
-    """The text's words, or none if only the tokeniser can tell them."""
-    if "<|" in text:
-        return None
-    if text.isascii():
-        return ASCII_WORDS.findall(text.lower())
-    return None if OTHER_LETTERS.search(text) else LATIN_WORDS.findall(text.lower())
+        self.model, self.letters = self.tokenizer.model, dict(enumerate(byte_letters()))
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+        self.ids, self.borders = array("I"), array("q", [0])
+
+    def learn(self) -> None:
+        """Add the ids of strings that are new."""
+        for string in islice(self.numbers, len(self.borders) - 1, None):
+            for word in LATIN_WORDS.findall(string.decode()):
+                letters = word if word.isalpha() and word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+                self.ids.extend([token.id for token in self.model.tokenize(letters)])
+            self.borders.append(len(self.ids))
+
+    def texts(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts, each followed by :data:`END_OF_TEXT`; only the tokeniser can tell those in other letters."""
+        if len(self.numbers) > REMEMBERED_STRINGS:
+            self.forget()
+        plain = [not ("<|" in text or (not text.isascii() and OTHER_LETTERS.search(text))) for text in texts]
+        strings = [strings_of(text) if easy else [] for text, easy in zip(texts, plain)]
+        sizes = np.array([len(found) for found in strings], np.int64)
+        found = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(strings)), np.int64, sizes.sum())
+        self.learn()
+        known, borders = np.array(self.ids, "<u4"), np.array(self.borders)
+        lengths = borders[found + 1] - borders[found]
+        upto = np.append(0, np.cumsum(lengths))
+        ids = known[np.repeat(borders[found] - upto[:-1], lengths) + np.arange(upto[-1])]
+        cuts = upto[np.append(0, np.cumsum(sizes))]
+        ids = np.insert(ids, cuts[1:], END_OF_TEXT)
+        cuts += np.arange(len(cuts))
+        # Copies, as texts that wait for a place would otherwise keep the ids of all others.
+        return [ids[cuts[i] : cuts[i + 1]].copy() if easy else self.whole(texts[i]) for i, easy in enumerate(plain)]
+
+    def whole(self, text: str) -> np.ndarray:
+        return np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, END_OF_TEXT], "<u4")
 
 
 @lru_cache(maxsize=1)
@@ -88,7 +102,7 @@ class Limits:
     """What one sequence holds at most."""
 
     tokens: int = 2048
-    segments: int = 512
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -104,53 +118,58 @@ class Packer:
 
     limits: Limits = field(default_factory=Limits)
     keys: list = field(default_factory=list)
-    start: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    end: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    loss: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    # A column per waiting text: its tokens, segments and loss-bearing tokens that are left.
+    needs: np.ndarray = field(default_factory=lambda: np.zeros((3, 0)))
+    placed: list = field(default_factory=list)
     sequences: int = 0
 
     def add(self, keys: list, tokens: np.ndarray, loss_from: np.ndarray) -> Iterator[tuple]:
         """Take texts in; yield ``(key, start, length, sequence, offset)`` of each finished piece."""
-        self.keys += keys
-        self.start = np.append(self.start, np.zeros(len(keys), np.int64))
-        self.end = np.append(self.end, tokens)
-        self.loss = np.append(self.loss, loss_from)
-        while len(self.keys) > WAITING:
-            yield from self.fill(self.limits.tokens)
+        for i in range(0, len(keys), WAITING):
+            some = slice(i, i + WAITING)
+            needs = np.stack([tokens[some], np.ones(len(keys[some])), (tokens[some] - loss_from[some]).clip(0)])
+            self.needs = np.append(self.needs[:, : len(self.keys)], needs, axis=1)
+            self.keys += keys[some]
+            self.placed += [0] * len(keys[some])
+            while len(self.keys) > WAITING and self.waiting_tokens() >= self.limits.tokens:
+                yield from self.fill(self.limits.tokens)
+
+    def waiting_tokens(self) -> int:
+        return int(self.needs[0, : len(self.keys)].sum())
 
     def finish(self) -> Iterator[tuple]:
-        while left := int((self.end - self.start).sum()):
+        while left := self.waiting_tokens():
             yield from self.fill(min(self.limits.tokens, 1 << (left.bit_length() - 1)))
 
     def fill(self, size: int) -> Iterator[tuple]:
         """Fill one sequence of ``size`` tokens."""
-        limits = np.array([self.limits.tokens, self.limits.segments, self.limits.loss_tokens], float)
-        room = np.array([size, self.limits.segments, self.limits.loss_tokens])
-        offset = 0
-        while room[0] and room[1] and len(self.keys):
-            tokens = self.end - self.start
-            needs = np.stack([tokens, np.ones_like(tokens), self.end - np.maximum(self.start, self.loss).clip(max=self.end)])
-            fits = (needs <= room[:, None]).all(axis=0)
-            worth = (room / limits**2) @ needs
-            i = int(np.argmax(np.where(fits, worth, -1.0))) if fits.any() else int(np.argmax(worth))
-            without_loss = int(max(0, self.loss[i] - self.start[i]))
-            length = int(min(tokens[i], room[0], without_loss + room[2]))
-            if length == 0 and (self.loss <= self.start).all():
-                break
+        scale = [self.limits.tokens**-2, self.limits.segments**-2, self.limits.loss_tokens**-2]
+        room, segments, loss_room, offset = size, self.limits.segments, self.limits.loss_tokens, 0
+        while room and segments and self.keys:
+            needs = self.needs[:, : len(self.keys)]
+            worth = np.array([room * scale[0], segments * scale[1], loss_room * scale[2]]) @ needs
+            i = int((worth * ((needs[0] <= room) & (needs[2] <= loss_room))).argmax())
+            if needs[0, i] > room or needs[2, i] > loss_room:
+                i = int(worth.argmax())
+                if not loss_room:
+                    # Only tokens without loss have a place left.
+                    i = int((needs[0] - needs[2]).argmax())
+            tokens, loss = int(needs[0, i]), int(needs[2, i])
+            length = min(tokens, room, tokens - loss + loss_room)
             if length == 0:
-                i = int(np.argmax(self.loss > self.start))
-                length = int(min(tokens[i], room[0], self.loss[i] - self.start[i]))
-            yield self.keys[i], int(self.start[i]), length, self.sequences, offset
-            room -= [length, 1, max(0, length - max(0, int(self.loss[i] - self.start[i])))]
-            offset += length
-            self.start[i] += length
-            if self.start[i] == self.end[i]:
-                last = len(self.keys) - 1
-                for values in (self.start, self.end, self.loss):
-                    values[i] = values[last]
-                self.keys[i] = self.keys[last]
-                self.keys.pop()
-                self.start, self.end, self.loss = self.start[:last], self.end[:last], self.loss[:last]
+                break
+            yield self.keys[i], self.placed[i], length, self.sequences, offset
+            with_loss = max(0, length - (tokens - loss))
+            room, segments, loss_room, offset = room - length, segments - 1, loss_room - with_loss, offset + length
+            if length < tokens:
+                self.placed[i] += length
+                needs[0, i] -= length
+                needs[2, i] -= with_loss
+            else:
+                needs[:, i] = needs[:, -1]
+                for values in (self.keys, self.placed):
+                    values[i] = values[-1]
+                    values.pop()
         self.sequences += 1
 
 
@@ -179,17 +198,16 @@ def pack_texts(docs: DataFrame, vocabulary: str, limits: Limits = Limits()) -> D
 
         def rows(pieces: Iterator[tuple]) -> pa.RecordBatch:
             out = [
-                (key[0], start, n, zlib.crc32(memoryview(key[1])[4 * start : 4 * (start + n)]), len(key[1]) // 4, first + s, offset)
+                (key[0], start, n, zlib.crc32(key[1][start : start + n]), len(key[1]), first + s, offset)
                 for key, start, n, s, offset in pieces
             ]
             return pa.record_batch([pa.array(x, pa.int64()) for x in (zip(*out) if out else [[]] * len(names))], names)
 
-        end = np.array([END_OF_TEXT], "<u4").tobytes()
         for chunk in text_chunks(batches):
-            texts = [text or "" for text in chunk.column("text").to_pylist()]
-            keys = [(doc_id, found + end) for doc_id, found in zip(chunk.column("doc_id").to_pylist(), ids.texts(texts))]
+            texts = ids.texts(chunk.column("text").fill_null("").to_pylist())
+            keys = list(zip(chunk.column("doc_id").to_pylist(), texts))
             loss = chunk.column("loss_from").fill_null(0).to_numpy() if len(columns) == 3 else np.zeros(len(keys), np.int64)
-            yield rows(packer.add(keys, np.array([len(key[1]) // 4 for key in keys]), loss))
+            yield rows(packer.add(keys, np.array([len(text) for text in texts]), loss))
         yield rows(packer.finish())
 
     return docs.select(*columns).mapInArrow(run, PIECES)

@@ -37,7 +37,7 @@ MERGED_BYTES = 48 << 20
 REMEMBERED_WORDS = 600_000
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in byte-level vocabularies.
 
     Printable Latin-1 characters stand for themselves, other bytes for the letters from 256 on.
@@ -55,7 +55,7 @@ class Merges:
     """
 
     def __init__(self, merges: list[tuple[str, str]]):
-        symbols = {letter: i for i, letter in enumerate(_byte_letters())}
+        symbols = {letter: i for i, letter in enumerate(byte_letters())}
         keys = []
         for left, right in merges:
             keys.append(symbols[left] << 32 | symbols[right])

@@ -17,7 +17,7 @@ from corpus_pipeline import keep_known_languages
 from isobar.llm.decontamination import find_passages
 from isobar.llm.language_id import identify_languages
 from isobar.llm.markov_scoring import CLASSES, STATES, Model, score_texts
-from isobar.llm.packing import Limits, Packer, pack_texts
+from isobar.llm.packing import Limits, Packer, WordIds, pack_texts
 from isobar.llm.token_counts import count_tokens
 from tests.llm.texts import documents, sentence, table, words
 
@@ -63,6 +63,20 @@ def test_packing_is_a_round_trip(spark, texts):
     assert all(n <= 2048 and n & (n - 1) == 0 for n in sizes)
 
 
+def test_ids_of_any_latin_text():
+    ids = WordIds(tokenizer("word_bpe_49k.json"))
+    rng = random.Random(7)
+    # Random strings of characters at which words begin and end.
+    letters = "aSsTre'''+ .,!-_09 \t\n\x0b\x1c\x7f\x85\xa0²½ªéÉßİŉ×÷ǅ"
+    texts = ["".join(rng.choices(letters, k=rng.randrange(60))) for _ in range(3000)]
+    assert [found.tolist() for found in ids.texts(texts)] == [ids.whole(text).tolist() for text in texts]
+
+
+def test_many_tiny_texts_fill_sequences():
+    pieces = [*Packer().add(list(range(5000)), np.ones(5000), np.zeros(5000))]
+    assert set(Counter(sequence for *_, sequence, _ in pieces).values()) == {2048}
+
+
 def test_packer_keeps_all_limits():
     rng = np.random.default_rng(3)
     tokens = rng.integers(1, 90, 400)
