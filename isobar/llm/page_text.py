@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from isobar.llm.scratch import Scratch, limit_batches
 from isobar.llm.url_filter import host_and_path
 from isobar.llm.words import mix, text_chunks, word_hashes
+from isobar.operators.joins import join_small
 
-# A run of so many words (a power of two) on two pages of a host counts as repeated.
-REPEATED_WORDS = 8
-# Bytes of text whose suffixes are sorted at once.
-SORTED_BYTES = 8 << 20
+# Words of one run (a power of two); a repeated block is made of repeated runs.
+RUN_WORDS = 8
+# Different texts of a host that must share a run for it to count as repeated inside articles, and their least share.
+ARTICLES, ARTICLE_SHARE = 3, 0.5
 
 # What a block of text is: page furniture, text of no stated kind, or the article.
 FURNITURE, PLAIN, ARTICLE = 0, 1, 2
@@ -97,153 +98,111 @@ def text_blocks(page: str) -> list[tuple[int, str]]:
     return blocks
 
 
-def suffix_keys(tokens: np.ndarray, page: np.ndarray, hosts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where suffixes of :data:`REPEATED_WORDS` or more words start, and a key of their first words and host.
+def run_keys(tokens: np.ndarray) -> np.ndarray:
+    """A key of the first :data:`RUN_WORDS` words of every suffix that has so many.
 
     Keys of 1, 2, 4, ... words follow from pairs of the keys before, as the ranks of a
     suffix array do, but are the same for all pages wherever they are read.
     """
-    if len(tokens) < REPEATED_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     keys, length = tokens, 1
-    while length < REPEATED_WORDS:
+    while length < RUN_WORDS:
         keys = mix(keys[:-length] * np.uint64(0x9E3779B97F4A7C15) + keys[length:])
         length *= 2
-    begin = np.flatnonzero(page[: len(keys)] == page[REPEATED_WORDS - 1 :])
-    return begin, mix(keys[begin] ^ hosts[page[begin]])
+    return keys
 
 
-def _own_text(kinds: bytes, blocks: list[str]) -> str:
-    """What a page says apart from its furniture: its article, if it has one."""
-    wanted = ARTICLE if ARTICLE in kinds else PLAIN
-    return "\n".join(text for kind, text in zip(kinds, blocks) if kind == wanted)
+def covering_runs(sizes: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs that cover every block: their blocks and where they start in the stream of words.
+
+    ``sizes`` holds the words of each block, ``pages`` the ascending page numbers.  A block shorter
+    than a run is covered by one that goes on into its neighbours; a page shorter than a run has none.
+    """
+    ends = np.cumsum(sizes)
+    runs = np.where(sizes > 0, np.maximum(-(-sizes // RUN_WORDS), 1), 0)
+    block = np.repeat(np.arange(len(sizes)), runs)
+    place = (np.arange(len(block)) - np.repeat(np.cumsum(runs) - runs, runs)) * RUN_WORDS
+    start = (ends - sizes)[block] + np.minimum(place, np.maximum(sizes[block] - RUN_WORDS, 0))
+    first, last = (np.searchsorted(pages, pages, side) for side in ("left", "right"))
+    start = np.minimum(start, ends[last - 1][block] - RUN_WORDS)
+    inside = start >= (ends - sizes)[first][block]
+    return block[inside], start[inside]
 
 
-READ = "row long, page_id long, url string, host long, content long, kinds binary, text string"
+READ = "row long, page_id long, url string, host long, article boolean, content long, other_blocks long, text string"
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each page apart from its furniture: its article, if it has one."""
     for chunk in text_chunks(batches, "html"):
         pages = [text_blocks(page or "") for page in chunk.column("html").to_pylist()]
-        kinds, blocks = [bytes(k for k, _ in p) for p in pages], [[text for _, text in p] for p in pages]
-        own = (_own_text(k, b).encode("utf-8", "replace") for k, b in zip(kinds, blocks))
-        contents = [int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True) for text in own]
-        columns = [pa.array(contents, pa.int64()), pa.array(kinds, pa.binary()), pa.array(["\n".join(b) for b in blocks], pa.string())]
+        article = [any(kind == ARTICLE for kind, _ in page) for page in pages]
+        own = [[text for kind, text in page if kind == (ARTICLE if a else PLAIN)] for page, a in zip(pages, article)]
+        texts = ["\n".join(blocks) for blocks in own]
+        digests = (hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest() for text in texts)
+        columns = [
+            pa.array(article, pa.bool_()),
+            pa.array([int.from_bytes(digest, "little", signed=True) for digest in digests], pa.int64()),
+            pa.array([len(page) - len(blocks) for page, blocks in zip(pages, own)], pa.int64()),
+            pa.array(texts, pa.string()),
+        ]
         yield pa.record_batch([*(chunk.column(name) for name in ("row", "page_id", "url", "host")), *columns], [part.split()[0] for part in READ.split(", ")])
 
 
-def _page_keys(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word offsets of the pages, the page of each word, and where suffixes start with their keys."""
-    tokens, offsets = word_hashes(chunk.column("text"))
-    page = np.repeat(np.arange(chunk.num_rows), np.diff(offsets))
-    return offsets, page, *suffix_keys(tokens, page, chunk.column("host").to_numpy().view(np.uint64))
-
-
-def _deal_suffixes(parts: int):
-    """The suffixes of all pages, dealt by their first words."""
+RUNS = "row long, host long, article boolean, content long, block int, runs int, run long"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            _, page, begin, keys = _page_keys(chunk)
-            part = (keys % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            found, starts = np.unique(part[order], return_index=True)
-            columns = (keys, chunk.column("row").to_numpy()[page[begin]], chunk.column("content").to_numpy()[page[begin]])
-            packed = [pa.array([some.tobytes() for some in np.split(column[order], starts[1:])][: len(found)], pa.binary()) for column in columns]
-            yield pa.record_batch([pa.array(found, pa.int32()), *packed], ["part", "keys", "rows", "contents"])
 
-    return run
-
-
-def _repeated(table: pa.Table) -> pa.Table:
-    """Per page, the keys of suffixes that pages of another content share."""
-    keys, rows, contents = (
-        np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in (("keys", np.uint64), ("rows", np.int64), ("contents", np.int64))
-    )
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
-    shared = np.minimum.reduceat(contents[order], starts) != np.maximum.reduceat(contents[order], starts)
-    chosen = order[np.repeat(shared, np.diff(np.append(starts, len(order))))]
-    chosen = chosen[np.argsort(rows[chosen], kind="stable")]
-    found, starts = np.unique(rows[chosen], return_index=True)
-    packed = [some.tobytes() for some in np.split(keys[chosen], starts[1:])][: len(found)]
-    return pa.table({"row": pa.array(found, pa.int64()), "shared": pa.array(packed, pa.binary())})
-
-
-def _repeated_words(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Which words lie in a repeated run, and the word offsets of the pages."""
-    offsets, page, begin, keys = _page_keys(chunk)
-    covered = np.zeros(len(page) + 1, np.int64)
-    borders = np.searchsorted(begin, offsets)
-    for i, shared in enumerate(chunk.column("shared").to_pylist()):
-        if shared:
-            some = slice(borders[i], borders[i + 1])
-            hits = begin[some][np.isin(keys[some], np.frombuffer(b"".join(shared), np.uint64))]
-            covered[hits] += 1
-            covered[hits + REPEATED_WORDS] -= 1
-    return np.cumsum(covered)[:-1] > 0, offsets
-
-
-def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove what the pages of a host share."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs that cover the blocks of all pages; pages with and without an article have different ones."""
     for chunk in text_chunks(batches):
-        repeated, offsets = _repeated_words(chunk)
-        texts, removed = [], []
-        for i, (page, kinds) in enumerate(zip(chunk.column("text").to_pylist(), chunk.column("kinds").to_pylist())):
-            wanted = ARTICLE if ARTICLE in kinds else PLAIN
-            blocks, at, kept, gone = [], offsets[i], [], 0
-            for kind, text in zip(kinds, page.split("\n")):
-                words = text.split(" ")
-                if kind == wanted:
-                    blocks.append((text, words, repeated[at : at + len(words)]))
-                else:
-                    gone += 1
-                at += len(words)
-            # An article that mostly stands elsewhere too is a copy, not a notice.
-            copied = wanted == ARTICLE and 2 * sum(found.sum() for _, _, found in blocks) > sum(len(found) for _, _, found in blocks)
-            for text, words, found in blocks:
-                if copied or not found.any():
-                    kept.append(text)
-                    continue
-                gone += 1
-                if not found.all():
-                    kept.append(" ".join(word for word, drop in zip(words, found) if not drop))
-            texts.append("\n".join(kept))
-            removed.append(gone)
-        upto = np.append(0, np.cumsum(repeated))
-        yield pa.record_batch(
-            {
-                "page_id": chunk.column("page_id"),
-                "url": chunk.column("url"),
-                "text": pa.array(texts, pa.string()),
-                "n_chars": pa.array([len(text) for text in texts], pa.int64()),
-                "n_repeated_words": pa.array(upto[offsets[1:]] - upto[offsets[:-1]], pa.int64()),
-                "n_removed_blocks": pa.array(removed, pa.int64()),
-            }
-        )
+        blocks = [text.split("\n") for text in chunk.column("text").to_pylist()]
+        counts = np.array([len(found) for found in blocks])
+        page = np.repeat(np.arange(len(blocks)), counts)
+        tokens, offsets = word_hashes(pa.array([text for found in blocks for text in found], pa.string()))
+        block, start = covering_runs(np.diff(offsets), page)
+        sites = mix(chunk.column("host").to_numpy().view(np.uint64) + chunk.column("article").to_numpy(zero_copy_only=False))
+        keys = mix(run_keys(tokens)[start] ^ sites[page[block]]) if len(start) else np.zeros(0, np.uint64)
+        columns = {name: chunk.column(name).take(pa.array(page[block])) for name in ("row", "host", "article", "content")}
+        place = block - (np.cumsum(counts) - counts)[page[block]]
+        runs = np.bincount(block, minlength=len(page))[block]
+        yield pa.record_batch(columns | {"block": place.astype(np.int32), "runs": runs.astype(np.int32), "run": keys.view(np.int64)})
+
+
+def _repeated_blocks(read: DataFrame, scratch: Scratch) -> DataFrame:
+    """Blocks made of runs that texts of their host repeat: rows ``row, repeated``, a list of block numbers."""
+    runs = read.select("row", "host", "article", "content", "text").mapInArrow(_runs, RUNS)
+    # Counted in two steps, so that a run on very many pages is not gathered in one task.
+    texts = runs.select("run", "content").distinct().groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1")
+    of_host = read.where("article").select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    found = join_small(runs.drop("content"), scratch.write(texts, "runs"), "run")
+    found = join_small(found, scratch.write(of_host.where(F.col("articles") >= ARTICLES), "hosts"), "host", "left")
+    enough = (F.col("texts") >= ARTICLES) & (F.col("texts") >= ARTICLE_SHARE * F.col("articles"))
+    blocks = found.where(~F.col("article") | enough).groupBy("row", "block", "runs").agg(F.count("*").alias("found"))
+    return blocks.where("found = runs").groupBy("row").agg(F.collect_list("block").alias("repeated"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """The main text of every page: rows ``page_id, url, text, n_chars`` and two counts.
+    """The main text of every page: rows ``page_id, url, text, n_chars, n_removed_blocks``.
 
     A page's text is its ``article`` (or ``main``) element, where it has one, and else
-    all but menus, forms, adverts, comments and the like.  Runs of words that pages of
-    a host with different texts repeat are removed from it: the suffixes of all pages
-    are dealt by host and first words and sorted, so equal runs meet however many pages
-    a host has.  Copies of one text do not count as repeating each other, and an
-    article of which more than half is repeated is a copy and stays whole.  Blocks are
-    joined by a line feed.  A null or empty page gives an empty text; a null URL shares
-    one host with all others; repeated rows are extracted each.
+    all but menus, forms, adverts, comments and the like.  Whole blocks that other texts of
+    the host repeat are removed from it, never words out of a block.  Inside articles, only
+    those go that stand in at least half of the host's different articles, and in three or
+    more; an article that would lose more than half of its text is a copy and stays whole.
+    Copies of one text do not count as repeating each other.  Blocks are joined by a line
+    feed.  A null or empty page gives an empty text, an empty table no rows; a null URL
+    shares one host with all others; repeated rows are extracted each.
     """
-    spark = pages.sparkSession
-    limit_batches(spark)
-    scratch = Scratch(spark, "page-texts")
+    limit_batches(pages.sparkSession)
+    scratch = Scratch(pages.sparkSession, "page-texts")
     host = F.xxhash64(host_and_path(F.col("url"))[0])
     rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", host.alias("host"), "html")
     read = scratch.write(rows.mapInArrow(_read_pages, READ), "read")
-    size = read.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SORTED_BYTES))
-    suffixes = read.select("row", "host", "content", "text").mapInArrow(_deal_suffixes(parts), "part int, keys binary, rows binary, contents binary")
-    shared = suffixes.groupBy("part").applyInArrow(_repeated, "row long, shared binary").groupBy("row").agg(F.collect_list("shared").alias("shared"))
-    result = "page_id long, url string, text string, n_chars long, n_repeated_words long, n_removed_blocks long"
-    return read.join(shared, "row", "left").select("page_id", "url", "host", "kinds", "text", "shared").mapInArrow(_main_text, result)
+    repeated = scratch.write(_repeated_blocks(read, scratch), "repeated")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("repeated", i)), "\n")
+    copied = F.col("repeated").isNull() | (F.col("article") & (2 * F.length(kept) < F.length("text")))
+    removed = F.col("other_blocks") + F.when(copied, 0).otherwise(F.size("repeated"))
+    return (
+        join_small(read, repeated, "row", "left")
+        .select("page_id", "url", F.when(copied, F.col("text")).otherwise(kept).alias("text"), removed.alias("n_removed_blocks"))
+        .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_removed_blocks")
+    )

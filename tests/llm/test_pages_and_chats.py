@@ -64,6 +64,23 @@ def test_a_notice_inside_articles(spark):
     assert texts_of(spark, [f"<article><p>{text}</p>{notice}</article>" for text in own]) == own
 
 
+def test_articles_keep_what_few_others_say(spark):
+    # Made-up articles of one site: two quote the same words, one of them inside a block.
+    quote = "to be or not to be that is the question asked here"
+    own = [" ".join(f"word{i}x{j}" for j in range(30)) for i in range(9)]
+    ends = {0: f"<p>{quote}</p>", 1: f"<p>Author wrote: {quote}, and then left.</p>", 2: f"<p>{quote}</p>"}
+    texts = texts_of(spark, [f"<article><p>{text}</p>{ends.get(i, '')}</article>" for i, text in enumerate(own)])
+    assert texts[:3] == [f"{own[0]}\n{quote}", f"{own[1]}\nAuthor wrote: {quote}, and then left.", f"{own[2]}\n{quote}"]
+    assert texts[3:] == own[3:]
+
+
+def test_no_pages_and_clashing_columns(spark):
+    schema = "page_id long, url string, html string, row string, text string, host int"
+    assert extract_text(spark.createDataFrame([], schema)).count() == 0
+    twice = [(1, None, "<p>Hi</p>", "r", "t", 3)] * 2
+    assert [r.text for r in extract_text(spark.createDataFrame(twice, schema)).collect()] == ["Hi", "Hi"]
+
+
 def test_copies_keep_their_text(spark):
     text = "one and the same text stands at two addresses of this site"
     article = " ".join(f"word{j}" for j in range(40))
