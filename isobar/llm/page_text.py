@@ -170,8 +170,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeated_blocks(read: DataFrame, scratch: Scratch) -> DataFrame:
     """Blocks made of runs that texts of their host repeat: rows ``row, repeated``, a list of block numbers."""
     runs = read.select("row", "host", "article", "content", "text").mapInArrow(_runs, RUNS)
-    # Counted in two steps, so that a run on very many pages is not gathered in one task.
-    texts = runs.select("run", "content").distinct().groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Most runs stand in one text only, which two extremes tell; the texts of the others are counted.
+    repeated = runs.groupBy("run").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least < most")
+    texts = join_small(runs.select("run", "content"), scratch.write(repeated.select("run"), "repeated-runs"), "run")
+    texts = texts.distinct().groupBy("run").agg(F.count("*").alias("texts"))
     of_host = read.where("article").select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("articles"))
     found = join_small(runs.drop("content"), scratch.write(texts, "runs"), "run")
     found = join_small(found, scratch.write(of_host.where(F.col("articles") >= ARTICLES), "hosts"), "host", "left")
