@@ -192,6 +192,8 @@ def pack_texts(docs: DataFrame, vocabulary: str, limits: Limits = Limits()) -> D
     columns = ["doc_id", "text"] + ["loss_from"] * ("loss_from" in docs.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that ran other operators before still holds their free memory.
+        pa.default_memory_pool().release_unused()
         ids, packer = word_ids(vocabulary), Packer(limits)
         first = TaskContext.get().partitionId() << 40
         names = [part.split()[0] for part in PIECES.split(", ")]
