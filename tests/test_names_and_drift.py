@@ -6,11 +6,12 @@ import json
 import os
 import unicodedata
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from isobar import jobs
-from isobar.operators.drift import members, payload_members
+from isobar.operators.drift import _shapes, members, payload_members
 from isobar.operators.names import plain_name, similar_names
 
 
@@ -84,3 +85,11 @@ def test_bodies_that_only_spark_accepts(spark):
     log = spark.createDataFrame([(1, 200, "{'id': 7.0}"), (2, 200, json.dumps({"id": 7}))], "fetch_id long, status int, body string")
     log = log.withColumn("run_ts", F.timestamp_seconds(F.lit(0)))
     assert {(r.path, r.type, r.answers) for r in payload_members(log).collect()} == {("id", "decimal", 1), ("id", "integer", 1)}
+
+
+def test_a_shape_is_told_once():
+    bodies = ['{"a": 1}', '{"a": 2}', '{"a": "x"}']
+    [found] = _shapes(iter([pa.record_batch({"fetch_id": [1, 2, 3], "run_ts": [0, 0, 0], "body": bodies})]))
+    first, again, other = found.column("shape").to_pylist()
+    assert first == again != other
+    assert found.column("members").to_pylist() == [[{"path": "a", "type": "integer"}], None, [{"path": "a", "type": "string"}]]
