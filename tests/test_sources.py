@@ -27,6 +27,7 @@ from isobar.sources import (
     unparsed_fields,
     weather_responses,
 )
+from isobar.sources.payloads import parse_weather_payloads, without_used_bodies
 from tests.builders import frame, row
 
 UTC = dt.timezone.utc
@@ -240,3 +241,10 @@ def test_saved_delta_files_read_back(spark, tmp_path):
     ).option("header", "true").option("sep", "|").csv(foldered)
     names = {r["delta_name"] for r in read_delta_csv(spark, foldered).collect()}
     assert names == {"20240301T000000Z_r000_delta.csv.gz"}
+
+
+def test_delta_of_a_parsed_log_without_repeats(spark, fetches):
+    parsed = without_used_bodies(parse_weather_payloads(fetches))
+    assert parsed.where("body is not null and reject is null and exists(responses, r -> size(r.weather) > 0)").isEmpty()
+    delta = build_delta(parsed.dropDuplicates(["fetch_id"]), _pages(spark), dedup=False)
+    assert sorted(map(repr, delta.collect())) == sorted(map(repr, build_delta(fetches, _pages(spark)).collect()))
