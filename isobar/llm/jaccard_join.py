@@ -3,7 +3,8 @@
 Two texts of at least 75% similarity must share a token within the first quarter
 of their sorted shingles, whatever order the shingles are sorted in, as long as
 it is one order for all texts.  Pairs are found through the first order and must
-also pass two further orders before their whole sets are compared.
+also pass two further orders before their whole sets are compared.  Where very many
+texts share a token, sketches of their sets first rule out the pairs that differ too much.
 """
 
 from __future__ import annotations
@@ -30,7 +31,13 @@ COMMON_SHINGLES = 1 << 18
 COUNT_CHUNK_BYTES = 8 << 20
 # Prefix tokens of one bucket, on average, and pairs that one step looks at.
 TOKENS_PER_BUCKET = 250_000
+BUSY_TOKENS_PER_BUCKET = 25_000
 PAIRS_AT_ONCE = 1 << 21
+# A token that pairs its texts with more others than this, on average, is a busy one.
+PARTNERS = 8
+# Bits of a set's sketch, and pairs of sketches that one step looks at.
+SKETCH_BITS = 1 << 10
+SKETCHES_AT_ONCE = 1 << 17
 # Pairs of texts that are tried at a time to link two groups.
 TRIES = 8
 # These are tried again while at least one in so many is a link.
@@ -101,6 +108,15 @@ def common_shingles(texts: DataFrame) -> CommonLast:
     return CommonLast(rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["texts"].to_numpy(np.int64))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each value of a shingle's last bits, whether an odd number of the set's shingles ends so.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    ends = (shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(ends, minlength=SKETCH_BITS) & 1).tobytes()
+
+
 def _summaries(order):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -112,6 +128,7 @@ def _summaries(order):
                     "key_a": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
                     "key_b": np.array([mix(s ^ ORDER_SEEDS[0]).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
                     "prefix": pa.array([order.value.prefix(s).tobytes() for s in sets], pa.binary()),
+                    "sketch": pa.array([sketch(s) for s in sets], pa.binary()),
                 }
             )
 
@@ -146,10 +163,15 @@ def _scatter(buckets: int, one_in: int):
     return run
 
 
+def _least_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many shingles similar texts have in common at least, by the sizes of their sets."""
+    return -(-SIMILARITY_PERCENT * (a + b) // (100 + SIMILARITY_PERCENT))
+
+
 def _may_link(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Pairs of entries that, by their sizes and places of a shared token, can be similar."""
     a, b = x["n"].astype(np.int64), y["n"].astype(np.int64)
-    least = -(-SIMILARITY_PERCENT * (a + b) // (100 + SIMILARITY_PERCENT))
+    least = _least_common(a, b)
     return (
         (100 * np.minimum(a, b) >= SIMILARITY_PERCENT * np.maximum(a, b))
         & (np.minimum(x["rest"], y["rest"]) + shared_tokens(np.minimum(a, b)) >= least)
@@ -168,44 +190,78 @@ def _runs(rows: np.ndarray, *fields: str) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(starts, sizes), np.repeat(starts + sizes, sizes)
 
 
-def _linkable(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _linkable(rows: np.ndarray, left: np.ndarray, right: np.ndarray, sketches: np.ndarray | None = None) -> np.ndarray:
     keep = _may_link(rows[left], rows[right])
-    left, right = rows[left[keep]], rows[right[keep]]
+    left, right = left[keep], right[keep]
+    if sketches is not None:
+        a, b = rows["n"][left].astype(np.int64), rows["n"][right].astype(np.int64)
+        differ = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1, dtype=np.int64)
+        keep = differ <= a + b - 2 * _least_common(a, b)
+        left, right = left[keep], right[keep]
+    left, right = rows[left], rows[right]
     ends = np.sort(np.stack([left["id"], right["id"]], axis=1), axis=1)
     return np.column_stack([ends, shared_tokens(np.minimum(left["n"], right["n"]))])
 
 
-def _share_tokens(with_first_only: bool):
+def _all_linkable(rows: np.ndarray, at_once: int, sketches: np.ndarray | None = None) -> list[np.ndarray]:
+    """The pairs of sorted entries with the same token and different groups that can be similar."""
+    other, end = _runs(rows, "token", "group")[1], _runs(rows, "token")[1]
+    found, partners = [], end - other
+    upto = np.cumsum(partners)
+    i = 0
+    while i < len(rows):
+        j = max(i + 1, int(np.searchsorted(upto, upto[i] - partners[i] + at_once, "right")))
+        left = np.repeat(np.arange(i, j), partners[i:j])
+        place = np.arange(len(left)) - np.repeat(upto[i:j] - partners[i:j] - (upto[i] - partners[i]), partners[i:j])
+        found.append(_linkable(rows, left, other[left] + place, sketches))
+        i = j
+    return found
+
+
+def _counted(found: list[np.ndarray]) -> dict[str, np.ndarray]:
+    """Every pair once, with the number of times it was found."""
+    pairs = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    starts = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))[: len(pairs)])
+    shared = np.diff(np.append(starts, len(pairs)))
+    return {"a": pairs[starts, 0], "b": pairs[starts, 1], "shared": shared, "needed": pairs[starts, 2]}
+
+
+def _entries(table: pa.Table) -> np.ndarray:
+    rows = np.frombuffer(b"".join(table.column("entries").to_pylist()), ENTRY)
+    return rows[np.lexsort((rows["id"], rows["group"], rows["token"]))]
+
+
+def _share_with_first(table: pa.Table) -> pa.Table:
+    """Pairs of the texts that share a token of one bucket with the first of them."""
+    rows = _entries(table)
+    start = _runs(rows, "token")[0]
+    right = np.flatnonzero(np.arange(len(rows)) > start)
+    return pa.table(_counted([_linkable(rows, start[right], right)])).select(["a", "b"])
+
+
+def _share_tokens(table: pa.Table) -> pa.Table:
     """Pairs of texts from different groups that share tokens of one bucket, with the number shared.
 
-    With ``with_first_only``, the texts that share a token are paired with the first of them only.
+    The texts with a busy token are returned one by one instead, as ``a`` without ``b``.
     """
+    rows = _entries(table)
+    start, end = _runs(rows, "token")
+    upto = np.append(0, np.cumsum(end - _runs(rows, "token", "group")[1]))
+    busy = upto[end] - upto[start] > PARTNERS * (end - start)
+    pairs = pa.table(_counted(_all_linkable(rows[~busy], PAIRS_AT_ONCE)))
+    waiting = pa.table({"a": rows["id"][busy], "token": rows["token"][busy].astype(np.int64), "rest": rows["rest"][busy].astype(np.int64)})
+    return pa.concat_tables([pairs, waiting], promote_options="default").select(["a", "b", "shared", "needed", "token", "rest"])
 
-    def run(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(table.column("entries").to_pylist()), ENTRY)
-        rows = rows[np.lexsort((rows["id"], rows["group"], rows["token"]))]
-        start, end = _runs(rows, "token")
-        if with_first_only:
-            right = np.flatnonzero(np.arange(len(rows)) > start)
-            found = [_linkable(rows, start[right], right)]
-        else:
-            other = _runs(rows, "token", "group")[1]
-            found, partners = [], end - other
-            upto = np.cumsum(partners)
-            i = 0
-            while i < len(rows):
-                j = max(i + 1, int(np.searchsorted(upto, upto[i] - partners[i] + PAIRS_AT_ONCE, "right")))
-                left = np.repeat(np.arange(i, j), partners[i:j])
-                place = np.arange(len(left)) - np.repeat(upto[i:j] - partners[i:j] - (upto[i] - partners[i]), partners[i:j])
-                found.append(_linkable(rows, left, other[left] + place))
-                i = j
-        pairs = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
-        pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-        starts = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))[: len(pairs)])
-        shared = np.diff(np.append(starts, len(pairs)))
-        return pa.table({"a": pairs[starts, 0], "b": pairs[starts, 1], "shared": shared, "needed": pairs[starts, 2]})
 
-    return run
+def _share_busy_tokens(table: pa.Table) -> pa.Table:
+    """Pairs of texts from different groups that share busy tokens and have sketches close enough."""
+    rows = np.zeros(table.num_rows, ENTRY)
+    for field, column in {"token": "token", "n": "n_shingles", "rest": "rest", "id": "doc_id", "group": "component"}.items():
+        rows[field] = table.column(column).to_numpy()
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(rows), -1)
+    by = np.lexsort((rows["id"], rows["group"], rows["token"]))
+    return pa.table(_counted(_all_linkable(rows[by], SKETCHES_AT_ONCE, sketches[by])))
 
 
 def _between_groups(turn: int):
@@ -275,11 +331,23 @@ def _by_bucket(sets: DataFrame, one_in: int = 1) -> GroupedData:
     return dealt.groupBy("bucket")
 
 
-def _candidates(sets: DataFrame, one_in: int = 1, with_first_only: bool = False) -> DataFrame:
-    """Pairs ``a < b`` of texts from different groups that share enough prefix tokens."""
-    pairs = _by_bucket(sets, one_in).applyInArrow(_share_tokens(with_first_only), "a long, b long, shared long, needed long")
-    if with_first_only:
-        return pairs.select("a", "b").distinct()
+def _some_candidates(sets: DataFrame, one_in: int) -> DataFrame:
+    """Pairs ``a < b`` of texts with one of the others that share a prefix token, for one token in ``one_in``."""
+    return _by_bucket(sets, one_in).applyInArrow(_share_with_first, "a long, b long").distinct()
+
+
+def _candidates(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """All pairs ``a < b`` of texts from different groups that share enough prefix tokens."""
+    counted = "a long, b long, shared long, needed long"
+    found = scratch.write(_by_bucket(sets).applyInArrow(_share_tokens, f"{counted}, token long, rest long"), "shared")
+    waiting = found.where("b is null").select(F.col("a").alias("doc_id"), "token", "rest")
+    buckets = 1 + waiting.count() // BUSY_TOKENS_PER_BUCKET
+    busy = (
+        waiting.join(sets.select("doc_id", "component", "n_shingles", "sketch"), "doc_id")
+        .groupBy((F.col("token") % buckets).alias("bucket"))
+        .applyInArrow(_share_busy_tokens, counted)
+    )
+    pairs = found.where("b is not null").select("a", "b", "shared", "needed").union(busy)
     pairs = pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed"))
     return pairs.where("shared >= needed").select("a", "b")
 
@@ -313,14 +381,13 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     limit_batches(spark)
     texts = docs.select("doc_id", "text")
     order = spark.sparkContext.broadcast(common_shingles(texts))
-    summary = "doc_id long, n_shingles long, key_a long, key_b long, prefix binary"
+    summary = "doc_id long, n_shingles long, key_a long, key_b long, prefix binary, sketch binary"
     sets = scratch.write(texts.mapInArrow(_summaries(order), summary), "sets")
 
     equal = ["n_shingles", "key_a", "key_b"]
-    merged = scratch.write(
-        sets.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("doc_id"), F.min("prefix").alias("prefix")), "merged"
-    )
-    near = scratch.write(_candidates(merged.withColumn("component", F.col("doc_id")), one_in=4, with_first_only=True), "near")
+    one = [F.min(column).alias(column) for column in ("doc_id", "prefix", "sketch")]
+    merged = scratch.write(sets.where("n_shingles > 0").groupBy(*equal).agg(*one), "merged")
+    near = scratch.write(_some_candidates(merged.withColumn("component", F.col("doc_id")), one_in=4), "near")
     links, tried = scratch.write(_linked(texts, near, order), "near-links"), near
 
     def grouped(label: str) -> DataFrame:
@@ -334,7 +401,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         links, tried = links.union(found), tried.union(few)
         if found.count() * WORTHWHILE <= few.count():
             break
-    rest = scratch.write(_candidates(grouped("rest")).join(tried, ["a", "b"], "left_anti"), "rest")
+    rest = scratch.write(_candidates(grouped("rest"), scratch).join(tried, ["a", "b"], "left_anti"), "rest")
     links = links.union(scratch.write(_linked(texts, rest, order), "rest-links"))
     groups = connected_components(links, Scratch(spark, "similar-texts-all"))
 

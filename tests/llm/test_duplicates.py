@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import GroupedData
 
-from isobar.llm import vector_dedup
+from isobar.llm import jaccard_join, vector_dedup
 from isobar.llm.jaccard_join import similar_texts
 from isobar.llm.vector_dedup import link_vectors
 from tests.llm.texts import documents, shingles, table
@@ -38,6 +39,33 @@ def test_no_texts(spark):
     assert similar_texts(table(spark, {1: None, 2: None})).where("doc_id = component_id").count() == 2
 
 
+def test_texts_unlike_a_large_group_leave_no_pairs_with_it(spark, monkeypatch):
+    # Made up: 600 copies of 150 words with one word changed, and 200 with 5 words changed, which link to nothing.
+    rng = np.random.default_rng(6)
+    texts = {}
+    for i in range(800):
+        words = [f"w{n}" for n in range(150)]
+        for n in [5 + 20 * int(k) for k in rng.permutation(7)[: 1 if i < 600 else 5]]:
+            words[n + int(rng.integers(10))] = f"x{i}-{n}"
+        texts[i] = " ".join(words)
+    rows_out, run_in_arrow = spark.sparkContext.accumulator(0), GroupedData.applyInArrow
+
+    def counted(self, run, schema):
+        def count(table):
+            result = run(table)
+            rows_out.add(result.num_rows)
+            return result
+
+        return run_in_arrow(self, count, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    # As in a large corpus, the list of common shingles is too short for those of the group.
+    monkeypatch.setattr(jaccard_join, "COMMON_SHINGLES", 1)
+    found = {r.doc_id: r.component_id for r in similar_texts(table(spark, texts)).collect()}
+    assert found == {i: 0 if i < 600 else i for i in texts}
+    assert rows_out.value < 600 * 200 / 2
+
+
 def test_linked_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(30, 16))
